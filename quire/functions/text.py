@@ -36,7 +36,9 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Text with every non-letter, non-white-space character deleted, lower-cased."""
-    return F.lower(F.regexp_replace(_col(text), NOT_CLEAN_CHAR, ""))
+    # Deleting whole runs gives the same text as deleting each character, with
+    # far fewer replacements.
+    return F.lower(F.regexp_replace(_col(text), NOT_CLEAN_CHAR + "+", ""))
 
 
 def raw_words(text: Column | str) -> Column:

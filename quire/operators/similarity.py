@@ -74,25 +74,36 @@ def vector_norms(weights: DataFrame) -> DataFrame:
     return weights.groupBy("file_name").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
 
 
-def cosine_to_target(weights: DataFrame, books: DataFrame, target: str) -> DataFrame:
+def cosine_to_target(term_counts: DataFrame, idf: DataFrame, books: DataFrame, target: str) -> DataFrame:
     """``file_name, similarity`` for every book of ``books`` except ``target``.
 
-    Books sharing no bucket with the target, and books with a zero vector,
-    score 0.0."""
-    tw = weights.filter(F.col("file_name") == target).select("bucket", F.col("weight").alias("tw"))
-    tnorm = tw.select(F.sqrt(F.sum(F.col("tw") * F.col("tw")))).scalar()
-    # The target has at most num_features weights: broadcast by bound.
-    dots = (
-        weights.join(F.broadcast(tw), "bucket")
+    One pass over the term counts: each row is joined with a per-bucket table
+    of ``(idf, target weight)`` (at most ``num_features`` rows, so broadcast by
+    bound) and summed per book into the squared norm and the dot product with
+    the target.  Books sharing no bucket with the target, and books with a
+    zero vector, score 0.0."""
+    idf_b = idf.select("bucket", "idf")
+    target_w = (
+        term_counts.filter(F.col("file_name") == target)
+        .join(F.broadcast(idf_b), "bucket")
+        .select("bucket", (F.col("tf") * F.col("idf")).alias("tw"))
+    )
+    tnorm = target_w.select(F.sqrt(F.sum(F.col("tw") * F.col("tw")))).scalar()
+    per_bucket = idf_b.join(target_w, "bucket", "left").select(
+        "bucket", "idf", F.coalesce("tw", F.lit(0.0)).alias("tw")
+    )
+    w = F.col("tf") * F.col("idf")
+    per_book = (
+        term_counts.join(F.broadcast(per_bucket), "bucket")
         .groupBy("file_name")
-        .agg(F.sum(F.col("weight") * F.col("tw")).alias("dot"))
+        .agg(F.sum(w * w).alias("nn"), F.sum(w * F.col("tw")).alias("dot"))
     )
     others = books.select("file_name").filter(F.col("file_name") != target)
-    scored = others.join(dots, "file_name", "left").join(vector_norms(weights), "file_name", "left")
-    denom = F.col("norm") * tnorm
+    scored = others.join(per_book, "file_name", "left")
+    denom = F.sqrt(F.col("nn")) * tnorm
     return scored.select(
         "file_name",
-        F.when(denom > 0, F.coalesce(F.col("dot"), F.lit(0.0)) / denom).otherwise(F.lit(0.0)).alias("similarity"),
+        F.when(denom > 0, F.col("dot") / denom).otherwise(F.lit(0.0)).alias("similarity"),
     )
 
 

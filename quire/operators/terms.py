@@ -8,7 +8,6 @@ task to the shuffle rather than one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +31,13 @@ def ngram_counts(books: DataFrame, n: int = 2) -> DataFrame:
     (across line ends, never across books), joined by one space."""
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    words = books.select(clean_words("text").alias("words")).filter(F.col("words").isNotNull())
-    grams = NGram(n=n, inputCol="words", outputCol="grams").transform(words)
-    return grams.select(F.explode("grams").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("count"))
+    words = books.select(clean_words("text").alias("w")).filter(F.size("w") >= n)
+    # Each start position i yields words i .. i+n-1 joined by one space; a
+    # higher-order function keeps this inside generated JVM code.
+    grams = F.transform(
+        F.sequence(F.lit(1), F.size("w") - (n - 1)), lambda i: F.array_join(F.slice("w", i, n), " ")
+    )
+    return words.select(F.explode(grams).alias("ngram")).groupBy("ngram").agg(F.count("*").alias("count"))
 
 
 def term_weights(books: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import similarity as S
+from quire.sources.storage import materialize
 from quire.sources.tables import read_books
 
 
@@ -45,16 +46,22 @@ def resolve_target(books: DataFrame, target: str | None) -> str:
     return target
 
 
-def cosine_to_target(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    books = read_books(spark, folder)
+def scores_against(books: DataFrame, target: str | None) -> DataFrame:
+    """Cosine of every book but the target, IDF fitted on ``books``.
+
+    The term counts are materialized once: the IDF fit, the target's weights
+    and the scoring pass all read them."""
     name = resolve_target(books, target)
-    return S.cosine_to_target(corpus_weights(books), books, name)
+    tf = materialize(S.hashed_term_counts(books))
+    return S.cosine_to_target(tf, S.idf_weights(tf, books), books, name)
+
+
+def cosine_to_target(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return scores_against(read_books(spark, folder), target)
 
 
 def top_similar_books(spark: SparkSession, folder: str, target: str | None = None, k: int = 5) -> DataFrame:
-    books = read_books(spark, folder)
-    name = resolve_target(books, target)
-    return S.top_k_ranked(S.cosine_to_target(corpus_weights(books), books, name), k)
+    return S.top_k_ranked(scores_against(read_books(spark, folder), target), k)
 
 
 def sample_books(books: DataFrame, n: int | None) -> DataFrame:
@@ -68,5 +75,4 @@ def tfidf_similarity(
     """Top ``k`` books of a sample of ``n`` most similar to the target, with
     IDF fitted on the sample only."""
     sample = sample_books(read_books(spark, folder), n)
-    name = resolve_target(sample, target)
-    return S.top_k_ranked(S.cosine_to_target(corpus_weights(sample), sample, name), k)
+    return S.top_k_ranked(scores_against(sample, target), k)

@@ -28,9 +28,24 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when its scan
+    yields fewer partitions than that.
+
+    Text work (regexes, tokenizing) is CPU-bound per row; a corpus stored in a
+    few large row groups would otherwise run on a few cores.  A large input
+    already has many splits and is left untouched, so no shuffle is added at
+    scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_books(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored corpus: ``book_texts(file_name, text)``."""
-    return read_table(spark, folder, "book_texts", ["file_name", "text"])
+    """The stored corpus: ``book_texts(file_name, text)``, spread over the
+    cluster for the per-book text work."""
+    return spread(read_table(spark, folder, "book_texts", ["file_name", "text"]))
 
 
 def read_lines(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
