@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions import header as H
+from quire.operators import neighbors as N
 from quire.operators import similarity as S
 from quire.sources.storage import materialize
 from quire.sources.tables import read_books
@@ -76,3 +78,31 @@ def tfidf_similarity(
     IDF fitted on the sample only."""
     sample = sample_books(read_books(spark, folder), n)
     return S.top_k_ranked(scores_against(sample, target), k)
+
+
+def similar_books_all(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Every book's ``k`` nearest other books: ``file_name, rank, neighbor,
+    similarity``.  Books with a zero vector get neighbours at 0.0."""
+    books = read_books(spark, folder)
+    tf = materialize(S.hashed_term_counts(books))
+    weights = S.tfidf_features(tf, S.idf_weights(tf, books))
+    vectors = materialize(N.unit_vectors(weights, books))
+    ranked = N.top_k_neighbors(vectors, vectors, k, S.NUM_FEATURES, exclude_same_key=True)
+    return ranked.select(F.col("key").alias("file_name"), "rank", "neighbor", "similarity")
+
+
+def author_similarity(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For each author, the ``k`` other authors whose summed book vectors are
+    most similar: ``author, rank, other_author, similarity``."""
+    books = read_books(spark, folder)
+    tf = materialize(S.hashed_term_counts(books))
+    weights = S.tfidf_features(tf, S.idf_weights(tf, books))
+    authors = books.select("file_name", H.author("text").alias("author")).filter(F.col("author").isNotNull())
+    summed = (
+        weights.join(authors, "file_name")
+        .groupBy("author", "bucket")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    vectors = materialize(N.unit_vectors(summed, authors, key="author"))
+    ranked = N.top_k_neighbors(vectors, vectors, k, S.NUM_FEATURES, exclude_same_key=True)
+    return ranked.select(F.col("key").alias("author"), "rank", F.col("neighbor").alias("other_author"), "similarity")

@@ -4,60 +4,16 @@ computation (own MurmurHash3, own tokenizer) over the small-scale corpus."""
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 
 import duckdb
 import pytest
 
-from quire.functions.text import english_stop_words
 from quire.plans import similarity as plans
+from tests.bruteforce import bucket, cosine, tokens
 from tests.conftest import table_folder
 
 
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """MurmurHash3 x86_32 with signed result."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-
-    def rotl(x, r):
-        return ((x << r) | (x >> (32 - r))) & mask
-
-    h = seed
-    n = len(data) // 4 * 4
-    for i in range(0, n, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = rotl((k * c1) & mask, 15) * c2 & mask
-        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & mask
-    tail = data[n:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = rotl((k * c1) & mask, 15) * c2 & mask
-        h ^= k
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def bucket(token: str, n: int = 2000) -> int:
-    return murmur3_32(token.encode("utf-8")) % n
-
-
-def tokens(text: str | None) -> list[str]:
-    if text is None:
-        return []
-    s = re.sub(r"[^a-zA-Z \t\n\x0b\f\r]+", " ", text).lower()
-    parts = re.split(r"[ \t\n\x0b\f\r]", s)
-    if s != "":
-        while parts and parts[-1] == "":
-            parts.pop()
-    stop = set(english_stop_words())
-    return [t for t in parts if t not in stop]
-
-
 def test_bucket_vectors():
     known = {"": 1372, "a": 467, "cat": 451, "dog": 1564, "bird": 134, "fish": 1376, "whale": 945, "elephant": 1591}
     assert {t: bucket(t) for t in known} == known
@@ -75,14 +31,6 @@ def corpus():
     return folder, rows, tf, idf, weights
 
 
-def _cos(a, b):
-    na = math.sqrt(sum(v * v for v in a.values()))
-    nb = math.sqrt(sum(v * v for v in b.values()))
-    if na * nb == 0:
-        return 0.0
-    return sum(v * b.get(k, 0.0) for k, v in a.items()) / (na * nb)
-
-
 def test_term_counts_and_idf(spark, corpus):
     folder, _, tf, idf, _ = corpus
     got = {(r.file_name, r.bucket): r.tf for r in plans.hashed_term_counts(spark, folder).collect()}
@@ -110,7 +58,7 @@ def test_similarity_tokens_positions(spark, corpus):
 def test_cosine_and_top_similar(spark, corpus):
     folder, rows, _, _, weights = corpus
     target = min(n for n, _ in rows)
-    want = {n: _cos(weights[target], weights[n]) for n, _ in rows if n != target}
+    want = {n: cosine(weights[target], weights[n]) for n, _ in rows if n != target}
     got = {r.file_name: r.similarity for r in plans.cosine_to_target(spark, folder).collect()}
     assert got == pytest.approx(want, abs=1e-9)
     ranked = sorted(want.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:5]
@@ -132,7 +80,7 @@ def test_sampled_similarity_fits_idf_on_the_sample(spark, corpus):
     df = Counter(b for c in tf.values() for b in c)
     w = {n: {b: c * math.log((m + 1) / (df[b] + 1)) for b, c in cs.items()} for n, cs in tf.items()}
     target = sample[0][0]
-    scores = {n: _cos(w[target], w[n]) for n in w if n != target}
+    scores = {n: cosine(w[target], w[n]) for n in w if n != target}
     ranked = sorted(scores.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:5]
     got = [(r["rank"], r.file_name, r.similarity) for r in plans.tfidf_similarity(spark, folder, n=10).collect()]
     assert got == [(i + 1, n, round(s, 6)) for i, (n, s) in enumerate(ranked)]
