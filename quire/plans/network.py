@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import network
+from quire.operators import graph, network
 from quire.sources.tables import read_books
 
 WINDOW = 10
@@ -45,3 +45,21 @@ def network_summary(spark: SparkSession, folder: str, window: int = WINDOW, k: i
 
 def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     return network.mutual_influence_pairs(influence_edges(spark, folder, window))
+
+
+def author_pagerank(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
+    """PageRank of every author of a dated book over the influence edges."""
+    dated = author_years(spark, folder)
+    return graph.pagerank(network.distinct_authors(dated), network.influence_edges(dated, window))
+
+
+def author_components(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
+    """Undirected connected components of the influence network."""
+    dated = author_years(spark, folder)
+    return graph.connected_components(network.distinct_authors(dated), network.influence_edges(dated, window))
+
+
+def influence_reach(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
+    """Number of authors each author reaches through chains of edges."""
+    dated = author_years(spark, folder)
+    return graph.reach_counts(network.distinct_authors(dated), network.influence_edges(dated, window))

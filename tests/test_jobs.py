@@ -35,7 +35,7 @@ def test_load_books_assembles_files(spark, text_folder, scratch_dir):
     rows = {r.file_name: r.text for r in spark.read.parquet(out).collect()}
     assert n == 3
     assert rows["a.txt"] == "one\n  \ntwo\nthree"
-    assert rows["my%20book.txt"] == "caf�"
+    assert rows["my%20book.txt"] == "caf\ufffd"
     assert rows["deep.txt"] == "The cat, the HAT.\ndon't stop well-known"
 
 
