@@ -50,13 +50,14 @@ def _dense(rows: pd.DataFrame, width: int) -> np.ndarray:
     return m
 
 
-def _block_scorer(k: int, width: int, exclude_same_key: bool):
+def _block_scorer(k: int, width: int, exclude_same_key: bool, round_output: bool):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1].sort_values("key", kind="stable")
         if left.empty or right.empty:
             return pd.DataFrame({"key": [], "neighbor": [], "similarity": []})
-        sims = np.round(_dense(left, width) @ _dense(right, width).T, 6)
+        raw = _dense(left, width) @ _dense(right, width).T
+        sims = np.round(raw, 6)
         rkeys = right["key"].to_numpy()
         lkeys = left["key"].to_numpy()
         if exclude_same_key:
@@ -68,11 +69,12 @@ def _block_scorer(k: int, width: int, exclude_same_key: bool):
         best = np.take_along_axis(sims, order, axis=1)
         keep = np.isfinite(best)
         rows = np.repeat(np.arange(len(lkeys)), take).reshape(len(lkeys), take)
+        values = best if round_output else np.take_along_axis(raw, order, axis=1)
         return pd.DataFrame(
             {
                 "key": lkeys[rows[keep]],
                 "neighbor": rkeys[order[keep]],
-                "similarity": np.clip(best[keep], 0.0, 1.0),
+                "similarity": np.clip(values[keep], 0.0, 1.0),
             }
         )
 
@@ -86,27 +88,58 @@ def top_k_neighbors(
     width: int,
     exclude_same_key: bool = True,
     block_size: int = 1024,
+    group: str | None = None,
+    round_output: bool = True,
 ) -> DataFrame:
     """``key, rank, neighbor, similarity``: each left item's ``k`` right items
-    with the highest cosine (rounded to 6 decimals), ties by neighbor.
-
-    ``left`` and ``right`` are unit vectors from :func:`unit_vectors`.  The
-    block counts come from two counting jobs."""
-    n_left, n_right = left.count(), right.count()
-    lb, rb = max(1, math.ceil(n_left / block_size)), max(1, math.ceil(n_right / block_size))
-    lrows = left.select(
-        "key", "idx", "val", F.lit(0).alias("side"),
-        F.pmod(F.xxhash64("key"), F.lit(lb)).alias("lblock"),
-        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rblock"),
+    with the highest cosine (ranked on values rounded to 6 decimals), ties by
+    neighbor.
+
+    ``left`` and ``right`` are unit vectors from :func:`unit_vectors`.  With
+    ``group``, only items of the same group are compared; each group is cut
+    into its own blocks, sized from the group's item counts (one row per
+    group, so the size table is as small as the number of groups)."""
+    if group is None:
+        left, right, group = left.withColumn("__g", F.lit(0)), right.withColumn("__g", F.lit(0)), "__g"
+    lsz = left.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("lb"))
+    rsz = right.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("rb"))
+    sizes = lsz.join(rsz, group)
+    lrows = left.join(sizes, group).select(
+        group, "key", "idx", "val", F.lit(0).alias("side"),
+        F.pmod(F.xxhash64("key"), F.col("lb")).alias("lblock"),
+        F.explode(F.sequence(F.lit(0), F.col("rb") - 1)).alias("rblock"),
     )
-    rrows = right.select(
-        "key", "idx", "val", F.lit(1).alias("side"),
-        F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("lblock"),
-        F.pmod(F.xxhash64("key"), F.lit(rb)).alias("rblock"),
+    rrows = right.join(sizes, group).select(
+        group, "key", "idx", "val", F.lit(1).alias("side"),
+        F.explode(F.sequence(F.lit(0), F.col("lb") - 1)).alias("lblock"),
+        F.pmod(F.xxhash64("key"), F.col("rb")).alias("rblock"),
     )
-    scored = lrows.unionByName(rrows).groupBy("lblock", "rblock").applyInPandas(
-        _block_scorer(k, width, exclude_same_key), "key string, neighbor string, similarity double"
+    scored = lrows.unionByName(rrows).groupBy(group, "lblock", "rblock").applyInPandas(
+        _block_scorer(k, width, exclude_same_key, round_output), "key string, neighbor string, similarity double"
     )
-    w = Window.partitionBy("key").orderBy(F.desc("similarity"), F.col("neighbor"))
+    w = Window.partitionBy("key").orderBy(F.desc(F.round("similarity", 6)), F.col("neighbor"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("key", F.col("rank").cast("int").alias("rank"), "neighbor", "similarity")
+
+
+def nearest_centroids(vectors: DataFrame, centers: np.ndarray, n_probe: int) -> DataFrame:
+    """``key, idx, val, group``: one row per item and each of its ``n_probe``
+    nearest centroids by cosine.  ``centers`` (clusters x features) travels
+    with the task code; its size is set by the number of clusters."""
+    norms = np.linalg.norm(centers, axis=1, keepdims=True)
+    unit = centers / np.where(norms == 0, 1.0, norms)
+    width = unit.shape[1]
+    probe = min(n_probe, unit.shape[0])
+
+    def assign(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            scores = _dense(pdf, width) @ unit.T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :probe]
+            reps = np.repeat(np.arange(len(pdf)), probe)
+            out = pdf.iloc[reps].reset_index(drop=True)
+            out["group"] = best.reshape(-1).astype("int32")
+            yield out
+
+    return vectors.mapInPandas(assign, "key string, idx array<int>, val array<double>, group int")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import header as H
-from quire.operators import duplicates, metadata, terms
+from quire.operators import duplicates, learning, metadata, terms
+from quire.sources.storage import materialize, work_dir
 from quire.sources.tables import read_books
 
 
@@ -118,3 +119,21 @@ def word_search(spark: SparkSession, folder: str, search_terms: list[str] | None
     return terms.word_search(read_books(spark, folder), search_terms or DEFAULT_SEARCH_TERMS)
 
 
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Body-text language of every stored book, learnt from the books that
+    declare one of six languages; the fitted model is saved and reloaded."""
+    from pyspark.ml import PipelineModel
+
+    examples = materialize(learning.language_examples(read_books(spark, folder)))
+    path = work_dir(spark, "language-model")
+    learning.fit_language_model(examples).write().overwrite().save(path)
+    return learning.predict_language(PipelineModel.load(path), examples)
+
+
+def book_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """``file_name, cluster``: topical groups from spherical k-means over the
+    books' TF-IDF vectors."""
+    vectors = materialize(learning.tfidf_vectors(read_books(spark, folder)))
+    return learning.cluster_books(vectors, k)[1]

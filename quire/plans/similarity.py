@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+
 from quire.functions import header as H
+from quire.operators import learning
 from quire.operators import neighbors as N
 from quire.operators import similarity as S
-from quire.sources.storage import materialize
+from quire.sources.storage import materialize, work_dir
 from quire.sources.tables import read_books
 
 
@@ -106,3 +112,57 @@ def author_similarity(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
     vectors = materialize(N.unit_vectors(summed, authors, key="author"))
     ranked = N.top_k_neighbors(vectors, vectors, k, S.NUM_FEATURES, exclude_same_key=True)
     return ranked.select(F.col("key").alias("author"), "rank", F.col("neighbor").alias("other_author"), "similarity")
+
+
+def landed_book_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each landed book (current edition), the ``k`` most similar stored
+    books: ``file_name, rank, stored_file_name, similarity``.
+
+    IDF is fitted once on the stored corpus, saved, and read back to weight
+    both sides; landed books never change it."""
+    from quire.plans.landing import landed_books
+
+    stored = read_books(spark, folder)
+    tf_stored = materialize(S.hashed_term_counts(stored))
+    path = work_dir(spark, "stored-idf")
+    S.idf_weights(tf_stored, stored).write.parquet(path)
+    idf = spark.read.parquet(path)
+    landed = materialize(landed_books(spark, folder).select("file_name", "text"))
+    left = N.unit_vectors(S.tfidf_features(S.hashed_term_counts(landed), idf), landed)
+    right = N.unit_vectors(S.tfidf_features(tf_stored, idf), stored)
+    ranked = N.top_k_neighbors(materialize(left), materialize(right), k, S.NUM_FEATURES, exclude_same_key=False)
+    return ranked.select(
+        F.col("key").alias("file_name"), "rank", F.col("neighbor").alias("stored_file_name"), "similarity"
+    )
+
+
+def approx_similar_books(
+    spark: SparkSession, folder: str, k: int = 5, probe_share: float = 0.05, min_probe: int = 3, seed: int = 1
+) -> DataFrame:
+    """Approximate ``k`` nearest books for every book with an inverted-file
+    index: spherical k-means splits the unit TF-IDF vectors into about
+    sqrt(n) clusters, each book is compared only with the books of its
+    ``max(min_probe, probe_share * clusters)`` nearest clusters, and the
+    reported similarity is the exact cosine of the pair.  Books without any
+    weighted term have no direction and get no rows."""
+    books = read_books(spark, folder)
+    vectors = materialize(learning.nonzero(learning.tfidf_vectors(books)))
+    n = vectors.count()
+    if n == 0:
+        return spark.createDataFrame([], "file_name string, neighbor string, similarity double")
+    n_clusters = min(1024, max(1, round(math.sqrt(n))))
+    n_probe = max(min_probe, math.ceil(probe_share * n_clusters))
+    km = KMeans(featuresCol="features", k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine")
+    model = km.fit(vectors)
+    arrays = model.transform(vectors).select(
+        F.col("file_name").alias("key"),
+        F.unwrap_udt("features").indices.alias("idx"),
+        F.unwrap_udt("features")["values"].alias("val"),
+        F.col("prediction").cast("int").alias("group"),
+    )
+    arrays = materialize(arrays)
+    queries = N.nearest_centroids(arrays.drop("group"), np.array(model.clusterCenters()), n_probe)
+    ranked = N.top_k_neighbors(
+        queries, arrays, k, S.NUM_FEATURES, exclude_same_key=True, group="group", round_output=False
+    )
+    return ranked.select(F.col("key").alias("file_name"), "neighbor", "similarity")

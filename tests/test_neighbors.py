@@ -73,3 +73,44 @@ def test_author_similarity(spark, corpus):
     for r in plans.author_similarity(spark, folder).orderBy("author", "rank").collect():
         got[r.author].append((r.other_author, r.similarity))
     assert dict(got) == want
+
+
+def test_approx_similar_books_recall(spark, corpus):
+    folder, _, w = corpus
+    want = expected_all(w, 5)
+    got = {}
+    for r in plans.approx_similar_books(spark, folder).collect():
+        got.setdefault(r.file_name, []).append((r.neighbor, r.similarity))
+    found = total = 0
+    for name, exact in want.items():
+        rows = got.get(name, [])
+        assert len(rows) <= 5 and all(n != name for n, _ in rows)
+        fifth = exact[-1][1] if exact else None
+        returned = {n for n, _ in rows}
+        for n, s in exact:
+            total += 1
+            if n in returned or any(round(v, 6) == fifth for _, v in rows if s == fifth):
+                found += 1
+        for n, v in rows:
+            assert v == pytest.approx(cosine(w[name], w[n]), abs=1e-9)
+    assert found >= 0.9 * total
+
+
+def test_landed_book_neighbors(spark, corpus):
+    folder, rows, _ = corpus
+    from quire.plans.landing import landed_books
+
+    m = len(rows)
+    tf = {n: Counter(bucket(t) for t in tokens(x)) for n, x in rows}
+    df = Counter(b for c in tf.values() for b in c)
+    idf = {b: math.log((m + 1) / (df.get(b, 0) + 1)) for b in range(2000)}
+    stored = {n: {b: c * idf[b] for b, c in cs.items()} for n, cs in tf.items()}
+    landed = {r.file_name: r.text for r in landed_books(spark, folder).collect()}
+    want = {}
+    for name, text in landed.items():
+        vec = {b: c * idf[b] for b, c in Counter(bucket(t) for t in tokens(text)).items()}
+        want[name] = top_k({s: cosine(vec, sv) for s, sv in stored.items()}, 5)
+    got = defaultdict(list)
+    for r in plans.landed_book_neighbors(spark, folder).orderBy("file_name", "rank").collect():
+        got[r.file_name].append((r.stored_file_name, r.similarity))
+    assert dict(got) == want
