@@ -63,3 +63,18 @@ def influence_reach(spark: SparkSession, folder: str, window: int = WINDOW) -> D
     """Number of authors each author reaches through chains of edges."""
     dated = author_years(spark, folder)
     return graph.reach_counts(network.distinct_authors(dated), network.influence_edges(dated, window))
+
+
+def out_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
+    """``author, out_degree`` for authors with at least one outgoing edge."""
+    return network.out_degree(influence_edges(spark, folder, window))
+
+
+def in_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
+    """``author, in_degree`` for authors with at least one incoming edge."""
+    return network.in_degree(influence_edges(spark, folder, window))
+
+
+def distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertex set: every author of a dated book."""
+    return network.distinct_authors(author_years(spark, folder))

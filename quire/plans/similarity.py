@@ -77,6 +77,11 @@ def sample_books(books: DataFrame, n: int | None) -> DataFrame:
     return books if n is None else books.orderBy("file_name").limit(n)
 
 
+def limit_books(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """The ``n`` stored books with the smallest names: the similarity sample."""
+    return sample_books(read_books(spark, folder), n)
+
+
 def tfidf_similarity(
     spark: SparkSession, folder: str, n: int | None = 50, target: str | None = None, k: int = 5
 ) -> DataFrame:

@@ -52,6 +52,9 @@ CASES = [
     (network.top_influenced, "top_influenced"),
     (network.network_summary, "network_summary"),
     (network.mutual_influence_pairs, "mutual_influence_pairs"),
+    (network.out_degree, "out_degree"),
+    (network.in_degree, "in_degree"),
+    (network.distinct_authors, "distinct_authors"),
 ]
 
 
