@@ -107,7 +107,8 @@ def metadata_summary(metadata: DataFrame, k: int = 5) -> DataFrame:
         F.col("s.value").alias("value"),
         F.when(
             (F.col("s.item") != "total_books") & (total > 0),
-            F.round(F.col("s.value") * 100.0 / total, 1),
+            # Decimal arithmetic, so half-up rounding sees the exact ratio.
+            F.round(F.col("s.value").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), 1).cast("double"),
         ).alias("pct"),
     )
     years = cov.filter(F.col("min_year").isNotNull()).select(

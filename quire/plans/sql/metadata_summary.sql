@@ -13,7 +13,7 @@ items AS (
   UNION ALL SELECT 'with_language', with_language, total_books FROM cov
 )
 SELECT 'coverage' AS section, item, value,
-  CASE WHEN item = 'total_books' OR total = 0 THEN NULL ELSE round(value * 100.0 / total, 1)::DOUBLE END AS pct
+  CASE WHEN item = 'total_books' OR total = 0 THEN NULL ELSE round(value::DECIMAL(20,0) * 100 / total::DECIMAL(20,0), 1)::DOUBLE END AS pct
 FROM items
 UNION ALL SELECT 'year_range', 'min_year', min_year::BIGINT, NULL FROM cov WHERE min_year IS NOT NULL
 UNION ALL SELECT 'year_range', 'max_year', max_year::BIGINT, NULL FROM cov WHERE min_year IS NOT NULL

@@ -117,3 +117,15 @@ def test_word_search_requires_every_term(spark):
                                   "file_name string, text string")
     got = {r.file_name for r in terms.word_search(books, ["CAT", "dog", "cat"]).collect()}
     assert got == {"a", "c"}
+
+
+def test_summary_percentages_round_half_up(spark):
+    # 1 of 8 is 12.5%; 3 of 8 is 37.5%: both sit exactly on a rounding edge
+    rows = [(f"b{i}", "Title: T\n" if i < 3 else "x") for i in range(8)] + [("b8", None)] * 0
+    books = spark.createDataFrame(rows, "file_name string, text string")
+    summary = metadata.metadata_summary(metadata.book_metadata(books))
+    got = {r.item: r.pct for r in summary.filter("section = 'coverage'").collect()}
+    assert got["with_title"] == 37.5
+    books2 = spark.createDataFrame([(f"b{i}", "Title: T\n" if i < 1 else "x") for i in range(16)], "file_name string, text string")
+    got2 = {r.item: r.pct for r in metadata.metadata_summary(metadata.book_metadata(books2)).collect() if r.section == "coverage"}
+    assert got2["with_title"] == 6.3 and got2["total_books"] is None
