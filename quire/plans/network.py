@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import graph, network
+from quire.sources.storage import materialize
 from quire.sources.tables import read_books
 
 WINDOW = 10
@@ -22,9 +23,15 @@ def influence_edge_weights(spark: SparkSession, folder: str, window: int = WINDO
     return network.influence_edge_weights(author_years(spark, folder), window)
 
 
+def dated_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Author-years extracted once and materialized: the vertices and the
+    edges of the network both read them."""
+    return materialize(author_years(spark, folder))
+
+
 def author_metrics(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """``author, in_degree, out_degree`` of every author of a dated book."""
-    dated = author_years(spark, folder)
+    dated = dated_books(spark, folder)
     return network.author_metrics(dated, network.influence_edges(dated, window))
 
 
@@ -37,8 +44,8 @@ def top_influenced(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def network_summary(spark: SparkSession, folder: str, window: int = WINDOW, k: int = 5) -> DataFrame:
-    dated = author_years(spark, folder)
-    edges = network.influence_edges(dated, window)
+    dated = dated_books(spark, folder)
+    edges = materialize(network.influence_edges(dated, window))
     metrics = network.author_metrics(dated, edges)
     return network.network_summary(dated, edges, metrics, window, k)
 
@@ -49,19 +56,19 @@ def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDO
 
 def author_pagerank(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """PageRank of every author of a dated book over the influence edges."""
-    dated = author_years(spark, folder)
+    dated = dated_books(spark, folder)
     return graph.pagerank(network.distinct_authors(dated), network.influence_edges(dated, window))
 
 
 def author_components(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Undirected connected components of the influence network."""
-    dated = author_years(spark, folder)
+    dated = dated_books(spark, folder)
     return graph.connected_components(network.distinct_authors(dated), network.influence_edges(dated, window))
 
 
 def influence_reach(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Number of authors each author reaches through chains of edges."""
-    dated = author_years(spark, folder)
+    dated = dated_books(spark, folder)
     return graph.reach_counts(network.distinct_authors(dated), network.influence_edges(dated, window))
 
 

@@ -15,7 +15,7 @@ from quire.operators import learning
 from quire.operators import neighbors as N
 from quire.operators import similarity as S
 from quire.sources.storage import materialize, work_dir
-from quire.sources.tables import read_books
+from quire.sources.tables import read_books, read_table, spread
 
 
 def similarity_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,13 +73,19 @@ def top_similar_books(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def sample_books(books: DataFrame, n: int | None) -> DataFrame:
-    """The ``n`` smallest ``file_name`` values (all books when ``n`` is None)."""
-    return books if n is None else books.orderBy("file_name").limit(n)
+    """The ``n`` smallest ``file_name`` values (all books when ``n`` is None).
+
+    The names are chosen from a name-only scan; only the chosen texts are then
+    read, so the rest of the corpus never leaves the scan."""
+    if n is None:
+        return books
+    chosen = books.select("file_name").orderBy("file_name").limit(n)
+    return books.join(chosen, "file_name", "left_semi")
 
 
 def limit_books(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The ``n`` stored books with the smallest names: the similarity sample."""
-    return sample_books(read_books(spark, folder), n)
+    return sample_books(read_table(spark, folder, "book_texts", ["file_name", "text"]), n)
 
 
 def tfidf_similarity(
@@ -87,7 +93,8 @@ def tfidf_similarity(
 ) -> DataFrame:
     """Top ``k`` books of a sample of ``n`` most similar to the target, with
     IDF fitted on the sample only."""
-    sample = sample_books(read_books(spark, folder), n)
+    books = read_table(spark, folder, "book_texts", ["file_name", "text"])
+    sample = materialize(spread(sample_books(books, n)))
     return S.top_k_ranked(scores_against(sample, target), k)
 
 
