@@ -16,11 +16,11 @@ def author_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def influence_edges(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
-    return network.influence_edges(author_years(spark, folder), window)
+    return network.influence_edges(dated_books(spark, folder), window)
 
 
 def influence_edge_weights(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
-    return network.influence_edge_weights(author_years(spark, folder), window)
+    return network.influence_edge_weights(dated_books(spark, folder), window)
 
 
 def dated_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +84,4 @@ def in_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFra
 
 def distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The vertex set: every author of a dated book."""
-    return network.distinct_authors(author_years(spark, folder))
+    return network.distinct_authors(dated_books(spark, folder))

@@ -21,8 +21,15 @@ from quire.functions.paths import base_name, is_book_file, is_hidden
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, byte_offset)``; re-run copies are dropped.
 
-    Rows equal in those two columns are exact copies, so any one is kept."""
-    return lines.dropDuplicates(["file_path", "byte_offset"])
+    Rows equal in those two columns are exact copies, so a plain ``distinct``
+    over all columns gives the same rows.  Unlike ``dropDuplicates`` on the
+    two keys, which keeps ``first(text)`` and plans as a sort-based aggregate,
+    a key-only distinct is a hash aggregate that also removes copies inside
+    each map task before the shuffle.  On a stream the state is keyed on the
+    two columns only, so it never holds line text as a key."""
+    if lines.isStreaming:
+        return lines.dropDuplicates(["file_path", "byte_offset"])
+    return lines.distinct()
 
 
 def with_base_name(df: DataFrame, path_col: str = "file_path", out_col: str = "file_name") -> DataFrame:
