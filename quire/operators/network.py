@@ -43,9 +43,25 @@ def _check_window(window: int) -> None:
         raise ValueError(f"window must be at least 1 year, got {window}")
 
 
-def influence_pairs(dated: DataFrame, window: int = 10) -> DataFrame:
+# Target number of distinct (author, year) rows per salt of one year: years
+# are few, so without salting a year's authors meet in a single join task.
+ROWS_PER_SALT = 50_000
+
+
+def join_salts(author_year_rows: int, rows_per_salt: int = ROWS_PER_SALT, max_salts: int = 512) -> int:
+    """How many ways to split each year of the band join."""
+    return max(1, min(max_salts, -(-author_year_rows // rows_per_salt)))
+
+
+def influence_pairs(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Every matching ``(author, year)`` pair of the band join, with the book
-    counts behind each side: ``influencer, influenced, gap, book_pairs``."""
+    counts behind each side: ``influencer, influenced, gap, book_pairs``.
+
+    The join key is the year, which has few values.  With ``salts > 1`` the
+    earlier side is split by a hash of the author into ``salts`` parts and
+    every expanded later row is repeated once per part, so one year's work
+    spreads over ``salts`` tasks at the cost of ``salts`` copies of the
+    (small, distinct) later side."""
     _check_window(window)
     ay = _author_year_counts(dated)
     later = ay.select(
@@ -58,8 +74,17 @@ def influence_pairs(dated: DataFrame, window: int = 10) -> DataFrame:
             )
         ).alias("e"),
     ).select("influenced", "books_b", F.col("e.year").alias("year"), F.col("e.gap").alias("gap"))
-    earlier = ay.select(F.col("author").alias("influencer"), "year", F.col("books").alias("books_a"))
-    joined = earlier.join(later, "year").filter(F.col("influencer") != F.col("influenced"))
+    earlier = ay.select(
+        F.col("author").alias("influencer"),
+        "year",
+        F.col("books").alias("books_a"),
+        F.pmod(F.xxhash64("author"), F.lit(salts)).cast("int").alias("salt"),
+    )
+    if salts > 1:
+        later = later.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    else:
+        later = later.withColumn("salt", F.lit(0))
+    joined = earlier.join(later, ["year", "salt"]).filter(F.col("influencer") != F.col("influenced"))
     return joined.select(
         "influencer",
         "influenced",
@@ -68,16 +93,16 @@ def influence_pairs(dated: DataFrame, window: int = 10) -> DataFrame:
     )
 
 
-def influence_edges(dated: DataFrame, window: int = 10) -> DataFrame:
+def influence_edges(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Distinct directed edges ``influencer, influenced``."""
-    return influence_pairs(dated, window).select("influencer", "influenced").distinct()
+    return influence_pairs(dated, window, salts).select("influencer", "influenced").distinct()
 
 
-def influence_edge_weights(dated: DataFrame, window: int = 10) -> DataFrame:
+def influence_edge_weights(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Edges with the number of book pairs behind them and the smallest gap:
     ``influencer, influenced, book_pairs, min_gap``."""
     return (
-        influence_pairs(dated, window)
+        influence_pairs(dated, window, salts)
         .groupBy("influencer", "influenced")
         .agg(F.sum("book_pairs").cast("bigint").alias("book_pairs"), F.min("gap").alias("min_gap"))
     )

@@ -44,16 +44,24 @@ def term_weights(books: DataFrame) -> DataFrame:
     """Unhashed TF-IDF ``file_name, word, tfidf`` with
     ``tfidf = tf * ln((m + 1) / (df + 1))``; zero weights stay.
 
-    ``df`` is counted per word with a window over the postings, which shares
-    the postings' shuffle on ``word``."""
+    ``df`` is a partial aggregate over the postings joined back on ``word``.
+    A word found in every book then reaches the reducer as one row per map
+    task, and its postings side of the join is a skewed partition that
+    adaptive execution splits, instead of one window partition holding a row
+    for every book."""
     m = books.select(F.count("*")).scalar()
     postings = inverted_index(books)
-    df = F.count("*").over(Window.partitionBy("word"))
-    return postings.select(
-        "file_name", "word", (F.col("count") * F.log((m + 1.0) / (df + 1.0))).alias("tfidf")
+    return with_document_frequency(postings).select(
+        "file_name", "word", (F.col("count") * F.log((m + 1.0) / (F.col("df") + 1.0))).alias("tfidf")
     )
 
 
+def with_document_frequency(postings: DataFrame) -> DataFrame:
+    """Adds ``df``, the number of postings (books) of each word."""
+    df = postings.groupBy("word").agg(F.count("*").alias("df"))
+    return postings.join(df, "word")
+
+
 def top_terms_per_book(books: DataFrame, k: int = 10) -> DataFrame:
     """Each book's ``k`` highest-weighted words: ``file_name, rank, word,
     tfidf``, ties by word.  The rank filter lets Spark keep only the top
@@ -121,8 +129,9 @@ def word_search(books: DataFrame, terms: list[str]) -> DataFrame:
     wanted = sorted({clean_term(t) for t in terms})
     m = books.select(F.count("*")).scalar()
     hits = book_words(books, "file_name").filter(F.col("word").isin(wanted))
-    postings = hits.groupBy("word", "file_name").agg(F.count("*").alias("tf"))
-    df = F.count("*").over(Window.partitionBy("word"))
-    weighted = postings.select("file_name", "word", (F.col("tf") * F.log((m + 1.0) / (df + 1.0))).alias("w"))
+    postings = hits.groupBy("word", "file_name").agg(F.count("*").alias("count"))
+    weighted = with_document_frequency(postings).select(
+        "file_name", "word", (F.col("count") * F.log((m + 1.0) / (F.col("df") + 1.0))).alias("w")
+    )
     per_book = weighted.groupBy("file_name").agg(F.count("*").alias("n"), F.sum("w").alias("score"))
     return per_book.filter(F.col("n") == len(wanted)).select("file_name", "score")

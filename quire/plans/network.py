@@ -16,11 +16,12 @@ def author_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def influence_edges(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
-    return network.influence_edges(dated_books(spark, folder), window)
+    return edges_of(dated_books(spark, folder), window)
 
 
 def influence_edge_weights(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
-    return network.influence_edge_weights(dated_books(spark, folder), window)
+    dated = dated_books(spark, folder)
+    return network.influence_edge_weights(dated, window, salts_for(dated))
 
 
 def dated_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,10 +30,19 @@ def dated_books(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(author_years(spark, folder))
 
 
+def salts_for(dated: DataFrame) -> int:
+    """Salting of the band join, sized from the distinct (author, year) rows."""
+    return network.join_salts(dated.select("author", "year").distinct().count())
+
+
+def edges_of(dated: DataFrame, window: int = WINDOW) -> DataFrame:
+    return network.influence_edges(dated, window, salts_for(dated))
+
+
 def author_metrics(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """``author, in_degree, out_degree`` of every author of a dated book."""
     dated = dated_books(spark, folder)
-    return network.author_metrics(dated, network.influence_edges(dated, window))
+    return network.author_metrics(dated, edges_of(dated, window))
 
 
 def top_influential(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -45,7 +55,7 @@ def top_influenced(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def network_summary(spark: SparkSession, folder: str, window: int = WINDOW, k: int = 5) -> DataFrame:
     dated = dated_books(spark, folder)
-    edges = materialize(network.influence_edges(dated, window))
+    edges = materialize(edges_of(dated, window))
     metrics = network.author_metrics(dated, edges)
     return network.network_summary(dated, edges, metrics, window, k)
 
@@ -57,19 +67,19 @@ def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDO
 def author_pagerank(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """PageRank of every author of a dated book over the influence edges."""
     dated = dated_books(spark, folder)
-    return graph.pagerank(network.distinct_authors(dated), network.influence_edges(dated, window))
+    return graph.pagerank(network.distinct_authors(dated), edges_of(dated, window))
 
 
 def author_components(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Undirected connected components of the influence network."""
     dated = dated_books(spark, folder)
-    return graph.connected_components(network.distinct_authors(dated), network.influence_edges(dated, window))
+    return graph.connected_components(network.distinct_authors(dated), edges_of(dated, window))
 
 
 def influence_reach(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Number of authors each author reaches through chains of edges."""
     dated = dated_books(spark, folder)
-    return graph.reach_counts(network.distinct_authors(dated), network.influence_edges(dated, window))
+    return graph.reach_counts(network.distinct_authors(dated), edges_of(dated, window))
 
 
 def out_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:

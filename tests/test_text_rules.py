@@ -129,3 +129,12 @@ def test_summary_percentages_round_half_up(spark):
     books2 = spark.createDataFrame([(f"b{i}", "Title: T\n" if i < 1 else "x") for i in range(16)], "file_name string, text string")
     got2 = {r.item: r.pct for r in metadata.metadata_summary(metadata.book_metadata(books2)).collect() if r.section == "coverage"}
     assert got2["with_title"] == 6.3 and got2["total_books"] is None
+
+
+def test_salted_band_join_gives_the_same_edges(spark):
+    rows = [(f"f{i}", f"A{i % 13}", 1990 + (i * 7) % 25) for i in range(60)]
+    dated = spark.createDataFrame(rows, "file_name string, author string, year int")
+    plain = {tuple(r) for r in network.influence_edge_weights(dated, 10, 1).collect()}
+    salted = {tuple(r) for r in network.influence_edge_weights(dated, 10, 7).collect()}
+    assert plain == salted and len(plain) > 20
+    assert network.join_salts(0) == 1 and network.join_salts(10**9) == 512
