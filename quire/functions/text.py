@@ -73,8 +73,27 @@ def split_java_space(s: Column) -> Column:
 
 
 def english_stop_words() -> list[str]:
-    """Spark MLlib's default English stop-word list (181 words)."""
-    return StopWordsRemover.loadDefaultStopWords("english")
+    """Spark MLlib's default English stop-word list (181 words).
+
+    Taken from the running JVM, or without one straight from the MLlib jar
+    that ships with PySpark, where the list is a resource file."""
+    try:
+        return StopWordsRemover.loadDefaultStopWords("english")
+    except AttributeError:
+        return _stop_words_from_jar("english")
+
+
+def _stop_words_from_jar(language: str) -> list[str]:
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    with zipfile.ZipFile(jars[0]) as jar:
+        text = jar.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
+    return [w for w in text.splitlines() if w]
 
 
 def with_similarity_tokens(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:

@@ -20,11 +20,25 @@ def _raw(name: str) -> str:
     return resources.files("quire.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+@cache
+def _stop_words() -> str:
+    """Spark's default English stop words as a DuckDB list literal."""
+    from quire.functions.text import english_stop_words
+
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
+
+
+def _expand(name: str) -> str:
+    if name == "stop_words":
+        return _stop_words()
+    return reference_sql(name)
+
+
 def reference_sql(name: str) -> str:
     """The statement of ``sql/<name>.sql`` with its ``@...@`` references inlined."""
     text = _raw(name)
-    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    return _REF.sub(lambda m: reference_sql(m.group(1)), body).strip()
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return _REF.sub(lambda m: _expand(m.group(1)), body).strip()
 
 
 def available() -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import corpus, landing, network
+from quire.plans import corpus, landing, network, similarity
 from tests.compare import assert_same
 from tests.conftest import table_folder
 
@@ -55,6 +55,13 @@ CASES = [
     (network.out_degree, "out_degree"),
     (network.in_degree, "in_degree"),
     (network.distinct_authors, "distinct_authors"),
+    (similarity.similarity_tokens, "similarity_tokens"),
+    (similarity.hashed_term_counts, "hashed_term_counts"),
+    (similarity.idf_weights, "idf_weights"),
+    (similarity.tfidf_features, "tfidf_features"),
+    (similarity.cosine_to_target, "cosine_to_target"),
+    (similarity.top_similar_books, "top_similar_books"),
+    (similarity.tfidf_similarity, "tfidf_similarity"),
 ]
 
 
