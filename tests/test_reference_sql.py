@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import corpus, landing, network, similarity
+from quire.plans import corpus, landing, network, similarity, streams
 from tests.compare import assert_same
 from tests.conftest import table_folder
 
@@ -62,11 +62,19 @@ CASES = [
     (similarity.cosine_to_target, "cosine_to_target"),
     (similarity.top_similar_books, "top_similar_books"),
     (similarity.tfidf_similarity, "tfidf_similarity"),
+    (similarity.similar_books_all, "similar_books_all"),
+    (similarity.author_similarity, "author_similarity"),
+    (similarity.landed_book_neighbors, "landed_book_neighbors"),
+    (streams.stream_word_count, "word_count_clean"),
+    (streams.stream_daily_landings, "stream_daily_landings"),
+    (streams.stream_book_ingest, "landed_books"),
+    (streams.incremental_book_ingest, "landed_books"),
+    (streams.incremental_word_count, "incremental_word_count"),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query,sql_name", CASES, ids=[c[1] for c in CASES])
+@pytest.mark.parametrize("query,sql_name", CASES, ids=[f"{c[0].__name__}-{c[1]}" for c in CASES])
 def test_matches_reference_sql(spark, scale, query, sql_name):
     folder = table_folder(scale)
     assert_same(query(spark, folder), folder, sql_name)
