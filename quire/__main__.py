@@ -1,6 +1,7 @@
 """Command line: ``python -m quire <job> [options]``.
 
-Jobs: wordcount, load-books, metadata, network, similarity.  Each creates
+Jobs: wordcount, load-books, metadata, network, similarity,
+validate-landing, quarantine-lines, ingest.  Each creates
 (or joins) a Spark session; cluster settings come from spark-submit.
 """
 
@@ -37,6 +38,16 @@ def main(argv: list[str] | None = None) -> None:
     sm.add_argument("--sample", type=int, default=50)
     sm.add_argument("--target")
     sm.add_argument("--k", type=int, default=5)
+    lv = sub.add_parser("validate-landing", help="classify landed files and write the quarantine table")
+    lv.add_argument("tables")
+    lv.add_argument("output")
+    lq = sub.add_parser("quarantine-lines", help="split landed lines into clean and bad tables")
+    lq.add_argument("tables")
+    lq.add_argument("output")
+    ig = sub.add_parser("ingest", help="one incremental run of landed files into the books table")
+    ig.add_argument("tables")
+    ig.add_argument("state")
+    ig.add_argument("--max-files", type=int)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"quire-{args.job}").getOrCreate()
@@ -50,6 +61,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.network_job(spark, args.books, args.output, args.window)
     elif args.job == "similarity":
         jobs.similarity_job(spark, args.books, args.output, args.sample, args.target, args.k)
+    elif args.job == "validate-landing":
+        jobs.landing_validation_job(spark, args.tables, args.output)
+    elif args.job == "quarantine-lines":
+        jobs.line_quarantine_job(spark, args.tables, args.output)
+    elif args.job == "ingest":
+        print(f"files ingested: {jobs.ingest_job(spark, args.tables, args.state, args.max_files)}")
 
 
 if __name__ == "__main__":

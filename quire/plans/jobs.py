@@ -144,3 +144,40 @@ def similarity_job(
     )
     write_parquet(report, f"{output_dir}/similarity_report")
     return ranked
+
+
+def landing_validation_job(spark: SparkSession, tables: str, output_dir: str) -> DataFrame:
+    """Classify every landed file and write the classification and the
+    rejected files (with their status) as Parquet under ``output_dir``."""
+    from quire.operators import landing as landing_ops
+    from quire.sources.tables import read_lines, read_listing
+
+    validation = materialize(landing_ops.landing_validation(read_lines(spark, tables), read_listing(spark, tables)))
+    write_parquet(validation, f"{output_dir}/landing_validation")
+    write_parquet(landing_ops.quarantined_files(validation), f"{output_dir}/quarantine")
+    return validation
+
+
+def line_quarantine_job(spark: SparkSession, tables: str, output_dir: str) -> None:
+    """Split the distinct landed lines into ``clean_lines`` and ``bad_lines``
+    tables (Parquet) under ``output_dir``; one pass classifies every line."""
+    from quire.operators import landing as landing_ops
+    from quire.sources.tables import read_lines
+
+    lines = read_lines(spark, tables, ["file_path", "byte_offset", "text"])
+    classified = materialize(landing_ops.line_quality(L.distinct_lines(lines)))
+    write_parquet(classified.filter(F.col("reason").isNull()).drop("reason"), f"{output_dir}/clean_lines")
+    write_parquet(
+        classified.filter(F.col("reason").isNotNull()).select("file_path", "byte_offset", "reason"),
+        f"{output_dir}/bad_lines",
+    )
+
+
+def ingest_job(spark: SparkSession, tables: str, state_dir: str, max_files: int | None = None) -> int:
+    """One incremental ingest run: the next ``max_files`` landed files into
+    the books table under ``state_dir``.  Returns the files taken (0 when
+    everything has been ingested)."""
+    from quire.sources.tables import read_lines, read_listing
+    from quire.streaming.ingest import ingest_run
+
+    return ingest_run(spark, read_lines(spark, tables), read_listing(spark, tables), state_dir, max_files)

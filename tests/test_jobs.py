@@ -79,3 +79,23 @@ def test_raw_word_count_keeps_case_and_punctuation(spark, text_folder, scratch_d
     assert got["The"] == "1" and got["the"] == "1" and got["HAT."] == "1" and got["cat,"] == "1"
     # the reader drops the byte-order mark at the start of a file
     assert got["one"] == "1" and not any(w.startswith("\ufeff") for w in got)
+
+
+def test_landing_and_line_quarantine_jobs(spark, scratch_dir):
+    import duckdb
+
+    from tests.conftest import table_folder
+
+    folder = table_folder("odd")
+    out = os.path.join(scratch_dir, "landing")
+    validation = jobs.landing_validation_job(spark, folder, out)
+    rejected = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert rejected.count() == validation.filter("status <> 'current'").count() > 0
+    assert {r.status for r in rejected.collect()} <= {"hidden", "not_txt", "empty", "superseded"}
+    jobs.line_quarantine_job(spark, folder, out)
+    clean = spark.read.parquet(os.path.join(out, "clean_lines")).count()
+    bad = spark.read.parquet(os.path.join(out, "bad_lines")).count()
+    distinct = duckdb.sql(
+        f"SELECT count(*) FROM (SELECT DISTINCT file_path, byte_offset FROM read_parquet('{folder}/text_lines.parquet'))"
+    ).fetchall()[0][0]
+    assert clean + bad == distinct and bad > 0

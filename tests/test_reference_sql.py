@@ -55,6 +55,8 @@ CASES = [
     (network.out_degree, "out_degree"),
     (network.in_degree, "in_degree"),
     (network.distinct_authors, "distinct_authors"),
+    (network.influence_reach, "influence_reach"),
+    (network.author_components, "author_components"),
     (similarity.similarity_tokens, "similarity_tokens"),
     (similarity.hashed_term_counts, "hashed_term_counts"),
     (similarity.idf_weights, "idf_weights"),
