@@ -31,10 +31,10 @@ def _stop_words() -> str:
 def _expand(name: str) -> str:
     if name == "stop_words":
         return _stop_words()
-    return reference_sql(name)
+    return expected_sql(name)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement of ``sql/<name>.sql`` with its ``@...@`` references inlined."""
     text = _raw(name)
     body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))

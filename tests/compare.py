@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from quire.plans.reference_sql import reference_sql
+from quire.plans.expected import expected_sql
 
 TABLES = ["book_texts", "text_lines", "landing_files"]
 
@@ -42,7 +42,7 @@ def normalize(rows, digits: int = 6):
 def assert_same(df, folder: str, sql_name: str, digits: int = 6) -> None:
     """The Spark DataFrame equals ``sql/<sql_name>.sql`` run on ``folder``."""
     con = duck(folder)
-    rel = con.sql(reference_sql(sql_name))
+    rel = con.sql(expected_sql(sql_name))
     expected_cols = rel.columns
     expected = rel.fetchall()
     assert df.columns == expected_cols, (df.columns, expected_cols)

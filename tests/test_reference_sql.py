@@ -77,6 +77,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql_name", CASES, ids=[f"{c[0].__name__}-{c[1]}" for c in CASES])
-def test_matches_reference_sql(spark, scale, query, sql_name):
+def test_matches_expected_sql(spark, scale, query, sql_name):
     folder = table_folder(scale)
     assert_same(query(spark, folder), folder, sql_name)
