@@ -49,3 +49,17 @@ def test_book_clusters_cover_every_book(spark):
     assert set(first) == {r.file_name for r in read_books(spark, folder).collect()}
     assert first == again
     assert set(first.values()) <= set(range(-1, 6))
+
+
+def test_book_clusters_are_topical(spark):
+    # Books are written in six languages; topical clusters should not mix them.
+    folder = table_folder("sf0.1")
+    clusters = corpus.book_clusters(spark, folder)
+    labels = learning.language_examples(read_books(spark, folder)).select("file_name", "label")
+    counts = clusters.join(labels, "file_name").filter("label IS NOT NULL").groupBy("cluster", "label").count()
+    rows = counts.collect()
+    total = sum(r["count"] for r in rows)
+    majority = {}
+    for r in rows:
+        majority[r.cluster] = max(majority.get(r.cluster, 0), r["count"])
+    assert sum(majority.values()) >= 0.9 * total
