@@ -1,7 +1,9 @@
 """Command line: ``python -m quire <job> [options]``.
 
 Jobs: wordcount, load-books, metadata, network, similarity,
-validate-landing, quarantine-lines, ingest.  Each creates
+validate-landing, quarantine-lines, ingest, stream-wordcount,
+stream-landings, stream-ingest.  Streams process what has landed and stop;
+rerunning with the same state folder resumes from the last committed batch.  Each creates
 (or joins) a Spark session; cluster settings come from spark-submit.
 """
 
@@ -12,6 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from quire.plans import jobs
+from quire.streaming import ingest, landings, word_count
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,6 +51,15 @@ def main(argv: list[str] | None = None) -> None:
     ig.add_argument("tables")
     ig.add_argument("state")
     ig.add_argument("--max-files", type=int)
+    for name, helptext in [
+        ("stream-wordcount", "clean word counts over landed lines read as a stream"),
+        ("stream-landings", "files, bytes and late files per landing day, read as a stream"),
+        ("stream-ingest", "keep the books table current from landed lines read as a stream"),
+    ]:
+        st = sub.add_parser(name, help=helptext)
+        st.add_argument("tables")
+        st.add_argument("state")
+        st.add_argument("--max-files-per-trigger", type=int)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"quire-{args.job}").getOrCreate()
@@ -65,6 +77,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.landing_validation_job(spark, args.tables, args.output)
     elif args.job == "quarantine-lines":
         jobs.line_quarantine_job(spark, args.tables, args.output)
+    elif args.job == "stream-wordcount":
+        word_count.start_word_count_stream(spark, args.tables, args.state, args.max_files_per_trigger).awaitTermination()
+    elif args.job == "stream-landings":
+        landings.start_daily_landings_stream(spark, args.tables, args.state, args.max_files_per_trigger).awaitTermination()
+    elif args.job == "stream-ingest":
+        ingest.start_book_ingest_stream(spark, args.tables, args.state, args.max_files_per_trigger).awaitTermination()
     elif args.job == "ingest":
         print(f"files ingested: {jobs.ingest_job(spark, args.tables, args.state, args.max_files)}")
 

@@ -18,12 +18,16 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-11,
+    max_iter: int = 300,
 ) -> DataFrame:
     """``author, rank``: PageRank with dangling mass spread evenly, ranks
     summing to 1.  ``vertices`` has ``author``; ``edges`` has ``influencer,
-    influenced`` (distinct)."""
+    influenced`` (distinct).
+
+    Power iteration stops when the L1 change of a round is below ``tol``; the
+    L1 distance to the exact solution is then at most
+    ``tol * damping / (1 - damping)``."""
     v = materialize(vertices.select("author").distinct())
     n = v.count()
     if n == 0:

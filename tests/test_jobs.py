@@ -99,3 +99,19 @@ def test_landing_and_line_quarantine_jobs(spark, scratch_dir):
         f"SELECT count(*) FROM (SELECT DISTINCT file_path, byte_offset FROM read_parquet('{folder}/text_lines.parquet'))"
     ).fetchall()[0][0]
     assert clean + bad == distinct and bad > 0
+
+
+def test_command_line_word_count(text_folder, scratch_dir):
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch_dir, "cli-counts")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+    subprocess.run([sys.executable, "-m", "quire", "wordcount", text_folder, out, "64"], check=True, env=env,
+                   timeout=600, capture_output=True)
+    lines = []
+    for part in sorted(p for p in os.listdir(out) if p.startswith("part-")):
+        lines += open(os.path.join(out, part), encoding="utf-8").read().splitlines()
+    assert "the\t2" in lines and "dont\t1" in lines
+    assert lines == sorted(lines, key=lambda s: s.split("\t")[0].encode())
