@@ -13,11 +13,11 @@ to every book on bucket.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import with_similarity_tokens
+from quire.functions.text import JAVA_SPACE, english_stop_words, similarity_text, split_java_space, with_similarity_tokens
 
 NUM_FEATURES = 2000
 
@@ -45,6 +45,38 @@ def hashed_term_counts(books: DataFrame, num_features: int = NUM_FEATURES) -> Da
     ).select("file_name", F.col("e.b").alias("bucket"), F.col("e.c").cast("bigint").alias("tf"))
 
 
+def line_term_counts(
+    lines: DataFrame, key: str = "file_name", order: str = "byte_offset", num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """``key, bucket, tf`` of the text made by joining each key's lines with
+    LF in ``order``, computed line by line so no text is ever assembled.
+
+    Splitting the joined text at every white-space character gives each
+    line's tokens in turn, every line keeping its trailing empty tokens,
+    except that the text's own trailing empty tokens are dropped: those after
+    the last line holding a letter, and that line's trailing ones.  The
+    offset of that last line is a per-key partial aggregate."""
+    cleaned = lines.select(key, order, similarity_text("text").alias("s"))
+    last = cleaned.filter(F.col("s").rlike("[a-z]")).groupBy(key).agg(F.max(order).alias("__last"))
+    kept = cleaned.join(last, key).filter(F.col(order) <= F.col("__last"))
+    words = kept.select(
+        key,
+        F.when(F.col(order) < F.col("__last"), F.split("s", JAVA_SPACE, -1))
+        .otherwise(split_java_space(F.col("s")))
+        .alias("__words"),
+    )
+    remover = StopWordsRemover(
+        inputCol="__words", outputCol="tokens", stopWords=english_stop_words(), caseSensitive=False
+    )
+    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(
+        remover.transform(words)
+    )
+    per_line = hashed.select(key, F.unwrap_udt("tf").alias("v")).select(
+        key, F.explode(F.arrays_zip(F.col("v.indices").alias("b"), F.col("v.values").alias("c"))).alias("e")
+    )
+    return per_line.groupBy(key, F.col("e.b").alias("bucket")).agg(F.sum("e.c").cast("bigint").alias("tf"))
+
+
 def idf_weights(term_counts: DataFrame, books: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``bucket, doc_freq, idf`` for every bucket ``0..num_features-1``.
 

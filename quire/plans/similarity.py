@@ -131,16 +131,22 @@ def landed_book_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataF
     books: ``file_name, rank, stored_file_name, similarity``.
 
     IDF is fitted once on the stored corpus, saved, and read back to weight
-    both sides; landed books never change it."""
-    from quire.plans.landing import landed_books
+    both sides; landed books never change it.  Landed term counts come from
+    the current editions' lines (:func:`quire.operators.similarity.line_term_counts`)."""
+    from quire.sources import landing as L
+    from quire.sources.tables import read_lines
 
     stored = read_books(spark, folder)
     tf_stored = materialize(S.hashed_term_counts(stored))
     path = work_dir(spark, "stored-idf")
     S.idf_weights(tf_stored, stored).write.parquet(path)
     idf = spark.read.parquet(path)
-    landed = materialize(landed_books(spark, folder).select("file_name", "text"))
-    left = N.unit_vectors(S.tfidf_features(S.hashed_term_counts(landed), idf), landed)
+    # Landed books are counted line by line from their current editions, so a
+    # very large edition is never assembled into one row.
+    current = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
+    current = materialize(current.select("file_name", "byte_offset", "text"))
+    landed = current.select("file_name").distinct()
+    left = N.unit_vectors(S.tfidf_features(S.line_term_counts(current), idf), landed)
     right = N.unit_vectors(S.tfidf_features(tf_stored, idf), stored)
     ranked = N.top_k_neighbors(materialize(left), materialize(right), k, S.NUM_FEATURES, exclude_same_key=False)
     return ranked.select(

@@ -138,3 +138,19 @@ def test_salted_band_join_gives_the_same_edges(spark):
     salted = {tuple(r) for r in network.influence_edge_weights(dated, 10, 7).collect()}
     assert plain == salted and len(plain) > 20
     assert network.join_salts(0) == 1 and network.join_salts(10**9) == 512
+
+
+def test_line_term_counts_equal_counts_of_the_joined_text(spark):
+    lines = [
+        ("a", 0, "Cat, dog."), ("a", 10, "   "), ("a", 20, "the fish"), ("a", 30, "bird --"), ("a", 40, "..."),
+        ("b", 0, "..."), ("b", 5, " \t "),
+        ("c", 0, "x\x0by"), ("c", 7, "don't stop"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, byte_offset long, text string")
+    got = {(r.file_name, r.bucket): r.tf for r in similarity.line_term_counts(df).collect()}
+    joined = {}
+    for name, _, text in sorted(lines):
+        joined[name] = text if name not in joined else joined[name] + "\n" + text
+    books = spark.createDataFrame(sorted(joined.items()), "file_name string, text string")
+    want = {(r.file_name, r.bucket): r.tf for r in similarity.hashed_term_counts(books).collect()}
+    assert got == want
