@@ -162,9 +162,11 @@ def approx_similar_books(
     sqrt(n) clusters, each book is compared only with the books of its
     ``max(min_probe, probe_share * clusters)`` nearest clusters, and the
     reported similarity is the exact cosine of the pair.  Books without any
-    weighted term have no direction and get no rows."""
+    weighted term have no direction: every other book scores 0.0 against
+    them, so their neighbours are the ``k`` smallest other names."""
     books = read_books(spark, folder)
-    vectors = materialize(learning.nonzero(learning.tfidf_vectors(books)))
+    all_vectors = materialize(learning.tfidf_vectors(books))
+    vectors = learning.nonzero(all_vectors)
     n = vectors.count()
     if n == 0:
         return spark.createDataFrame([], "file_name string, neighbor string, similarity double")
@@ -180,7 +182,22 @@ def approx_similar_books(
     )
     arrays = materialize(arrays)
     queries = N.nearest_centroids(arrays.drop("group"), np.array(model.clusterCenters()), n_probe)
+    # Books without direction form their own group, scored against the k + 1
+    # smallest names (a bounded side) with empty vectors: all ties at 0.0.
+    empty_idx, empty_val = F.array().cast("array<int>"), F.array().cast("array<double>")
+    zero = all_vectors.join(vectors.select("file_name"), "file_name", "left_anti").select(
+        F.col("file_name").alias("key"), empty_idx.alias("idx"), empty_val.alias("val"), F.lit(-1).alias("group")
+    )
+    first_names = all_vectors.select(F.col("file_name").alias("key")).orderBy("key").limit(k + 1).select(
+        "key", empty_idx.alias("idx"), empty_val.alias("val"), F.lit(-1).alias("group")
+    )
     ranked = N.top_k_neighbors(
-        queries, arrays, k, S.NUM_FEATURES, exclude_same_key=True, group="group", round_output=False
+        queries.unionByName(zero),
+        arrays.unionByName(first_names),
+        k,
+        S.NUM_FEATURES,
+        exclude_same_key=True,
+        group="group",
+        round_output=False,
     )
     return ranked.select(F.col("key").alias("file_name"), "neighbor", "similarity")

@@ -81,6 +81,7 @@ def test_approx_similar_books_recall(spark, corpus):
     got = {}
     for r in plans.approx_similar_books(spark, folder).collect():
         got.setdefault(r.file_name, []).append((r.neighbor, r.similarity))
+    assert set(got) == set(want)
     found = total = 0
     for name, exact in want.items():
         rows = got.get(name, [])
