@@ -13,8 +13,6 @@ The work is quadratic in the number of items by nature; it is spread over
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,9 +22,6 @@ from quire.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-VECTOR_SCHEMA = "key string, idx array<int>, val array<double>"
-
-
 def unit_vectors(weights: DataFrame, items: DataFrame, key: str = "file_name") -> DataFrame:
     """``key, idx, val``: each item's weights divided by its norm, as sparse
     arrays; items of ``items`` without weights get empty arrays."""

@@ -7,7 +7,6 @@ collected.  They compose the operators of :mod:`quire.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.functions import header as H
 from quire.operators import duplicates, learning, metadata, terms
