@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import duplicates, landing, metadata, wordcount
+from quire.operators import duplicates, landing, line_headers, wordcount
 from quire.sources import landing as L
 from quire.sources.tables import read_lines, read_listing
 
@@ -43,7 +43,10 @@ def landed_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_book_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    return metadata.book_metadata(landed_books(spark, folder).select("file_name", "text"))
+    """Header fields of each landed book's current edition, matched on its
+    lines directly so no edition is assembled into one row."""
+    lines = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
+    return line_headers.header_fields_from_lines(lines.select("file_name", "byte_offset", "text"))
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:

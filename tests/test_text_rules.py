@@ -154,3 +154,33 @@ def test_line_term_counts_equal_counts_of_the_joined_text(spark):
     books = spark.createDataFrame(sorted(joined.items()), "file_name string, text string")
     want = {(r.file_name, r.bucket): r.tf for r in similarity.hashed_term_counts(books).collect()}
     assert got == want
+
+
+LINE_BOOKS = {
+    # label with its value on the next line, after blank lines
+    "a": ["x", "Title:", "   ", "\t", "Sea Tales", "Author: Ann", "Release Date: May 1999 [EBook #1]", "end"],
+    # a value on the last line is missed; the release date ends at '['
+    "b": ["Release Date: [EBook #12]", "Author: Bo"],
+    # a label with only blank lines after it, up to the end
+    "c": ["Title:", "  ", " "],
+    # a label alone on the last line, then a miscased one
+    "d": ["Release date: 2001", "body", "Language: French  ", "Language:"],
+    # values with carriage returns and a later label in the body
+    "e": ["Title: A \r", "Title: B", "Character set encoding: UTF-8", "Author: \r", "x"],
+    # offsets far apart: successor beyond the next bucket
+    "f": ["Author:", "Ann Lee", "tail"],
+}
+
+
+def test_header_fields_from_lines_match_the_joined_text(spark):
+    from quire.operators.line_headers import header_fields_from_lines
+
+    rows = []
+    for name, lines in LINE_BOOKS.items():
+        gap = 5000 if name == "f" else 10
+        rows += [(name, i * gap, t) for i, t in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
+    got = {r.file_name: tuple(r) for r in header_fields_from_lines(df, bucket_bytes=64).collect()}
+    books = spark.createDataFrame([(n, "\n".join(ls)) for n, ls in LINE_BOOKS.items()], "file_name string, text string")
+    want = {r.file_name: tuple(r) for r in metadata.book_metadata(books).collect()}
+    assert got == want
