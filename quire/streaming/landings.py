@@ -16,6 +16,7 @@ from quire.sources.tables import stream_table
 from quire.streaming.word_count import latest_values, write_batch
 
 LATE_AFTER = "7 days"
+MICROS_PER_DAY = 86_400_000_000
 
 
 def daily_landings(listing: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def daily_landings(listing: DataFrame) -> DataFrame:
     (batch or stream).  A file is late when modified more than 7 days before
     it landed."""
     late = F.col("modified_at") < F.col("landed_at") - F.expr(f"INTERVAL {LATE_AFTER}")
-    return listing.groupBy(F.to_date(F.col("landed_at")).alias("day")).agg(
+    # The UTC calendar day from the instant itself, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    return listing.groupBy(day.alias("day")).agg(
         F.count("*").alias("files"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_files"),

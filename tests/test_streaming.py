@@ -115,3 +115,21 @@ def test_incremental_word_count_retracts_replaced_editions(spark, tmp_path, per_
         pass
     want = word_count.wordcount.word_count_clean(L.current_edition_lines(lines))
     assert rows(incremental_counts.current_totals(spark, root)) == rows(want)
+
+
+def test_daily_landings_use_utc_days_in_any_session_zone(spark):
+    from quire.streaming.landings import daily_landings
+
+    rows = spark.createDataFrame(
+        [("/l/a.txt", 5, "2026-03-01 23:30:00", "2026-03-01 23:50:00"), ("/l/b.txt", None, "2026-01-01 00:00:00", "2026-03-02 00:10:00")],
+        "file_path string, size_bytes long, modified_at string, landed_at string",
+    ).select("file_path", "size_bytes", F.to_timestamp("modified_at").alias("modified_at"), F.to_timestamp("landed_at").alias("landed_at"))
+    rows = rows.cache()
+    rows.count()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {str(r.day): (r.files, r.total_bytes, r.late_files) for r in daily_landings(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == {"2026-03-01": (1, 5, 0), "2026-03-02": (1, 0, 1)}
