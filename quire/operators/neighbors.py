@@ -138,3 +138,64 @@ def nearest_centroids(vectors: DataFrame, centers: np.ndarray, n_probe: int) ->
             yield out
 
     return vectors.mapInPandas(assign, "key string, idx array<int>, val array<double>, group int")
+
+
+def _top_k_rows(sims: np.ndarray, raw: np.ndarray, lkeys, rkeys, k: int, round_output: bool) -> pd.DataFrame:
+    """Top ``k`` columns of every row of ``sims`` (columns sorted by key)."""
+    take = min(k, sims.shape[1])
+    if take == 0 or sims.shape[0] == 0:
+        return pd.DataFrame({"key": [], "neighbor": [], "similarity": []})
+    order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+    best = np.take_along_axis(sims, order, axis=1)
+    keep = np.isfinite(best)
+    rows = np.repeat(np.arange(len(lkeys)), take).reshape(len(lkeys), take)
+    values = best if round_output else np.take_along_axis(raw, order, axis=1)
+    return pd.DataFrame(
+        {"key": lkeys[rows[keep]], "neighbor": rkeys[order[keep]], "similarity": np.clip(values[keep], 0.0, 1.0)}
+    )
+
+
+def _pair_scorer(k: int, width: int):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+        low = pdf[pdf["blk"] == lo].sort_values("key", kind="stable")
+        high = low if lo == hi else pdf[pdf["blk"] == hi].sort_values("key", kind="stable")
+        lkeys, hkeys = low["key"].to_numpy(), high["key"].to_numpy()
+        raw = _dense(low, width) @ _dense(high, width).T
+        sims = np.round(raw, 6)
+        if lo == hi:
+            np.fill_diagonal(sims, -np.inf)
+            return _top_k_rows(sims, raw, lkeys, hkeys, k, True)
+        # One product serves both directions of the block pair.
+        return pd.concat(
+            [_top_k_rows(sims, raw, lkeys, hkeys, k, True), _top_k_rows(sims.T.copy(), raw.T, hkeys, lkeys, k, True)],
+            ignore_index=True,
+        )
+
+    return score
+
+
+def top_k_within(items: DataFrame, k: int, width: int, block_size: int = 1024) -> DataFrame:
+    """``key, rank, neighbor, similarity``: each item's ``k`` most similar
+    other items of the same set (keys unique), ties by neighbor.
+
+    Cosine is symmetric, so each unordered pair of blocks is scored once:
+    every item travels to the ``ceil(n / block_size)`` groups that pair its
+    block with each block, and the group emits the top ``k`` in both
+    directions of its one matrix product."""
+    # Block count as a scalar subquery: no job runs before the query does.
+    n_blocks = F.greatest(items.select(F.ceil(F.count("*") / F.lit(block_size))).scalar(), F.lit(1))
+    spread_rows = items.select(
+        "key", "idx", "val", F.pmod(F.xxhash64("key"), n_blocks).cast("int").alias("blk")
+    ).select(
+        "key", "idx", "val", "blk", F.explode(F.sequence(F.lit(0), n_blocks.cast("int") - F.lit(1))).alias("other")
+    )
+    pairs = spread_rows.select(
+        "key", "idx", "val", "blk", F.least("blk", "other").alias("lo"), F.greatest("blk", "other").alias("hi")
+    )
+    scored = pairs.groupBy("lo", "hi").applyInPandas(
+        _pair_scorer(k, width), "key string, neighbor string, similarity double"
+    )
+    w = Window.partitionBy("key").orderBy(F.desc("similarity"), F.col("neighbor"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("key", F.col("rank").cast("int").alias("rank"), "neighbor", "similarity")

@@ -105,7 +105,7 @@ def similar_books_all(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     tf = materialize(S.hashed_term_counts(books))
     weights = S.tfidf_features(tf, S.idf_weights(tf, books))
     vectors = materialize(N.unit_vectors(weights, books))
-    ranked = N.top_k_neighbors(vectors, vectors, k, S.NUM_FEATURES, exclude_same_key=True)
+    ranked = N.top_k_within(vectors, k, S.NUM_FEATURES)
     return ranked.select(F.col("key").alias("file_name"), "rank", "neighbor", "similarity")
 
 
@@ -122,7 +122,7 @@ def author_similarity(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
         .agg(F.sum("weight").alias("weight"))
     )
     vectors = materialize(N.unit_vectors(summed, authors, key="author"))
-    ranked = N.top_k_neighbors(vectors, vectors, k, S.NUM_FEATURES, exclude_same_key=True)
+    ranked = N.top_k_within(vectors, k, S.NUM_FEATURES)
     return ranked.select(F.col("key").alias("author"), "rank", F.col("neighbor").alias("other_author"), "similarity")
 
 

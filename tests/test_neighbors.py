@@ -48,11 +48,11 @@ def test_many_blocks_give_the_same_answer(spark, corpus):
     books = spark.read.parquet(f"{folder}/book_texts.parquet")
     tf = S.hashed_term_counts(books)
     vec = N.unit_vectors(S.tfidf_features(tf, S.idf_weights(tf, books)), books)
-    ranked = N.top_k_neighbors(vec, vec, 5, S.NUM_FEATURES, block_size=4)
-    got = defaultdict(list)
-    for r in ranked.orderBy("key", "rank").collect():
-        got[r.key].append((r.neighbor, r.similarity))
-    assert dict(got) == expected_all(w, 5)
+    for ranked in (N.top_k_neighbors(vec, vec, 5, S.NUM_FEATURES, block_size=4), N.top_k_within(vec, 5, S.NUM_FEATURES, block_size=4)):
+        got = defaultdict(list)
+        for r in ranked.orderBy("key", "rank").collect():
+            got[r.key].append((r.neighbor, r.similarity))
+        assert dict(got) == expected_all(w, 5)
 
 
 def test_author_similarity(spark, corpus):
