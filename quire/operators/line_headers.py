@@ -9,10 +9,14 @@ line, and the patterns are matched there, restricted to matches starting on
 the label line.  The first match of a book is the one on the earliest such
 line.
 
-Successors are found with an equi-join on ``(file_name, offset bucket)``
-against the candidate's own and next bucket; only a candidate whose next
-non-blank line lies further away falls back to a search over its whole
-file.  No step gathers a book's lines in one place.
+Most label lines hold their value on the same line; only a line whose last
+label is followed by nothing but white space (or the book's last line) needs
+its successors.  Those few lines are counted, broadcast when the count is
+small (a join on the full lines otherwise), and their successors are found
+with an equi-join on ``(file_name, offset bucket)`` against the candidate's
+own and next bucket; only a candidate whose next non-blank line lies further
+away falls back to a search over its whole file.  No step gathers a book's
+lines in one place.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from quire.functions import header as H
 LABELS = ["Title:", "Author:", "Language:", "Character set encoding:", "Release Date:"]
 # A line holding only white space (Java's \s without LF, which lines never contain).
 BLANK_LINE = r"^[ \t\x0B\f\r]*$"
+# A label followed by nothing but white space up to the end of the line.
+DANGLING_LABEL = r"(?:Title|Author|Language|Character set encoding|Release Date):[ \t\x0B\f\r]*$"
+# Dangling label lines broadcast to the successor joins up to this many.
+BROADCAST_CANDIDATES = 100_000
 # Restricts a match to start on the first line of the matched text.
 ON_FIRST_LINE = r"\A[^\n]*?"
 
@@ -48,55 +56,31 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
     has_label = F.lit(False)
     for label in LABELS:
         has_label = has_label | F.col("text").contains(label)
-    cands = base.filter(has_label).select(
-        "file_name", F.col("byte_offset").alias("o"), F.col("text").alias("line"), F.col("bucket").alias("cb")
-    )
-    filled = base.filter(~F.col("text").rlike(BLANK_LINE))
+    labelled = base.filter(has_label)
     last = base.groupBy("file_name").agg(F.max("byte_offset").alias("last_offset"))
-
-    # The next non-blank line: first in the candidate's own and next bucket.
-    near = (
-        cands.select("file_name", "o", F.explode(F.array(F.col("cb"), F.col("cb") + 1)).alias("bucket"))
-        .join(filled.select("file_name", "bucket", "byte_offset"), ["file_name", "bucket"])
-        .filter(F.col("byte_offset") > F.col("o"))
-        .groupBy("file_name", "o")
-        .agg(F.min("byte_offset").alias("next_filled"))
-    )
-    located = cands.join(near, ["file_name", "o"], "left")
-    missing = located.filter(F.col("next_filled").isNull()).select("file_name", "o")
-    far = (
-        missing.join(filled.select("file_name", "byte_offset"), "file_name")
-        .filter(F.col("byte_offset") > F.col("o"))
-        .groupBy("file_name", "o")
-        .agg(F.min("byte_offset").alias("far_filled"))
-    )
-    located = (
-        located.join(far, ["file_name", "o"], "left")
-        .join(last, "file_name")
-        .select(
-            "file_name",
-            "o",
-            "line",
-            "cb",
-            "last_offset",
-            F.coalesce("next_filled", "far_filled", "last_offset").alias("upto"),
-        )
+    cands = labelled.join(last, "file_name").select(
+        "file_name",
+        F.col("byte_offset").alias("o"),
+        F.col("text").alias("line"),
+        F.col("bucket").alias("cb"),
+        "last_offset",
+        (F.col("text").rlike(DANGLING_LABEL) & (F.col("byte_offset") < F.col("last_offset"))).alias("dangling"),
     )
-
-    # Lines after the candidate up to that line, over the buckets it spans.
-    spans = located.filter(F.col("upto") > F.col("o")).select(
+    # A value on the label's own line: the line (plus its LF) is the whole window.
+    local = cands.filter(~F.col("dangling")).select(
         "file_name",
         "o",
-        "upto",
-        F.explode(F.sequence(F.col("cb"), F.floor(F.col("upto") / F.lit(bucket_bytes)))).alias("bucket"),
-    )
-    following = (
-        spans.join(base.select("file_name", "bucket", "byte_offset", "text"), ["file_name", "bucket"])
-        .filter((F.col("byte_offset") > F.col("o")) & (F.col("byte_offset") <= F.col("upto")))
-        .groupBy("file_name", "o")
-        .agg(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))).alias("after"))
+        F.concat(
+            "line", F.when(F.col("o") < F.col("last_offset"), F.lit("\n")).otherwise(F.lit(""))
+        ).alias("s"),
     )
-    windows = located.join(following, ["file_name", "o"], "left").select(
+    dangling = cands.filter(F.col("dangling")).select("file_name", "o", "line", "cb", "last_offset")
+    filled = base.filter(~F.col("text").rlike(BLANK_LINE))
+    if dangling.count() <= BROADCAST_CANDIDATES:
+        located, following = _successors_broadcast(dangling, base, filled)
+    else:
+        located, following = _successors_bucketed(dangling, base, filled, bucket_bytes)
+    spanning = located.join(following, ["file_name", "o"], "left").select(
         "file_name",
         "o",
         F.concat(
@@ -107,6 +91,7 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
             F.when(F.col("upto") < F.col("last_offset"), F.lit("\n")).otherwise(F.lit("")),
         ).alias("s"),
     )
+    windows = local.unionByName(spanning)
 
     matched = windows.select(
         "file_name",
@@ -128,3 +113,74 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
         H.blank_to_null(F.col("encoding")).alias("encoding"),
         release.alias("release_date"),
     )
+
+
+def _following_lines(located: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name, o, after``: the lines in ``(o, upto]`` of each candidate, sorted."""
+    return (
+        located.select("file_name", "o", "upto")
+        .join(lines, "file_name")
+        .filter((F.col("byte_offset") > F.col("o")) & (F.col("byte_offset") <= F.col("upto")))
+        .groupBy("file_name", "o")
+        .agg(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))).alias("after"))
+    )
+
+
+def _successors_broadcast(dangling: DataFrame, base: DataFrame, filled: DataFrame):
+    """Few dangling labels (counted): they and their located successors are
+    broadcast, so the lines are scanned in place and never shuffled."""
+    nxt = (
+        F.broadcast(dangling.select("file_name", "o"))
+        .join(filled.select("file_name", "byte_offset"), "file_name")
+        .filter(F.col("byte_offset") > F.col("o"))
+        .groupBy("file_name", "o")
+        .agg(F.min("byte_offset").alias("next_filled"))
+    )
+    located = F.broadcast(
+        dangling.join(nxt, ["file_name", "o"], "left").select(
+            "file_name", "o", "line", "last_offset", F.coalesce("next_filled", "last_offset").alias("upto")
+        )
+    )
+    return located, _following_lines(located, base.select("file_name", "byte_offset", "text"))
+
+
+def _successors_bucketed(dangling: DataFrame, base: DataFrame, filled: DataFrame, bucket_bytes: int):
+    """Many dangling labels: equi-joins on ``(file_name, offset bucket)``
+    against the candidate's own and next bucket, and a whole-file search only
+    for candidates whose next non-blank line lies further away."""
+    near = (
+        dangling.select("file_name", "o", F.explode(F.array(F.col("cb"), F.col("cb") + 1)).alias("bucket"))
+        .join(filled.select("file_name", "bucket", "byte_offset"), ["file_name", "bucket"])
+        .filter(F.col("byte_offset") > F.col("o"))
+        .groupBy("file_name", "o")
+        .agg(F.min("byte_offset").alias("next_filled"))
+    )
+    located = dangling.join(near, ["file_name", "o"], "left")
+    missing = located.filter(F.col("next_filled").isNull()).select("file_name", "o")
+    far = (
+        missing.join(filled.select("file_name", "byte_offset"), "file_name")
+        .filter(F.col("byte_offset") > F.col("o"))
+        .groupBy("file_name", "o")
+        .agg(F.min("byte_offset").alias("far_filled"))
+    )
+    located = located.join(far, ["file_name", "o"], "left").select(
+        "file_name",
+        "o",
+        "line",
+        "cb",
+        "last_offset",
+        F.coalesce("next_filled", "far_filled", "last_offset").alias("upto"),
+    )
+    spans = located.select(
+        "file_name",
+        "o",
+        "upto",
+        F.explode(F.sequence(F.col("cb"), F.floor(F.col("upto") / F.lit(bucket_bytes)))).alias("bucket"),
+    )
+    following = (
+        spans.join(base.select("file_name", "bucket", "byte_offset", "text"), ["file_name", "bucket"])
+        .filter((F.col("byte_offset") > F.col("o")) & (F.col("byte_offset") <= F.col("upto")))
+        .groupBy("file_name", "o")
+        .agg(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))).alias("after"))
+    )
+    return located.drop("cb"), following

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import duplicates, landing, line_headers, wordcount
 from quire.sources import landing as L
+from quire.sources.storage import materialize
 from quire.sources.tables import read_lines, read_listing
 
 
@@ -46,7 +47,9 @@ def landed_book_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of each landed book's current edition, matched on its
     lines directly so no edition is assembled into one row."""
     lines = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
-    return line_headers.header_fields_from_lines(lines.select("file_name", "byte_offset", "text"))
+    # Read four times by the matcher: computed once.
+    lines = materialize(lines.select("file_name", "byte_offset", "text"))
+    return line_headers.header_fields_from_lines(lines)
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:

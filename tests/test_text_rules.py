@@ -184,3 +184,17 @@ def test_header_fields_from_lines_match_the_joined_text(spark):
     books = spark.createDataFrame([(n, "\n".join(ls)) for n, ls in LINE_BOOKS.items()], "file_name string, text string")
     want = {r.file_name: tuple(r) for r in metadata.book_metadata(books).collect()}
     assert got == want
+
+
+def test_header_fields_from_lines_bucketed_path(spark, monkeypatch):
+    from quire.operators import line_headers
+
+    monkeypatch.setattr(line_headers, "BROADCAST_CANDIDATES", -1)
+    rows = []
+    for name, lines in LINE_BOOKS.items():
+        gap = 5000 if name == "f" else 10
+        rows += [(name, i * gap, t) for i, t in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
+    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
+    books = spark.createDataFrame([(n, "\n".join(ls)) for n, ls in LINE_BOOKS.items()], "file_name string, text string")
+    assert got == {r.file_name: tuple(r) for r in metadata.book_metadata(books).collect()}
