@@ -80,3 +80,32 @@ def test_cosine_is_symmetric_and_bounded(spark, docs):
     for (a, b), s in scores.items():
         assert -1e-12 <= s <= 1 + 1e-12
         assert abs(s - scores[(b, a)]) < 1e-9
+
+
+LINE_PIECES = ["Title:", "Author: Ann", "Release Date:", "Language: fr", "Character set encoding: ASCII",
+               " ", "\t", "\r", "x", "[EBook #7]", "2001", "Title: A \r", "Release date: 1999"]
+books_as_lines = st.lists(
+    st.lists(st.lists(st.sampled_from(LINE_PIECES), min_size=1, max_size=3).map("".join), min_size=1, max_size=6),
+    min_size=1,
+    max_size=4,
+)
+
+
+@SETTINGS
+@given(books=books_as_lines, broadcast=st.booleans())
+def test_header_fields_from_lines_equal_whole_text_matching(spark, books, broadcast):
+    from quire.operators import line_headers, metadata
+
+    rows, texts = [], []
+    for b, lines in enumerate(books):
+        rows += [(f"b{b}", i * 40, t) for i, t in enumerate(lines)]
+        texts.append((f"b{b}", "\n".join(lines)))
+    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
+    old = line_headers.BROADCAST_CANDIDATES
+    line_headers.BROADCAST_CANDIDATES = old if broadcast else -1
+    try:
+        got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
+    finally:
+        line_headers.BROADCAST_CANDIDATES = old
+    whole = spark.createDataFrame(texts, "file_name string, text string")
+    assert got == {r.file_name: tuple(r) for r in metadata.book_metadata(whole).collect()}
