@@ -21,17 +21,27 @@ from pyspark.sql import functions as F
 from quire.functions import header as H
 
 
+def author_year_fields(books: DataFrame) -> DataFrame:
+    """``file_name, author, year`` of every book, ``author`` ``''`` and
+    ``year`` NULL when absent."""
+    return books.select(
+        "file_name",
+        H.first_group("text", H.AUTHOR_PATTERN).alias("author"),
+        H.inline_year("text").alias("year"),
+    )
+
+
+def dated_only(fields: DataFrame) -> DataFrame:
+    """Distinct rows of :func:`author_year_fields` with both fields present."""
+    return fields.filter((F.col("author") != "") & F.col("year").isNotNull()).distinct()
+
+
 def author_years(books: DataFrame) -> DataFrame:
     """Distinct dated books: ``file_name, author, year``.
 
     ``author`` is the exact extracted string (case and spaces kept); ``year``
     the first four digits on the Release Date line."""
-    dated = books.select(
-        "file_name",
-        H.first_group("text", H.AUTHOR_PATTERN).alias("author"),
-        H.inline_year("text").alias("year"),
-    )
-    return dated.filter((F.col("author") != "") & F.col("year").isNotNull()).distinct()
+    return dated_only(author_year_fields(books))
 
 
 def _author_year_counts(dated: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ def influence_edge_weights(spark: SparkSession, folder: str, window: int = WINDO
 
 def dated_books(spark: SparkSession, folder: str) -> DataFrame:
     """Author-years extracted once and materialized: the vertices and the
-    edges of the network both read them."""
-    return materialize(author_years(spark, folder))
+    edges of the network both read them.  The fields of every book (one small
+    row each) are materialized before filtering, so the regex work is not
+    pushed below the spread of the corpus and runs on every core."""
+    fields = materialize(network.author_year_fields(read_books(spark, folder)))
+    return materialize(network.dated_only(fields))
 
 
 def salts_for(dated: DataFrame) -> int:
