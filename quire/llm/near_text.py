@@ -149,3 +149,13 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_hash")
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
     )
+
+
+def without_near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5) -> DataFrame:
+    """``docs``, all columns, with one document of each group that
+    :func:`near_duplicates` finds: the one with the smallest id.  Rows that repeat
+    both id and text are one document and stay once."""
+    kept = near_duplicates(docs, similarity_percent, size).where("kept")
+    chosen = kept.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    named = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "__hash": F.xxhash64("text")})
+    return named.join(chosen, ["__id", "__hash"], "left_semi").dropDuplicates(["__id", "__hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
