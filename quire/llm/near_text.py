@@ -53,15 +53,16 @@ def fingerprints(docs: DataFrame, size: int = 5) -> DataFrame:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of ``classes(set_key, signature)`` that are
-    neighbours in some order of the forest.
+    """Distinct pairs ``(a, b, close)`` of ``classes(set_key, signature)`` that
+    are neighbours in some order of the forest.
 
     In each order, labels that start with the same values form a region.  A
     document is paired with the next ones in sorted order, which share the
     longest prefixes; so depth adapts to how crowded a region is.  In a region
     larger than that reach, each member is also paired with the member that is
     at home in the largest regions over all orders: the text that most of the
-    others were copied from."""
+    others were copied from.  These pairs and those of next neighbours are
+    ``close``: most groups are connected by them."""
     label_bytes = DEPTH * WIDTH
     labels = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
@@ -77,21 +78,29 @@ def _candidates(classes: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("id"), F.lit(1) + F.floor(F.col("size") / (CROWD * 16)))
     ordered = Window.partitionBy("region", deeper, shard).orderBy("label", "id")
     following = F.array(*[F.lead("id", k).over(ordered) for k in range(1, NEIGHBOURS + 1)])
-    beside = shared.select("id", following.alias("next")).select("id", F.explode("next").alias("other"))
+    beside = shared.select("id", following.alias("next")).select("id", F.posexplode("next").alias("steps", "other"))
 
     crowded = shared.where(F.col("size") > NEIGHBOURS + 1)
     standing = shared.groupBy("id").agg(F.sum("size").alias("standing"))
     centre = crowded.join(standing, "id").groupBy("region").agg(F.max(F.struct("standing", "id")).getField("id").alias("other"))
-    central = crowded.join(centre, "region").select("id", "other")
+    central = crowded.join(centre, "region").select("id", F.lit(0).alias("steps"), "other")
 
     return (
         beside.unionByName(central)
         .where(F.col("id") != F.col("other"))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
+        .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .agg((F.min("steps") == 0).alias("close"))
     )
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose ends are not in one of ``groups(node, root)``."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+    known = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return known.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -123,7 +132,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
         .select("set_key", F.coalesce("first.doc_id", F.lit(-1)).alias("named"), F.col("first.text_hash").alias("text_hash"))
     )
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("named"), F.xxhash64("text").alias("text_hash"), F.col("text").alias("payload"))
-    payloads = wanted.join(texts, ["named", "text_hash"]).select(F.col("set_key").alias("id"), "payload")
+    payloads = materialize(wanted.join(texts, ["named", "text_hash"]).select(F.col("set_key").alias("id"), "payload"))
 
     def similar(held: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sets = [shingle_set(text, size) for text in held]
@@ -136,7 +145,11 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
             out[k] = 100 * common >= similarity_percent * (len(a) + len(b) - common)
         return out
 
-    groups = connected_components(confirm_pairs(pairs, payloads, similar))
+    groups = connected_components(confirm_pairs(pairs.where("close").select("a", "b"), payloads, similar))
+    # only what could still connect two groups is left to compare
+    rest = materialize(_apart(pairs.where("not close").select("a", "b"), groups))
+    found = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(confirm_pairs(rest, payloads, similar))
+    groups = connected_components(found)
     linked = classes.select("set_key", F.col("first.doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     lowest = linked.where("root is not null").groupBy("root").agg(F.min("first_id").alias("lowest"))
     components = linked.join(lowest, "root", "left").select("set_key", F.coalesce("lowest", "first_id").alias("component"))

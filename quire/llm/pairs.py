@@ -14,7 +14,7 @@ from quire.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 #: Pairs of one meeting place beyond which it is split.
-MEETING_SIZE = 256
+MEETING_SIZE = 1024
 
 
 def _meetings(pairs: DataFrame) -> DataFrame:
@@ -22,17 +22,18 @@ def _meetings(pairs: DataFrame) -> DataFrame:
 
     A pair meets at the best-connected neighbour of its smaller end, so the
     pairs of a small group meet in one place and share their payloads.  Places
-    around a node of high degree are split by the other end of the pair."""
+    with many pairs are split by the other end of the pair."""
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degree = both.groupBy("b").agg(F.count("*").alias("degree"))
     best = both.join(degree, "b").groupBy("a").agg(
         F.max(F.struct("degree", F.col("b").alias("id"))).alias("around"), F.count("*").alias("own")
     )
     spot = F.greatest("around", F.struct(F.col("own").alias("degree"), F.col("a").alias("id")))
-    placed = pairs.join(best.select("a", spot.alias("spot")), "a")
-    other = F.when(F.col("a") == F.col("spot.id"), F.col("b")).otherwise(F.col("a"))
-    parts = F.lit(1) + F.floor(F.col("spot.degree") / MEETING_SIZE)
-    return placed.select("a", "b", F.col("spot.id").alias("spot"), F.pmod(F.xxhash64(other), parts).alias("part"))
+    placed = pairs.join(best.select("a", spot.getField("id").alias("spot")), "a")
+    sizes = placed.groupBy("spot").agg(F.count("*").alias("size"))
+    other = F.when(F.col("a") == F.col("spot"), F.col("b")).otherwise(F.col("a"))
+    part = F.pmod(F.xxhash64(other), F.lit(1) + F.floor(F.col("size") / MEETING_SIZE))
+    return placed.join(sizes, "spot").select("a", "b", "spot", part.alias("part"))
 
 
 def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
