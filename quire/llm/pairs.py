@@ -29,11 +29,13 @@ def _meetings(pairs: DataFrame) -> DataFrame:
         F.max(F.struct("degree", F.col("b").alias("id"))).alias("around"), F.count("*").alias("own")
     )
     spot = F.greatest("around", F.struct(F.col("own").alias("degree"), F.col("a").alias("id")))
-    placed = pairs.join(best.select("a", spot.getField("id").alias("spot")), "a")
-    sizes = placed.groupBy("spot").agg(F.count("*").alias("size"))
+    settled = best.select("a", spot.getField("id").alias("spot"), "own")
+    # the pairs of a place are at most the degrees of those that meet there
+    sizes = settled.groupBy("spot").agg(F.sum("own").alias("size"))
+    placed = pairs.join(settled.join(sizes, "spot").drop("own"), "a")
     other = F.when(F.col("a") == F.col("spot"), F.col("b")).otherwise(F.col("a"))
     part = F.pmod(F.xxhash64(other), F.lit(1) + F.floor(F.col("size") / MEETING_SIZE))
-    return placed.join(sizes, "spot").select("a", "b", "spot", part.alias("part"))
+    return placed.select("a", "b", "spot", part.alias("part"))
 
 
 def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
