@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.shipping import ship_by_value
+from quire.sources.storage import materialize
 
 ship_by_value(__name__)
 
@@ -45,7 +46,7 @@ def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list,
     for each of them.  ``linked`` gets the payloads of a meeting place and the
     positions of both ends of its pairs, and returns a boolean for each pair.
     """
-    meet = _meetings(pairs)
+    meet = materialize(_meetings(pairs))
     needed = meet.select("spot", "part", F.explode(F.array("a", "b")).alias("id")).distinct()
     nothing = F.lit(None)
     payload_type = payloads.schema["payload"].dataType
