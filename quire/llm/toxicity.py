@@ -23,6 +23,8 @@ _WORD = re.compile(r"\w+")
 SLOTS, BEGINNINGS = 1 << 20, (3, 4, 5)
 #: Features a link of the chain uses, folds for its training, and ridge penalty.
 FEATURES, FOLDS, PENALTY = 256, 5, 1.0
+#: Standard deviations from chance that a feature must show; fewer would let long texts add up noise.
+SURPRISE = 5.0
 
 
 def feature_slots(text: str | None) -> np.ndarray:
@@ -69,7 +71,7 @@ def _telling_slots(rows: list[np.ndarray], label: np.ndarray) -> np.ndarray:
     base = label.mean() if len(label) else 0.0
     surprise = np.abs(hits - total * base) / np.sqrt(total * base * (1 - base) + 1)
     best = np.argsort(-surprise, kind="stable")[:FEATURES]
-    return np.sort(best[surprise[best] > 0])
+    return np.sort(best[surprise[best] >= SURPRISE])
 
 
 def _fit(rows: list[np.ndarray], earlier: np.ndarray, label: np.ndarray) -> Link:
