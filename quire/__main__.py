@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     sm = sub.add_parser("similarity", help="hashed TF-IDF similarity to a target book")
     sm.add_argument("books")
     sm.add_argument("output")
-    sm.add_argument("--sample", type=int, default=50)
+    sm.add_argument("--sample", type=lambda n: None if n == "all" else int(n), default=50, help="number of books, or all")
     sm.add_argument("--target")
     sm.add_argument("--k", type=int, default=5)
     lv = sub.add_parser("validate-landing", help="classify landed files and write the quarantine table")

@@ -67,6 +67,8 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
     return state.select("author", "rank")
 
 
@@ -77,7 +79,7 @@ def undirected(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``author, component, component_size`` where ``component`` is the
     smallest author (code point order) of its undirected component.
 
@@ -85,7 +87,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     among itself and its neighbours; rounds stop when no label changes."""
     adj = materialize(undirected(edges))
     labels = materialize(vertices.select("author").distinct().select("author", F.col("author").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offered = adj.join(labels.select(F.col("author").alias("src"), "label"), "src").groupBy(
             F.col("dst").alias("author")
         ).agg(F.min("label").alias("offer"))
@@ -104,7 +106,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     return labels.join(sizes, "label").select("author", F.col("label").alias("component"), "component_size")
 
 
-def reach_counts(vertices: DataFrame, edges: DataFrame, max_iter: int = 10000) -> DataFrame:
+def reach_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``author, reach``: number of other authors reachable by a directed path.
 
     Semi-naive transitive closure: each round extends only the pairs found in
@@ -113,7 +115,7 @@ def reach_counts(vertices: DataFrame, edges: DataFrame, max_iter: int = 10000) -
     e = materialize(edges.select(F.col("influencer").alias("src"), F.col("influenced").alias("dst")).distinct())
     known = materialize(e.filter(F.col("src") != F.col("dst")))
     frontier = known
-    for _ in range(max_iter):
+    while True:
         step = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(e.select(F.col("src").alias("mid"), "dst"), "mid")

@@ -74,7 +74,7 @@ def tfidf_vectors(books: DataFrame, num_features: int = 2000) -> DataFrame:
 
 def nonzero(vectors: DataFrame) -> DataFrame:
     """Rows whose vector has a non-zero entry (cosine needs a direction)."""
-    return vectors.filter(F.size(F.unwrap_udt("features").values) > 0)
+    return vectors.filter(F.exists(F.unwrap_udt("features").values, lambda x: x != 0))
 
 
 def cluster_books(vectors: DataFrame, k: int = 6, seed: int = 1, max_iter: int = 30):

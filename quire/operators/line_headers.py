@@ -32,8 +32,6 @@ LABELS = ["Title:", "Author:", "Language:", "Character set encoding:", "Release
 BLANK_LINE = r"^[ \t\x0B\f\r]*$"
 # A label followed by nothing but white space up to the end of the line.
 DANGLING_LABEL = r"(?:Title|Author|Language|Character set encoding|Release Date):[ \t\x0B\f\r]*$"
-# Dangling label lines broadcast to the successor joins up to this many.
-BROADCAST_CANDIDATES = 100_000
 # Restricts a match to start on the first line of the matched text.
 ON_FIRST_LINE = r"\A[^\n]*?"
 
@@ -76,10 +74,7 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
     )
     dangling = cands.filter(F.col("dangling")).select("file_name", "o", "line", "cb", "last_offset")
     filled = base.filter(~F.col("text").rlike(BLANK_LINE))
-    if dangling.count() <= BROADCAST_CANDIDATES:
-        located, following = _successors_broadcast(dangling, base, filled)
-    else:
-        located, following = _successors_bucketed(dangling, base, filled, bucket_bytes)
+    located, following = _successors(dangling, base, filled, bucket_bytes)
     spanning = located.join(following, ["file_name", "o"], "left").select(
         "file_name",
         "o",
@@ -115,37 +110,8 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
     )
 
 
-def _following_lines(located: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_name, o, after``: the lines in ``(o, upto]`` of each candidate, sorted."""
-    return (
-        located.select("file_name", "o", "upto")
-        .join(lines, "file_name")
-        .filter((F.col("byte_offset") > F.col("o")) & (F.col("byte_offset") <= F.col("upto")))
-        .groupBy("file_name", "o")
-        .agg(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))).alias("after"))
-    )
-
-
-def _successors_broadcast(dangling: DataFrame, base: DataFrame, filled: DataFrame):
-    """Few dangling labels (counted): they and their located successors are
-    broadcast, so the lines are scanned in place and never shuffled."""
-    nxt = (
-        F.broadcast(dangling.select("file_name", "o"))
-        .join(filled.select("file_name", "byte_offset"), "file_name")
-        .filter(F.col("byte_offset") > F.col("o"))
-        .groupBy("file_name", "o")
-        .agg(F.min("byte_offset").alias("next_filled"))
-    )
-    located = F.broadcast(
-        dangling.join(nxt, ["file_name", "o"], "left").select(
-            "file_name", "o", "line", "last_offset", F.coalesce("next_filled", "last_offset").alias("upto")
-        )
-    )
-    return located, _following_lines(located, base.select("file_name", "byte_offset", "text"))
-
-
-def _successors_bucketed(dangling: DataFrame, base: DataFrame, filled: DataFrame, bucket_bytes: int):
-    """Many dangling labels: equi-joins on ``(file_name, offset bucket)``
+def _successors(dangling: DataFrame, base: DataFrame, filled: DataFrame, bucket_bytes: int):
+    """The lines after each dangling label: equi-joins on ``(file_name, offset bucket)``
     against the candidate's own and next bucket, and a whole-file search only
     for candidates whose next non-blank line lies further away."""
     near = (

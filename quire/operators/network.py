@@ -58,9 +58,9 @@ def _check_window(window: int) -> None:
 ROWS_PER_SALT = 50_000
 
 
-def join_salts(author_year_rows: int, rows_per_salt: int = ROWS_PER_SALT, max_salts: int = 512) -> int:
+def join_salts(author_year_rows: int, rows_per_salt: int = ROWS_PER_SALT) -> int:
     """How many ways to split each year of the band join."""
-    return max(1, min(max_salts, -(-author_year_rows // rows_per_salt)))
+    return max(1, -(-author_year_rows // rows_per_salt))
 
 
 def influence_pairs(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:

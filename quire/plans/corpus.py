@@ -115,7 +115,7 @@ DEFAULT_SEARCH_TERMS = ["the", "and"]
 
 
 def word_search(spark: SparkSession, folder: str, search_terms: list[str] | None = None) -> DataFrame:
-    return terms.word_search(read_books(spark, folder), search_terms or DEFAULT_SEARCH_TERMS)
+    return terms.word_search(read_books(spark, folder), DEFAULT_SEARCH_TERMS if search_terms is None else search_terms)
 
 
 

@@ -99,7 +99,8 @@ class NetworkReport:
 
 def network_report(books: DataFrame, window: int = 10, k: int = 5) -> NetworkReport:
     dated = materialize(network.author_years(spread(books)))
-    edges = materialize(network.influence_edges(dated, window))
+    salts = network.join_salts(dated.select("author", "year").distinct().count())
+    edges = materialize(network.influence_edges(dated, window, salts))
     metrics = network.author_metrics(dated, edges)
     return NetworkReport(dated, edges, metrics, network.network_summary(dated, edges, metrics, window, k))
 

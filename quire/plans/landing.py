@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import duplicates, landing, line_headers, metadata, wordcount
+from quire.operators import duplicates, landing, line_headers, wordcount
 from quire.sources import landing as L
 from quire.sources.storage import materialize
 from quire.sources.tables import read_lines, read_listing
@@ -43,29 +43,12 @@ def landed_books(spark: SparkSession, folder: str) -> DataFrame:
     return L.current_books(read_lines(spark, folder))
 
 
-# Editions up to this many characters are matched as one assembled text.
-ASSEMBLE_UP_TO = 64 << 20
-
-
-def landed_book_metadata(spark: SparkSession, folder: str, assemble_up_to: int = ASSEMBLE_UP_TO) -> DataFrame:
+def landed_book_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of each landed book's current edition.
 
-    The largest edition is measured first: when every edition fits in
-    ``assemble_up_to`` characters, each is assembled and matched as one text;
-    otherwise the patterns are matched on the lines themselves
-    (:mod:`quire.operators.line_headers`), so no edition becomes one row.
-    Both give the same fields."""
+    The patterns are matched on the lines themselves, so no edition becomes one row."""
     lines = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
-    lines = materialize(lines.select("file_name", "byte_offset", "text"))
-    largest = (
-        lines.groupBy("file_name")
-        .agg(F.sum(F.length("text") + 1).alias("chars"))
-        .agg(F.max("chars"))
-        .first()[0]
-    )
-    if largest is not None and largest <= assemble_up_to:
-        return metadata.book_metadata(L.assemble_text(lines, "file_name", ["byte_offset"]))
-    return line_headers.header_fields_from_lines(lines)
+    return line_headers.header_fields_from_lines(materialize(lines.select("file_name", "byte_offset", "text")))
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,19 +9,12 @@ Spark recomputes from lineage if an executor is lost.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    sc = df.sparkSession.sparkContext
-    return sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once: checkpointed when a checkpoint folder is set,
     persisted to memory and disk otherwise."""
@@ -38,12 +31,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's state (stream checkpoints, stored tables).
 
-    It lives under the cluster's shared checkpoint folder.  Only a local-mode
-    session without one (a single machine) falls back to a temporary folder."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return f"{root.rstrip('/')}/quire-{name}-{uuid.uuid4().hex}"
-    if sc.master.startswith("local"):
-        return os.path.join(tempfile.mkdtemp(prefix=f"quire-{name}-"), "state")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs")
+    It lives under the cluster's shared checkpoint folder or, without one, in
+    the session's warehouse, which executors share as well."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/quire-{name}-{uuid.uuid4().hex}"

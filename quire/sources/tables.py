@@ -64,8 +64,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder at ``path`` with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV folder at ``path`` with a header row; values keep their outer spaces."""
+    as_they_are = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **as_they_are).csv(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,13 +74,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
     ``<folder>/<name>.parquet`` may be one file or a folder of part files;
     files that appear later are picked up by later micro-batches."""
-    import os
-
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

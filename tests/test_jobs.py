@@ -115,3 +115,22 @@ def test_command_line_word_count(text_folder, scratch_dir):
         lines += open(os.path.join(out, part), encoding="utf-8").read().splitlines()
     assert "the\t2" in lines and "dont\t1" in lines
     assert lines == sorted(lines, key=lambda s: s.split("\t")[0].encode())
+
+
+def test_csv_keeps_outer_spaces(spark, scratch_dir):
+    from quire.sources.tables import write_csv
+
+    write_csv(spark.createDataFrame([("English ", 3), ("English", 142), (" Dutch", 1)], "language string, books int"), f"{scratch_dir}/csv")
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/csv")
+    assert {(row["language"], row["books"]) for row in back.collect()} == {("English ", "3"), ("English", "142"), (" Dutch", "1")}
+
+
+def test_network_job_writes_what_it_reports(spark, scratch_dir):
+    from quire.plans.jobs import network_job
+
+    books = [(f"{k}.txt", f"Author: Writer {k}\nRelease Date: {year}\n") for k, year in enumerate([1990, 1995, 2010])]
+    spark.createDataFrame(books, "file_name string, text string").write.parquet(f"{scratch_dir}/books")
+    network_job(spark, f"{scratch_dir}/books", f"{scratch_dir}/out")
+    edges = spark.read.parquet(f"{scratch_dir}/out/influence_edges").collect()
+    assert ("Writer 0", "Writer 1") in {tuple(row) for row in edges}
+    assert not any("Writer 2" in tuple(row) for row in edges)

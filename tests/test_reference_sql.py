@@ -85,4 +85,4 @@ def test_matches_expected_sql(spark, scale, query, sql_name):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_landed_metadata_line_path_matches_reference_sql(spark, scale):
     folder = table_folder(scale)
-    assert_same(landing.landed_book_metadata(spark, folder, assemble_up_to=0), folder, "landed_book_metadata")
+    assert_same(landing.landed_book_metadata(spark, folder), folder, "landed_book_metadata")
