@@ -18,7 +18,9 @@ from quire.sources import landing as L
 def _files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Every file_path of either table: ``file_path, file_name, listed,
     modified_at, landed_at, lines, has_text``."""
-    summary = L.file_summary(L.distinct_lines(lines.select("file_path", "byte_offset", "text", "modified_at")))
+    # whether a line has text is all that is shuffled of it
+    marked = lines.select("file_path", "byte_offset", (F.col("text") != "").alias("filled"), "modified_at")
+    summary = L.file_summary(L.distinct_lines(marked))
     listed = listing.select(
         "file_path", F.col("modified_at").alias("listed_modified_at"), "landed_at", F.lit(True).alias("listed")
     )
@@ -114,9 +116,3 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     """``file_path, byte_offset, reason`` for each distinct bad line."""
     q = line_quality(L.distinct_lines(lines.select("file_path", "byte_offset", "text")))
     return q.filter(F.col("reason").isNotNull()).select("file_path", "byte_offset", "reason")
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with no bad character."""
-    q = line_quality(L.distinct_lines(lines.select("file_path", "byte_offset", "text")))
-    return q.filter(F.col("reason").isNull()).drop("reason")

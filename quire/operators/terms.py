@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import header as H
 from quire.functions.text import NOT_CLEAN_CHAR, clean_words, raw_words
+from quire.sources.storage import materialize
 
 
 def book_words(books: DataFrame, *keep: str) -> DataFrame:
@@ -50,7 +51,7 @@ def term_weights(books: DataFrame) -> DataFrame:
     adaptive execution splits, instead of one window partition holding a row
     for every book."""
     m = books.select(F.count("*")).scalar()
-    postings = inverted_index(books)
+    postings = materialize(inverted_index(books))
     return with_document_frequency(postings).select(
         "file_name", "word", (F.col("count") * F.log((m + 1.0) / (F.col("df") + 1.0))).alias("tfidf")
     )
@@ -129,7 +130,7 @@ def word_search(books: DataFrame, terms: list[str]) -> DataFrame:
     wanted = sorted({clean_term(t) for t in terms})
     m = books.select(F.count("*")).scalar()
     hits = book_words(books, "file_name").filter(F.col("word").isin(wanted))
-    postings = hits.groupBy("word", "file_name").agg(F.count("*").alias("count"))
+    postings = materialize(hits.groupBy("word", "file_name").agg(F.count("*").alias("count")))
     weighted = with_document_frequency(postings).select(
         "file_name", "word", (F.col("count") * F.log((m + 1.0) / (F.col("df") + 1.0))).alias("w")
     )

@@ -55,7 +55,7 @@ def top_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def metadata_summary(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return metadata.metadata_summary(_metadata(spark, folder), k)
+    return metadata.metadata_summary(materialize(_metadata(spark, folder)), k)
 
 
 def normalized_language_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,6 @@ def word_search(spark: SparkSession, folder: str, search_terms: list[str] | None
 
 
 
-
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """Body-text language of every stored book, learnt from the books that
     declare one of six languages; the fitted model is saved and reloaded."""

@@ -64,8 +64,7 @@ def out_of_order_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    lines = L.book_lines(read_lines(spark, folder, ["file_path", "byte_offset", "text"]))
-    return duplicates.duplicate_file_report(lines)
+    return duplicates.duplicate_file_report(read_lines(spark, folder, ["file_path", "byte_offset", "text"]))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,14 +49,15 @@ def visible_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_summary(distinct: DataFrame) -> DataFrame:
-    """One row per file of already de-duplicated lines: ``file_path,
-    modified_at, lines, has_text`` where ``lines`` counts byte offsets and
+    """One row per file of already de-duplicated lines ``(file_path,
+    byte_offset, filled, modified_at)``, ``filled`` being whether the line has
+    text: ``file_path, modified_at, lines, has_text`` where ``lines`` counts byte offsets and
     ``has_text`` says whether some line is non-empty.  A partial aggregate, so
     a very large file adds one row per map task to the shuffle."""
     return distinct.groupBy("file_path").agg(
         F.max("modified_at").alias("modified_at"),
         F.count("*").alias("lines"),
-        F.max(F.col("text") != "").alias("has_text"),
+        F.max("filled").alias("has_text"),
     )
 
 
@@ -82,7 +83,7 @@ def current_edition_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of each base name's current edition, tagged with
     ``file_name``: ``file_name, file_path, byte_offset, text, modified_at``."""
     books = book_lines(lines)
-    current = current_editions(file_summary(books)).select("file_path")
+    current = current_editions(file_summary(books.withColumn("filled", F.col("text") != ""))).select("file_path")
     # The join key is the file; the edition table has one row per book, so
     # AQE broadcasts it when its measured size is small and otherwise runs a
     # sort-merge join whose skewed partitions (the collected edition) it splits.

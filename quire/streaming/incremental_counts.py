@@ -54,7 +54,7 @@ def word_count_run(
         .agg(F.count("*").alias("count"))
     )
     edition_counts.write.mode("overwrite").parquet(f"{root}/editions/run_id={run_id}")
-    L.file_summary(new_lines).write.mode("overwrite").parquet(f"{root}/files/run_id={run_id}")
+    L.file_summary(new_lines.withColumn("filled", F.col("text") != "")).write.mode("overwrite").parquet(f"{root}/files/run_id={run_id}")
 
     files_now = _read(spark, f"{root}/files", run_id)
     files_before = files_now.filter(F.col("run_id") < run_id)

@@ -69,3 +69,10 @@ def test_spread_only_repartitions_small_scans(spark):
 def test_materialize_keeps_rows(spark):
     books = read_books(spark, table_folder("sf0.01"))
     assert materialize(books.select("file_name")).count() == books.count()
+
+
+@pytest.mark.parametrize("query", [landing.landing_validation, landing.book_version_history], ids=lambda q: q.__name__)
+def test_file_facts_do_not_shuffle_line_text(spark, query):
+    # a distinct is shuffled by all of its columns
+    shuffles = [line for line in plan_of(query(spark, table_folder("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
+    assert any("filled#" in line for line in shuffles) and not any("text#" in line for line in shuffles)
