@@ -30,7 +30,8 @@ def _meetings(pairs: DataFrame) -> DataFrame:
         F.max(F.struct("degree", F.col("b").alias("id"))).alias("around"), F.count("*").alias("own")
     )
     spot = F.greatest("around", F.struct(F.col("own").alias("degree"), F.col("a").alias("id")))
-    settled = best.select("a", spot.getField("id").alias("spot"), "own")
+    # read twice below, so stored: one row per id, where the join above has two per pair
+    settled = materialize(best.select("a", spot.getField("id").alias("spot"), "own"))
     # the pairs of a place are at most the degrees of those that meet there
     sizes = settled.groupBy("spot").agg(F.sum("own").alias("size"))
     placed = pairs.join(settled.join(sizes, "spot").drop("own"), "a")
