@@ -21,29 +21,29 @@ def pagerank(
     tol: float = 1e-11,
     max_iter: int = 300,
 ) -> DataFrame:
-    """``author, rank``: PageRank with dangling mass spread evenly, ranks
-    summing to 1.  ``vertices`` has ``author``; ``edges`` has ``influencer,
-    influenced`` (distinct).
+    """``author, rank``: PageRank with dangling mass spread evenly.
+
+    A row of ``vertices(author, size, out_degree)`` stands for ``size`` authors
+    with the same edges, each with ``out_degree`` outgoing ones; ``rank`` is that
+    of each, and the ranks of all authors sum to 1.  An edge of
+    ``edges(influencer, influenced)`` (distinct) from a row to itself links each
+    of its authors to the others.
 
     Power iteration stops when the L1 change of a round is below ``tol``; the
     L1 distance to the exact solution is then at most
     ``tol * damping / (1 - damping)``."""
-    v = materialize(vertices.select("author").distinct())
-    n = v.count()
-    if n == 0:
-        return v.withColumn("rank", F.lit(0.0).cast("double"))
-    out = edges.groupBy(F.col("influencer").alias("author")).agg(F.count("*").alias("outdeg"))
+    n = vertices.agg(F.sum("size")).first()[0]
+    if not n:
+        return vertices.select("author", F.lit(0.0).alias("rank"))
+    givers = F.col("size") - (F.col("influencer") == F.col("influenced")).cast("int")
     links = materialize(
-        edges.join(out.withColumnRenamed("author", "influencer"), "influencer").select(
-            "influencer", "influenced", (F.lit(1.0) / F.col("outdeg")).alias("share")
-        )
-    )
-    state = materialize(
-        v.join(out, "author", "left").select(
-            "author", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank")
+        edges.join(vertices.where("out_degree > 0").withColumnRenamed("author", "influencer"), "influencer").select(
+            "influencer", "influenced", (givers / F.col("out_degree")).alias("share")
         )
     )
-    dangling = state.filter(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    state = materialize(vertices.select("author", "size", "out_degree", F.lit(1.0 / n).alias("rank")))
+    lost = F.sum(F.when(F.col("out_degree") == 0, F.col("size") * F.col("rank")).otherwise(0.0))
+    dangling = state.agg(lost).first()[0]
     for _ in range(max_iter):
         contrib = (
             links.join(state.select(F.col("author").alias("influencer"), "rank"), "influencer")
@@ -54,18 +54,16 @@ def pagerank(
         new = materialize(
             state.join(contrib, "author", "left").select(
                 "author",
-                "outdeg",
+                "size",
+                "out_degree",
                 (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("old"),
             )
         )
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        change = F.sum(F.col("size") * F.abs(F.col("rank") - F.col("old")))
+        delta, dangling = new.agg(change, lost).first()
         state = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        if delta < tol:
             break
     else:
         raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
@@ -81,12 +79,13 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``author, component, component_size`` where ``component`` is the
-    smallest author (code point order) of its undirected component.
+    smallest author (code point order) of its undirected component, and
+    ``component_size`` the sum of ``size`` over its ``vertices(author, size)``.
 
     Min-label propagation: every round each vertex takes the smallest label
     among itself and its neighbours; rounds stop when no label changes."""
     adj = materialize(undirected(edges))
-    labels = materialize(vertices.select("author").distinct().select("author", F.col("author").alias("label")))
+    labels = materialize(vertices.select("author", F.col("author").alias("label")))
     while True:
         offered = adj.join(labels.select(F.col("author").alias("src"), "label"), "src").groupBy(
             F.col("dst").alias("author")
@@ -102,25 +101,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = new.drop("old")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
+    sizes = labels.join(vertices, "author").groupBy("label").agg(F.sum("size").alias("component_size"))
     return labels.join(sizes, "label").select("author", F.col("label").alias("component"), "component_size")
 
 
 def reach_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``author, reach``: number of other authors reachable by a directed path.
 
+    A row of ``vertices(author, size)`` stands for ``size`` authors with the same
+    edges; an edge to itself, or a path back, leads to its other authors.
+
     Semi-naive transitive closure: each round extends only the pairs found in
-    the previous round by one edge and keeps the new ones.  The closure has
-    one row per reachable pair, so its size is the sum of the answers."""
+    the previous round by one edge and keeps the new ones."""
     e = materialize(edges.select(F.col("influencer").alias("src"), F.col("influenced").alias("dst")).distinct())
-    known = materialize(e.filter(F.col("src") != F.col("dst")))
-    frontier = known
+    known = frontier = e
     while True:
         step = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
             .select("src", "dst")
-            .filter(F.col("src") != F.col("dst"))
             .distinct()
         )
         fresh = materialize(step.join(known, ["src", "dst"], "left_anti"))
@@ -128,10 +127,10 @@ def reach_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         known = materialize(known.unionByName(fresh))
         frontier = fresh
-    counts = known.groupBy(F.col("src").alias("author")).agg(F.count("*").alias("reach"))
-    return (
-        vertices.select("author")
-        .distinct()
-        .join(counts, "author", "left")
-        .select("author", F.coalesce("reach", F.lit(0).cast("bigint")).alias("reach"))
+    itself = F.max((F.col("src") == F.col("dst")).cast("int"))
+    counts = (
+        known.join(vertices.select(F.col("author").alias("dst"), "size"), "dst")
+        .groupBy(F.col("src").alias("author"))
+        .agg((F.sum("size") - itself).alias("reach"))
     )
+    return vertices.join(counts, "author", "left").select("author", F.coalesce("reach", F.lit(0).cast("bigint")).alias("reach"))

@@ -15,10 +15,13 @@ and otherwise splits skewed year partitions of a sort-merge join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import header as H
+from quire.sources.storage import materialize
 
 
 def author_year_fields(books: DataFrame) -> DataFrame:
@@ -123,31 +126,71 @@ def distinct_authors(dated: DataFrame) -> DataFrame:
     return dated.select("author").distinct()
 
 
-def out_degree(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("influencer").alias("author")).agg(F.count("*").alias("out_degree"))
+@dataclass(frozen=True)
+class GroupedNetwork:
+    """The network with all authors who published in the same years as one vertex.
 
+    Such authors point to the same others and are pointed to by the same, so
+    degrees, ranks and paths need no edges between single authors.  A group is
+    named by its first author.
 
-def in_degree(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("influenced").alias("author")).agg(F.count("*").alias("in_degree"))
+    * ``members``: ``author, group`` for every vertex.
+    * ``groups``: ``author`` (the group's name), ``size``, and the ``in_degree``
+      and ``out_degree`` of each of its members.
+    * ``edges``: ``influencer, influenced`` between groups; an edge of a group to
+      itself links each member to all other members.
+    """
 
+    members: DataFrame
+    groups: DataFrame
+    edges: DataFrame
 
-def author_metrics(dated: DataFrame, edges: DataFrame) -> DataFrame:
-    """``author, in_degree, out_degree`` for every vertex; isolated authors get 0."""
-    degrees = (
-        edges.select(F.col("influencer").alias("author"), F.lit(0).alias("i"), F.lit(1).alias("o"))
-        .unionByName(edges.select(F.col("influenced").alias("author"), F.lit(1).alias("i"), F.lit(0).alias("o")))
-        .groupBy("author")
-        .agg(F.sum("i").cast("bigint").alias("in_degree"), F.sum("o").cast("bigint").alias("out_degree"))
-    )
-    return (
-        distinct_authors(dated)
-        .join(degrees, "author", "left")
-        .select(
-            "author",
-            F.coalesce("in_degree", F.lit(0).cast("bigint")).alias("in_degree"),
-            F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"),
-        )
+
+def grouped_network(dated: DataFrame, window: int = 10) -> GroupedNetwork:
+    _check_window(window)
+    active = dated.groupBy("author").agg(F.sort_array(F.collect_set("year")).alias("years"))
+    sets = materialize(active.groupBy("years").agg(F.min("author").alias("group"), F.count("*").alias("size")))
+    set_years = sets.select(F.col("group").alias("author"), F.explode("years").alias("year"))
+    near = F.exists("years", lambda a: F.exists("years", lambda b: (b > a) & (b - a <= window)))
+    within = sets.where(near).select(F.col("group").alias("influencer"), F.col("group").alias("influenced"))
+    edges = materialize(influence_edges(set_years, window, join_salts(set_years.count())).unionByName(within))
+
+    def degree(end: str, other: str, name: str) -> DataFrame:
+        """Authors at the ``other`` ends; a member of a group doesn't count itself."""
+        itself = F.max((F.col(end) == F.col(other)).cast("int"))
+        sizes = sets.select(F.col("group").alias(other), "size")
+        return edges.join(sizes, other).groupBy(F.col(end).alias("group")).agg((F.sum("size") - itself).alias(name))
+
+    groups = (
+        sets.select("group", "size")
+        .join(degree("influenced", "influencer", "in_degree"), "group", "left")
+        .join(degree("influencer", "influenced", "out_degree"), "group", "left")
+        .na.fill(0, ["in_degree", "out_degree"])
+        .withColumnRenamed("group", "author")
     )
+    return GroupedNetwork(active.join(sets, "years").select("author", "group"), materialize(groups), edges)
+
+
+def of_members(network: GroupedNetwork, facts: DataFrame) -> DataFrame:
+    """``facts`` about groups (``author``, ...) as facts about each member; null
+    for members of groups that ``facts`` lacks."""
+    return network.members.join(facts.withColumnRenamed("author", "group"), "group", "left").drop("group")
+
+
+def author_metrics(dated: DataFrame, window: int = 10) -> DataFrame:
+    """``author, in_degree, out_degree`` for every vertex; isolated authors get 0."""
+    network = grouped_network(dated, window)
+    return of_members(network, network.groups.select("author", "in_degree", "out_degree"))
+
+
+def out_degree(metrics: DataFrame) -> DataFrame:
+    """``author, out_degree`` of authors with an outgoing edge."""
+    return metrics.where("out_degree > 0").select("author", "out_degree")
+
+
+def in_degree(metrics: DataFrame) -> DataFrame:
+    """``author, in_degree`` of authors with an incoming edge."""
+    return metrics.where("in_degree > 0").select("author", "in_degree")
 
 
 def top_by(metrics: DataFrame, column: str, k: int = 5) -> DataFrame:
@@ -163,7 +206,7 @@ def top_influenced(metrics: DataFrame, k: int = 5) -> DataFrame:
     return top_by(metrics, "in_degree", k)
 
 
-def network_summary(dated: DataFrame, edges: DataFrame, metrics: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
+def network_summary(dated: DataFrame, metrics: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
     """``section, item, value``: dated books, window, edge count and the top
     ``k`` authors by out- and in-degree."""
     counts = dated.agg(F.count("*").alias("n")).select(
@@ -172,7 +215,7 @@ def network_summary(dated: DataFrame, edges: DataFrame, metrics: DataFrame, wind
     win = counts.select(
         F.lit("window").alias("section"), F.lit("years").alias("item"), F.lit(window).cast("bigint").alias("value")
     )
-    n_edges = edges.agg(F.count("*").alias("n")).select(
+    n_edges = metrics.agg(F.coalesce(F.sum("out_degree"), F.lit(0)).alias("n")).select(
         F.lit("edges").alias("section"), F.lit("edges").alias("item"), F.col("n").alias("value")
     )
     top_out = top_influential(metrics, k).select(

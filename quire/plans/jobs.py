@@ -101,8 +101,8 @@ def network_report(books: DataFrame, window: int = 10, k: int = 5) -> NetworkRep
     dated = materialize(network.author_years(spread(books)))
     salts = network.join_salts(dated.select("author", "year").distinct().count())
     edges = materialize(network.influence_edges(dated, window, salts))
-    metrics = network.author_metrics(dated, edges)
-    return NetworkReport(dated, edges, metrics, network.network_summary(dated, edges, metrics, window, k))
+    metrics = network.author_metrics(dated, window)
+    return NetworkReport(dated, edges, metrics, network.network_summary(dated, metrics, window, k))
 
 
 def network_job(spark: SparkSession, books_path: str, output_dir: str, window: int = 10, k: int = 5) -> NetworkReport:

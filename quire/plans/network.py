@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import graph, network
 from quire.sources.storage import materialize
@@ -44,8 +45,7 @@ def edges_of(dated: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def author_metrics(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """``author, in_degree, out_degree`` of every author of a dated book."""
-    dated = dated_books(spark, folder)
-    return network.author_metrics(dated, edges_of(dated, window))
+    return network.author_metrics(dated_books(spark, folder), window)
 
 
 def top_influential(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -58,9 +58,7 @@ def top_influenced(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def network_summary(spark: SparkSession, folder: str, window: int = WINDOW, k: int = 5) -> DataFrame:
     dated = dated_books(spark, folder)
-    edges = materialize(edges_of(dated, window))
-    metrics = network.author_metrics(dated, edges)
-    return network.network_summary(dated, edges, metrics, window, k)
+    return network.network_summary(dated, network.author_metrics(dated, window), window, k)
 
 
 def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
@@ -69,30 +67,34 @@ def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDO
 
 def author_pagerank(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """PageRank of every author of a dated book over the influence edges."""
-    dated = dated_books(spark, folder)
-    return graph.pagerank(network.distinct_authors(dated), edges_of(dated, window))
+    net = network.grouped_network(dated_books(spark, folder), window)
+    return network.of_members(net, graph.pagerank(net.groups, net.edges))
 
 
 def author_components(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Undirected connected components of the influence network."""
-    dated = dated_books(spark, folder)
-    return graph.connected_components(network.distinct_authors(dated), edges_of(dated, window))
+    net = network.grouped_network(dated_books(spark, folder), window)
+    # the authors of a group without edges are not connected to each other either
+    joined = net.groups.where("in_degree + out_degree > 0").select("author", "size")
+    found = network.of_members(net, graph.connected_components(joined, net.edges))
+    alone = {"component": F.coalesce("component", "author"), "component_size": F.coalesce("component_size", F.lit(1))}
+    return found.withColumns(alone)
 
 
 def influence_reach(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """Number of authors each author reaches through chains of edges."""
-    dated = dated_books(spark, folder)
-    return graph.reach_counts(network.distinct_authors(dated), edges_of(dated, window))
+    net = network.grouped_network(dated_books(spark, folder), window)
+    return network.of_members(net, graph.reach_counts(net.groups.select("author", "size"), net.edges))
 
 
 def out_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """``author, out_degree`` for authors with at least one outgoing edge."""
-    return network.out_degree(influence_edges(spark, folder, window))
+    return network.out_degree(author_metrics(spark, folder, window))
 
 
 def in_degree(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """``author, in_degree`` for authors with at least one incoming edge."""
-    return network.in_degree(influence_edges(spark, folder, window))
+    return network.in_degree(author_metrics(spark, folder, window))
 
 
 def distinct_authors(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_network(books):
     assert dated.count() == 902 and dated.select("author").distinct().count() == 396
     edges = network.influence_edges(dated, 10, 3)
     assert edges.count() == 59496
-    metrics = network.author_metrics(dated, edges)
+    metrics = network.author_metrics(dated, 10)
     out = [(r.author, r.out_degree) for r in network.top_influential(metrics).collect()]
     assert out == [("Writer 1", 389), ("Writer 2", 389), ("Writer 3", 386), ("Writer 5", 385), ("Writer 0", 383)]
     inn = [(r.author, r.in_degree) for r in network.top_influenced(metrics).collect()]

@@ -87,9 +87,24 @@ def test_reach(spark, net):
 
 
 def test_small_graph(spark):
-    v = spark.createDataFrame([(a,) for a in "ABCDEF"], "author string")
+    v = spark.createDataFrame([(a, 1) for a in "ABCDEF"], "author string, size long")
     e = spark.createDataFrame([("A", "B"), ("B", "A"), ("B", "C"), ("D", "E")], "influencer string, influenced string")
     comps = {r.author: (r.component, r.component_size) for r in graph.connected_components(v, e).collect()}
     assert comps == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2), "F": ("F", 1)}
     reach = {r.author: r.reach for r in graph.reach_counts(v, e).collect()}
     assert reach == {"A": 2, "B": 2, "C": 0, "D": 1, "E": 0, "F": 0}
+
+
+def test_authors_of_equal_years(spark, scratch_dir):
+    """Groups of one year have no edges inside, groups of near years have."""
+    years = {"A": [1900], "B": [1900], "C": [1950, 1955], "D": [1950, 1955], "E": [1962], "F": [1990], "G": [1990], "H": [1999], "I": [2050, 2051]}
+    books = [(f"{a}{y}", f"Author: {a}\nRelease Date: {y}\n") for a, own in years.items() for y in own]
+    spark.createDataFrame(books, "file_name string, text string").write.parquet(f"{scratch_dir}/book_texts.parquet")
+    parts = {r.author: (r.component, r.component_size) for r in plans.author_components(spark, scratch_dir).collect()}
+    assert parts == {
+        "A": ("A", 1), "B": ("B", 1), "C": ("C", 3), "D": ("C", 3), "E": ("C", 3), "F": ("F", 3), "G": ("F", 3), "H": ("F", 3), "I": ("I", 1),
+    }
+    reach = {r.author: r.reach for r in plans.influence_reach(spark, scratch_dir).collect()}
+    assert reach == {"A": 0, "B": 0, "C": 2, "D": 2, "E": 0, "F": 1, "G": 1, "H": 0, "I": 0}
+    ranks = {r.author: r.rank for r in plans.author_pagerank(spark, scratch_dir).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks["C"] == ranks["D"] < ranks["E"]

@@ -58,9 +58,8 @@ def test_band_join_equals_the_literal_condition(spark, rows, window, salts):
     edges = network.influence_edges(dated, window, salts)
     got = {(r.influencer, r.influenced) for r in edges.collect()}
     assert got == want
-    metrics = network.author_metrics(dated, edges).collect()
-    assert sum(r.in_degree for r in metrics) == sum(r.out_degree for r in metrics) == len(want)
-    assert {r.author for r in metrics} == {a for a, _ in rows}
+    metrics = {r.author: (r.in_degree, r.out_degree) for r in network.author_metrics(dated, window).collect()}
+    assert metrics == {a: (sum(b == a for _, b in want), sum(b == a for b, _ in want)) for a, _ in rows}
 
 
 words = st.lists(st.sampled_from(["cat", "dog", "bird", "fish", "the", "owl", "", "cat-dog"]), max_size=8)

@@ -80,7 +80,7 @@ def test_influence_network_small_graph(spark):
     got = {(r.influencer, r.influenced) for r in edges.collect()}
     assert got == {("A", "B"), ("A", "C"), ("A", "D"), ("A", "E"), ("B", "A"), ("B", "C"), ("B", "D"),
                    ("C", "A"), ("D", "A")}
-    metrics = {r.author: (r.in_degree, r.out_degree) for r in network.author_metrics(dated, edges).collect()}
+    metrics = {r.author: (r.in_degree, r.out_degree) for r in network.author_metrics(dated, 10).collect()}
     assert metrics == {"A": (3, 4), "B": (1, 3), "C": (2, 1), "D": (2, 1), "E": (1, 0), "F": (0, 0)}
     # the band join must not plan as a nested loop or a cartesian product
     plan = edges._jdf.queryExecution().executedPlan().toString()
@@ -137,7 +137,7 @@ def test_salted_band_join_gives_the_same_edges(spark):
     plain = {tuple(r) for r in network.influence_edge_weights(dated, 10, 1).collect()}
     salted = {tuple(r) for r in network.influence_edge_weights(dated, 10, 7).collect()}
     assert plain == salted and len(plain) > 20
-    assert network.join_salts(0) == 1 and network.join_salts(10**9) == 512
+    assert network.join_salts(0) == 1 and network.join_salts(10**9) == 20_000
 
 
 def test_line_term_counts_equal_counts_of_the_joined_text(spark):
