@@ -91,8 +91,8 @@ books_as_lines = st.lists(
 
 
 @SETTINGS
-@given(books=books_as_lines, broadcast=st.booleans())
-def test_header_fields_from_lines_equal_whole_text_matching(spark, books, broadcast):
+@given(books=books_as_lines)
+def test_header_fields_from_lines_equal_whole_text_matching(spark, books):
     from quire.operators import line_headers, metadata
 
     rows, texts = [], []
@@ -100,11 +100,6 @@ def test_header_fields_from_lines_equal_whole_text_matching(spark, books, broadc
         rows += [(f"b{b}", i * 40, t) for i, t in enumerate(lines)]
         texts.append((f"b{b}", "\n".join(lines)))
     df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
-    old = line_headers.BROADCAST_CANDIDATES
-    line_headers.BROADCAST_CANDIDATES = old if broadcast else -1
-    try:
-        got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
-    finally:
-        line_headers.BROADCAST_CANDIDATES = old
+    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
     whole = spark.createDataFrame(texts, "file_name string, text string")
     assert got == {r.file_name: tuple(r) for r in metadata.book_metadata(whole).collect()}

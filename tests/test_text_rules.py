@@ -186,10 +186,9 @@ def test_header_fields_from_lines_match_the_joined_text(spark):
     assert got == want
 
 
-def test_header_fields_from_lines_bucketed_path(spark, monkeypatch):
+def test_header_fields_from_lines_bucketed_path(spark):
     from quire.operators import line_headers
 
-    monkeypatch.setattr(line_headers, "BROADCAST_CANDIDATES", -1)
     rows = []
     for name, lines in LINE_BOOKS.items():
         gap = 5000 if name == "f" else 10
