@@ -66,49 +66,58 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
         yield [(key, words) for key, words in items if len(words)]
 
 
-def _rare_seeds(docs: DataFrame, items: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rarer half of each item's n-grams: sorted hashes, item numbers and
-    positions in the item.  Rarity is the number of documents with the n-gram."""
+def _seeds(items: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of the items: sorted hashes, item numbers and positions in the item."""
     grams = [gram_hashes(words, SEED_WORDS) for _, words in items]
-    known = np.unique(np.concatenate(grams))
-    sc = docs.sparkSession.sparkContext
-    shared = sc.broadcast(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                at = _positions(shared.value, gram_hashes(word_hashes(text), SEED_WORDS))
-                found[np.unique(at[at >= 0])] += 1
-        hit = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(found[hit])], names=["gram", "docs"])
-
-    frequency = np.zeros(len(known), np.int64)
-    counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-    for row in counted.collect():
-        frequency[row["gram"]] = row["docs"]
-    seeds = []
-    for number, own in enumerate(grams):
-        often = frequency[np.searchsorted(known, own)]
-        rare = np.argsort(often, kind="stable")[: (len(own) + 1) // 2]
-        seeds.append(np.stack([own[rare], np.full(len(rare), number, np.uint64), rare.astype(np.uint64)]))
-    table = np.concatenate(seeds, axis=1)
-    table = table[:, np.argsort(table[0], kind="stable")]
-    return table[0], table[1].astype(np.int64), table[2].astype(np.int64)
-
-
-def _positions(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """For each n-gram its first position in the sorted ``known``, or -1."""
-    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    return np.where(known[at] == grams, at, -1)
+    owner = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
+    place = np.concatenate([np.arange(len(own)) for own in grams])
+    hashes = np.concatenate(grams)
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], owner[order], place[order]
+
+
+def _windows(grams: np.ndarray, seeds: np.ndarray, owner: np.ndarray, place: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(item number, start, end)`` of the stretches of a document around its
+    seeds, those of one item that overlap as one."""
+    first = np.searchsorted(seeds, grams)
+    count = np.searchsorted(seeds, grams, "right") - first
+    position = np.repeat(np.arange(len(grams)), count)
+    seed = np.arange(len(position)) + np.repeat(first - np.cumsum(count) + count, count)
+    number, before = owner[seed], place[seed]
+    # room for the words before and after the seed, and as many added ones again
+    low = np.maximum(position - 2 * before - 4, 0)
+    high = position + 2 * (lengths[number] - before) + 4
+    order = np.lexsort((low, number))
+    current = None
+    for item, start, end in zip(number[order].tolist(), low[order].tolist(), high[order].tolist()):
+        if current and current[0] == item and start <= current[2]:
+            current = (item, current[1], max(current[2], end))
+        else:
+            if current:
+                yield current
+            current = (item, start, end)
+    if current:
+        yield current
+
+
+def _may_reach(least: float, item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether an alignment could score ``least``, if word order didn't matter.
+
+    No word of either side matches more than once, and each word of the passage
+    that the item lacks costs at least as much as a gap or a mismatch."""
+    if MATCH * np.isin(item, passage).sum() < least:
+        return False
+    gain = np.cumsum(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))
+    return (gain - np.minimum(np.minimum.accumulate(gain), 0)).max() >= least
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that copy items of ``benchmark(item_id, text)``.
 
-    The rarer half of an item's three-word n-grams, by document frequency in all
-    of ``docs``, are its seeds.  Where a document holds one, the text around it
-    is aligned with the item by Smith-Waterman over words.  The score is divided
+    All three-word n-grams of an item are its seeds, so an edited copy is found by
+    any that its edits left.  Where a document holds one, the text around it is
+    aligned with the item by Smith-Waterman over words, unless the words that
+    both have can't add up to ``min_score``.  The score is divided
     by that of a full copy; changed, added and dropped words lower it, so edited
     copies score between ``min_score`` and 1.
 
@@ -118,7 +127,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5)
     is ignored.  Null and empty texts and items match nothing, as do items with
     a null id.  Items that share an id count as versions of one item.  Repeated
     documents are reported once.  A benchmark of any size works: items are taken
-    in blocks of bounded size, with two passes over the documents for each.
+    in blocks of bounded size, with one pass over the documents for each.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash"))
     schema = "doc_id long, item_id long, score double, start int, end int, text_hash long"
@@ -131,39 +140,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5)
 
 
 def _align_all(docs: DataFrame, items: list[tuple[int, np.ndarray]], min_score: float, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((items, *_rare_seeds(docs, items)))
+    shared = docs.sparkSession.sparkContext.broadcast((items, *_seeds(items)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, seeds, owner, place = shared.value
+        lengths = np.array([len(item) for _, item in held])
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text, text_hash in zip(*(column.to_pylist() for column in batch.columns)):
                 words = word_hashes(text)
-                grams = gram_hashes(words, SEED_WORDS)
-                at = _positions(seeds, grams) if len(grams) else grams
-                spans: dict[int, list[list[int]]] = {}
-                for position in np.flatnonzero(at >= 0) if len(grams) else ():
-                    seed = at[position]
-                    while seed < len(seeds) and seeds[seed] == grams[position]:
-                        length = len(held[owner[seed]][1])
-                        # room for the words before and after the seed, and as many added ones again
-                        low = max(0, position - 2 * place[seed] - 4)
-                        high = position + 2 * (length - place[seed]) + 4
-                        own = spans.setdefault(int(owner[seed]), [])
-                        if own and low <= own[-1][1]:
-                            own[-1][1] = max(own[-1][1], high)
-                            own[-1][0] = min(own[-1][0], low)
-                        else:
-                            own.append([low, high])
-                        seed += 1
                 ends = None
-                for number, windows in spans.items():
+                for number, low, high in _windows(gram_hashes(words, SEED_WORDS), seeds, owner, place, lengths):
                     item_id, item = held[number]
-                    for low, high in windows:
-                        score, start, end = align(item, words[low:high])
-                        if score >= min_score * MATCH * len(item):
-                            ends = ends or [match.span() for match in _WORD.finditer(text)]
-                            out.append((doc_id, item_id, score / (MATCH * len(item)), ends[low + start][0], ends[low + end - 1][1], text_hash))
+                    least = min_score * MATCH * len(item)
+                    if not _may_reach(least, item, words[low:high]):
+                        continue
+                    score, start, end = align(item, words[low:high])
+                    if score >= least:
+                        ends = ends or [match.span() for match in _WORD.finditer(text)]
+                        out.append((doc_id, item_id, score / (MATCH * len(item)), ends[low + start][0], ends[low + end - 1][1], text_hash))
             columns = list(zip(*out)) or [()] * 6
             types = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "score", "start", "end", "text_hash"])

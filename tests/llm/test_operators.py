@@ -104,6 +104,18 @@ def test_edited_copies_of_items_are_found(spark):
     assert rows[0][1][found[10]["start"] : found[10]["end"]] == item
 
 
+@pytest.mark.parametrize("exact_copies", [0, 1])
+def test_edited_copies_are_found_with_and_without_exact_ones(spark, exact_copies):
+    long, short = prose(21, 30), prose(22, 8)
+    edited = " ".join("changed" if k % 5 == 4 else word for k, word in enumerate(long.split()))
+    middle = " ".join("changed" if k == 4 else word for k, word in enumerate(short.split()))
+    rows = [(1, f"{prose(23, 50)} {edited} {prose(24, 50)}", None), (2, f"{prose(25, 50)} {middle} {prose(26, 50)}", None)]
+    rows += [(3, f"{long} {prose(27, 20)} {short}", None)] * exact_copies
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert found == {(1, 1), (2, 2)} | ({(3, 1), (3, 2)} if exact_copies else set())
+
+
 def test_toxicity_chain_on_unseen_texts(spark):
     from pyspark.sql import functions as F
 
