@@ -96,9 +96,9 @@ def _cells(block: np.ndarray, ids: pa.Array, salts: np.ndarray, depth: np.ndarra
     def rows(cell: np.ndarray, chosen: np.ndarray, probe: bool) -> pa.RecordBatch:
         key = salts + np.uint64(number)
         for axis in range(axes):
-            step = np.where(used[:, axis], cell[:, axis], 0).astype(np.uint64)
-            key = (key ^ step) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
+            mixed = (key ^ cell[:, axis].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            # a key depends on the axes of its own label only, whatever else is in the batch
+            key = np.where(used[:, axis], mixed ^ (mixed >> np.uint64(29)), key)
         at = pa.array(chosen)
         return pa.RecordBatch.from_arrays(
             [pa.array(key[chosen].view(np.int64)), pa.array(np.full(len(chosen), probe)), ids.take(at), pa.array(np.full(len(chosen), radius)), pa.array(list(block[chosen]), pa.list_(pa.float64()))],

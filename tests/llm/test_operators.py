@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pytest
 
+from quire.llm import near_vectors
 from quire.llm.chat import read_back, training_windows
 from quire.llm.decontamination import align, contaminated
 from quire.llm.near_text import near_duplicates, without_near_duplicates
@@ -184,3 +185,26 @@ def test_vector_links_match_all_pairs(spark):
     found = {r["vec_id"]: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert [found[k]["n_links"] for k in range(len(vectors))] == links.tolist() and links.any()
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(900, 906))
+
+
+def test_vector_links_do_not_depend_on_labels_in_the_same_batch(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 16)
+    pick = np.random.default_rng(4)
+    sizes = {1: 150, 2: 40, 3: 20, 4: 5}
+    vectors, labels = [], []
+    for label, count in sizes.items():
+        base = pick.normal(size=(count, 16))
+        vectors += [*base, *(base + pick.normal(size=base.shape) * 0.1)]
+        labels += [label] * (2 * count)
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = ((unit @ unit.T >= 0.98) & np.equal.outer(labels, labels)).sum(axis=1) - 1
+    rows = [(k, v.tolist(), label) for k, (v, label) in enumerate(zip(vectors, labels))]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4")
+    try:
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+        found = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(table).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert [found[k] for k in range(len(rows))] == links.tolist() and links.any()
