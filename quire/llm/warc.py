@@ -21,7 +21,7 @@ _TAG = re.compile(r"[/!?]?([a-zA-Z][a-zA-Z0-9]*)")
 _SPACE = re.compile(r"[ \t\r\f\v]+")
 _BLANK = re.compile(r" ?\n[ \n]*")
 #: Elements whose content is not text, and those that end a line.
-_SILENT = {"script", "style", "template", "noscript", "head"}
+_SILENT = {"script", "style", "template", "noscript"}
 _BREAKS = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "figure", "footer", "form",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section",
@@ -54,7 +54,7 @@ def plain_text(page: str) -> str:
         if word in _BREAKS:
             parts.append("\n")
         if word in _SILENT and page[tag + 1] != "/":
-            close = re.compile(f"</{word}", re.IGNORECASE).search(page, at)
+            close = re.compile(rf"</{word}[\s/>]", re.IGNORECASE).search(page, at)
             at = close.start() if close else size
     text = html.unescape("".join(parts)).replace("\xa0", " ")
     return _BLANK.sub("\n", _SPACE.sub(" ", text)).strip()

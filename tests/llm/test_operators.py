@@ -161,6 +161,11 @@ def test_derived_records_refer_to_their_source(spark):
     assert plain_text("a < b <!-- c") == "a < b"
 
 
+def test_text_of_pages_without_a_closed_head():
+    assert plain_text("<head><title>Name</title><style>p{}</style><body><p>one<header>two</header>three") == "Name\none\ntwo\nthree"
+    assert plain_text("<script>'</scripts>'</script >one") == "one"
+
+
 def test_windows_read_back_exactly(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\|end|> <\\|text|>", None, "", "long " * 300, "<|turn|>" * 3, "é\n\U0001f600"]
     rows = [(1, k, ("system", "user", "assistant")[0 if not k else 1 + k % 2], texts[k % len(texts)]) for k in range(40)] + [(None, None, None, "x")]
