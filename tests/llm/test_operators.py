@@ -56,6 +56,22 @@ def test_later_copies_of_long_passages_go(spark):
     assert shared.upper() in rows[1][1][span["start"] : span["end"]] and shared.upper() not in found[2]["text"]
 
 
+def test_repeated_passages_may_begin_and_end_in_mid_sentence(spark):
+    shared, short, edge = prose(31, 55), prose(32, 49), prose(33, 52).split()
+    edge[3] += "."
+    edge[-4] += "."
+    edge = " ".join(edge)
+    texts = [
+        f"{prose(34, 9)} {shared} {prose(35, 9)} {short} {prose(36, 9)} {edge} {prose(37, 9)}",
+        f"{prose(38, 9)} {shared} {prose(39, 9)}", f"{prose(40, 9)} {short} {prose(41, 9)}", f"{prose(42, 9)} {edge} {prose(43, 9)}",
+        "again and " * 100, f"{prose(44, 9)} {shared} {prose(35, 9)}",
+    ]
+    found = {r["doc_id"]: r for r in remove_repeats(spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], DOCS)).collect()}
+    cut = {k: [texts[k][start:end] for start, end in r["removed"]] for k, r in found.items()}
+    assert cut == {0: [], 1: [shared], 2: [], 3: [edge], 4: [("again and " * 75).strip()], 5: [f"{shared} {prose(35, 9)}"]}
+    assert found[1]["text"] == f"{prose(38, 9)}  {prose(39, 9)}"
+
+
 def test_packing_is_gapless_and_cuts_only_long_documents(spark):
     rows = [(k, prose(k, k * 7 % 90), None) for k in range(60)] + odd_rows()
     found = pack_documents(spark.createDataFrame(rows, DOCS), capacity=256).toPandas()
