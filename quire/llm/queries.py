@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.ball_tree import top_matches
 from quire.llm.decontamination import contaminated
+from quire.llm.lexical import ranked_search
 from quire.llm.near_text import near_duplicates
 from quire.llm.near_vectors import near_duplicate_vectors
 from quire.llm.packing import pack_documents
@@ -82,3 +84,56 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of ``embeddings`` of equal label at a cosine of 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 ``documents`` that share most with each item of ``benchmark``, by weighted terms."""
+    return ranked_search(read_table(spark, folder, "documents", ["doc_id", "text"]), read_table(spark, folder, "benchmark"))
+
+
+#: What :func:`ranked_documents` returns, over views of both tables.
+RANKED_DOCUMENTS_SQL = r"""
+WITH docs AS (
+  SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+  FROM documents WHERE text IS NOT NULL
+),
+items AS (
+  SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM benchmark WHERE item_id IS NOT NULL
+),
+stats AS (SELECT count(*) AS n, sum(len(terms))::BIGINT AS l FROM docs WHERE len(terms) > 0),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(terms) AS term FROM docs) GROUP BY ALL),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * n + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+  FROM counts, stats WHERE term IN (SELECT term FROM items) GROUP BY term, n
+),
+norms AS (SELECT doc_id, 50 + (50 * len(terms) * n) // l AS m FROM docs, stats WHERE len(terms) > 0),
+scores AS (
+  SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+  FROM items JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY item_id, doc_id
+),
+ranked AS (SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score FROM scores WHERE score > 0)
+SELECT * FROM ranked WHERE rank <= 50
+"""
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 ``embeddings`` with the highest inner products for every 50th of them."""
+    return top_matches(read_table(spark, folder, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 50 == 0)
+
+
+_WHOLE_VECTORS = """
+  SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+"""
+
+#: What :func:`nearest_embeddings` returns.
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH vectors AS ({_WHOLE_VECTORS}),
+scores AS (
+  SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+  FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+),
+ranked AS (SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score FROM scores)
+SELECT * FROM ranked WHERE rank <= 5
+"""
