@@ -1,7 +1,7 @@
 """Command line: ``python -m quire <job> [options]``.
 
-Jobs: wordcount, load-books, metadata, network, similarity,
-validate-landing, quarantine-lines, ingest, stream-wordcount,
+Jobs: wordcount, load-books, bodies, metadata, network, similarity,
+validate-landing, quarantine-lines, ingest, count-landed, stream-wordcount,
 stream-landings, stream-ingest.  Streams process what has landed and stop;
 rerunning with the same state folder resumes from the last committed batch.  Each creates
 (or joins) a Spark session; cluster settings come from spark-submit.
@@ -28,6 +28,9 @@ def main(argv: list[str] | None = None) -> None:
     lb = sub.add_parser("load-books", help="store *.txt files as a books table")
     lb.add_argument("input")
     lb.add_argument("output")
+    bd = sub.add_parser("bodies", help="store a books table without headers and closing notices")
+    bd.add_argument("books")
+    bd.add_argument("output")
     md = sub.add_parser("metadata", help="header metadata and reports of a books table")
     md.add_argument("books")
     md.add_argument("output")
@@ -51,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     ig.add_argument("tables")
     ig.add_argument("state")
     ig.add_argument("--max-files", type=int)
+    cl = sub.add_parser("count-landed", help="one incremental run of landed files into the word counts")
+    cl.add_argument("tables")
+    cl.add_argument("state")
+    cl.add_argument("--max-files", type=int)
     for name, helptext in [
         ("stream-wordcount", "clean word counts over landed lines read as a stream"),
         ("stream-landings", "files, bytes and late files per landing day, read as a stream"),
@@ -67,6 +74,9 @@ def main(argv: list[str] | None = None) -> None:
         jobs.word_count_job(spark, args.input, args.output, args.split_bytes, clean=not args.raw)
     elif args.job == "load-books":
         print(f"books stored: {jobs.load_books_job(spark, args.input, args.output)}")
+    elif args.job == "bodies":
+        report = jobs.store_bodies_job(spark, args.books, args.output)
+        print(f"books: {report.books}, without a begin marker: {report.without_begin}, without an end marker: {report.without_end}")
     elif args.job == "metadata":
         jobs.metadata_report_job(spark, args.books, args.output)
     elif args.job == "network":
@@ -85,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest.start_book_ingest_stream(spark, args.tables, args.state, args.max_files_per_trigger).awaitTermination()
     elif args.job == "ingest":
         print(f"files ingested: {jobs.ingest_job(spark, args.tables, args.state, args.max_files)}")
+    elif args.job == "count-landed":
+        print(f"files counted: {jobs.count_landed_job(spark, args.tables, args.state, args.max_files)}")
 
 
 if __name__ == "__main__":

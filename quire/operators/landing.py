@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.paths import base_name, is_book_file, is_hidden
+from quire.operators.percentiles import discrete_percentiles
 from quire.sources import landing as L
 
 
@@ -116,3 +117,17 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     """``file_path, byte_offset, reason`` for each distinct bad line."""
     q = line_quality(L.distinct_lines(lines.select("file_path", "byte_offset", "text")))
     return q.filter(F.col("reason").isNotNull()).select("file_path", "byte_offset", "reason")
+
+
+def landing_lag_report(listing: DataFrame) -> DataFrame:
+    """``day, files, min_hours, median_hours, p90_hours, p99_hours, max_hours``: how
+    long files took from modification to landing, per UTC day of arrival.
+
+    All are lags that occur; a file modified after it landed has a negative one."""
+    # days since 1970, so that the session's time zone doesn't move them
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int"))
+    lags = listing.select(day.alias("day"), (F.unix_micros("landed_at") - F.unix_micros("modified_at")).alias("lag"))
+    found = discrete_percentiles(lags, "day", "lag", {"median": 50, "p90": 90, "p99": 99})
+    values = {"min_hours": "least", "median_hours": "median", "p90_hours": "p90", "p99_hours": "p99", "max_hours": "greatest"}
+    hours = [(F.col(value) / 3_600_000_000).alias(name) for name, value in values.items()]
+    return found.select("day", F.col("rows").alias("files"), *hours)

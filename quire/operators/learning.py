@@ -80,7 +80,10 @@ def nonzero(vectors: DataFrame) -> DataFrame:
 def cluster_books(vectors: DataFrame, k: int = 6, seed: int = 1, max_iter: int = 30):
     """Spherical k-means (cosine distance) over unit vectors; returns the
     fitted model and ``file_name, cluster``.  Books without any weighted term
-    have no direction and get cluster -1."""
+    have no direction and get cluster -1; where all are such, as in a corpus of
+    one book, there is no model (None)."""
+    if nonzero(vectors).isEmpty():
+        return None, vectors.select("file_name", F.lit(-1).alias("cluster"))
     km = KMeans(featuresCol="features", k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine")
     model = km.fit(nonzero(vectors))
     assigned = model.transform(nonzero(vectors)).select("file_name", F.col("prediction").cast("int").alias("cluster"))

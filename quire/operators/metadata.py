@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions import body as B
 from quire.functions import header as H
 
 METADATA_COLUMNS = ["file_name", "title", "author", "year", "language", "encoding", "release_date"]
@@ -33,6 +34,29 @@ def book_metadata(books: DataFrame) -> DataFrame:
     )
 
 
+def title_continuations(books: DataFrame) -> DataFrame:
+    """``file_name, title, full_title`` for books whose title goes on in the lines
+    after it: as far as each is indented and not blank.
+
+    ``full_title`` joins them by one space, without outer white space.  Titles on
+    one line and books without a title give no row."""
+    titled = books.select("file_name", H.title("text").alias("title"), B.after_title(F.col("text")).alias("rest"))
+    # few titles go on, so few texts are divided into lines
+    longer = titled.where(F.col("title").isNotNull() & F.col("rest").rlike(r"^[ \t]"))
+    lines = longer.select("file_name", "title", B.continuation_lines(F.col("rest")).alias("more")).where(F.size("more") > 0)
+    return lines.select("file_name", "title", F.concat_ws(" ", B.trimmed(F.col("title")), "more").alias("full_title"))
+
+
+def book_bodies(books: DataFrame) -> DataFrame:
+    """``file_name, text, has_begin, has_end``: what lies between the marker lines
+    of each book, character by character, and whether each marker was found.
+
+    A book without a begin marker starts at its first character, one without an
+    end marker after that place goes on to its last.  NULL texts stay NULL."""
+    begun = books.select("file_name", B.after_begin(F.col("text")).alias("text"), B.has_line(F.col("text"), B.BEGIN_MARKERS).alias("has_begin"))
+    return begun.select("file_name", B.before_end(F.col("text")).alias("text"), "has_begin", B.has_line(F.col("text"), B.END_MARKERS).alias("has_end"))
+
+
 def corpus_size(books: DataFrame) -> DataFrame:
     """``total_books``: every row, NULL and empty texts included."""
     return books.agg(F.count("*").alias("total_books"))

@@ -101,6 +101,14 @@ def word_frequency_by_year(books: DataFrame) -> DataFrame:
     return book_words(tagged, "year").groupBy("year", "word").agg(F.count("*").alias("count"))
 
 
+def word_count_by_decade(books: DataFrame) -> DataFrame:
+    """``decade, word, count`` over books with a release year; 1999 is in 1990."""
+    tagged = books.select("text", H.year_of(H.release_date("text")).alias("year")).filter(F.col("year").isNotNull())
+    decade = (F.col("year") - F.col("year") % 10).alias("decade")
+    words = book_words(tagged.select("text", decade), "decade")
+    return words.groupBy("decade", "word").agg(F.count("*").alias("count"))
+
+
 def word_first_year(books: DataFrame) -> DataFrame:
     """``word, first_year, dated_books``: earliest release year of a book
     using the word, and how many dated books use it."""

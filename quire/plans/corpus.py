@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions import header as H
-from quire.operators import duplicates, learning, metadata, terms
+from quire.operators import collocations as pairs
+from quire.operators import concordance, duplicates, learning, metadata, names, terms
 from quire.sources.storage import materialize, work_dir
 from quire.sources.tables import read_books
 
@@ -110,6 +111,36 @@ def word_first_year(spark: SparkSession, folder: str) -> DataFrame:
     return terms.word_first_year(read_books(spark, folder))
 
 
+def word_count_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean word counts per release decade."""
+    return terms.word_count_by_decade(read_books(spark, folder))
+
+
+def collocations(spark: SparkSession, folder: str, min_score: float = 10.83) -> DataFrame:
+    """Adjacent words that occur together more often than chance explains."""
+    return pairs.collocations(read_books(spark, folder), min_score)
+
+
+def phrase_concordance(spark: SparkSession, folder: str, phrase: str = "of the", width: int = 5) -> DataFrame:
+    """Every occurrence of ``phrase`` with ``width`` words on both sides."""
+    return concordance.phrase_concordance(read_books(spark, folder), phrase, width)
+
+
+def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Books whose author is also written in another way."""
+    return names.author_name_variants(materialize(_metadata(spark, folder).select("file_name", "author")))
+
+
+def title_continuations(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, title, full_title`` for titles that go on in indented lines."""
+    return metadata.title_continuations(read_books(spark, folder))
+
+
+def book_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, text, has_begin, has_end``: each book without its header and closing notice."""
+    return metadata.book_bodies(read_books(spark, folder))
+
+
 # Default search: the two most common English function words in the corpus.
 DEFAULT_SEARCH_TERMS = ["the", "and"]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.paths import is_book_file
@@ -89,6 +89,31 @@ def metadata_report_job(spark: SparkSession, books_path: str, output_dir: str) -
     return report
 
 
+@dataclass
+class BodyReport:
+    books: int
+    without_begin: int
+    without_end: int
+
+
+def store_bodies_job(spark: SparkSession, books_path: str, output_path: str) -> BodyReport:
+    """Store a books table without headers and closing notices, in the same form
+    (``file_name, text``), so that every other job can read it instead.
+
+    Returns how many books there are and how many lack each marker line; these
+    are counted while the bodies are written."""
+    bodies = metadata.book_bodies(spread(spark.read.parquet(books_path).select("file_name", "text")))
+    seen = Observation()
+    counted = bodies.observe(
+        seen,
+        F.count("*").alias("books"),
+        F.count_if(~F.coalesce("has_begin", F.lit(False))).alias("without_begin"),
+        F.count_if(~F.coalesce("has_end", F.lit(False))).alias("without_end"),
+    )
+    write_parquet(counted.select("file_name", "text"), output_path)
+    return BodyReport(**seen.get)
+
+
 @dataclass
 class NetworkReport:
     author_years: DataFrame
@@ -129,7 +154,8 @@ def similarity_job(
     from quire.plans.similarity import resolve_target, sample_books
 
     books = spark.read.parquet(books_path).select("file_name", "text")
-    chosen = materialize(sample_books(spread(books), sample))
+    # names are chosen first, so that only the sample's texts leave the scan
+    chosen = materialize(spread(sample_books(books, sample)))
     name = resolve_target(chosen, target)
     tf = materialize(S.hashed_term_counts(chosen, num_features))
     idf = S.idf_weights(tf, chosen, num_features)
@@ -182,3 +208,13 @@ def ingest_job(spark: SparkSession, tables: str, state_dir: str, max_files: int
     from quire.streaming.ingest import ingest_run
 
     return ingest_run(spark, read_lines(spark, tables), read_listing(spark, tables), state_dir, max_files)
+
+
+def count_landed_job(spark: SparkSession, tables: str, state_dir: str, max_files: int | None = None) -> int:
+    """One incremental run of clean word counts: the next ``max_files`` landed
+    files into the totals under ``state_dir``, from which the counts of editions
+    that they replace are taken off.  Returns the files taken."""
+    from quire.sources.tables import read_lines, read_listing
+    from quire.streaming.incremental_counts import word_count_run
+
+    return word_count_run(spark, read_lines(spark, tables), read_listing(spark, tables), state_dir, max_files)

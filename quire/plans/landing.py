@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import duplicates, landing, line_headers, wordcount
+from quire.operators import duplicates, editions, landing, line_headers, wordcount
 from quire.sources import landing as L
 from quire.sources.storage import materialize
-from quire.sources.tables import read_lines, read_listing
+from quire.sources.tables import read_books, read_lines, read_listing, read_table
 
 
 def word_count_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,19 @@ def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.bad_lines(read_lines(spark, folder, ["file_path", "byte_offset", "text"]))
+
+
+def edition_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each landed edition adds and removes against the one before it."""
+    return editions.edition_changes(read_lines(spark, folder))
+
+
+def near_duplicate_editions(spark: SparkSession, folder: str, min_overlap: float = 0.5) -> DataFrame:
+    """The stored book that each delivered edition most likely revises."""
+    lines = read_table(spark, folder, "edition_lines", ["file_path", "byte_offset", "text"])
+    return editions.near_duplicate_editions(lines, read_books(spark, folder), min_overlap)
+
+
+def landing_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from modification to landing per day of arrival."""
+    return landing.landing_lag_report(read_listing(spark, folder))

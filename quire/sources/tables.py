@@ -5,6 +5,8 @@ Stored tables live in one folder as ``<name>.parquet``:
 * ``book_texts(file_name, text)``: the stored corpus, one row per book.
 * ``text_lines(file_path, byte_offset, text, modified_at)``: lines of landed
   files; rows with equal ``(file_path, byte_offset)`` are copies.
+* ``edition_lines``, with the same columns: lines of editions that were
+  delivered for stored books.
 * ``landing_files(file_path, size_bytes, modified_at, landed_at)``: the
   listing of the landing area.
 

@@ -9,7 +9,7 @@ import duckdb
 
 from quire.plans.expected import expected_sql
 
-TABLES = ["book_texts", "text_lines", "landing_files"]
+TABLES = ["book_texts", "text_lines", "landing_files", "edition_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

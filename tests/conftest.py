@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["book_texts", "text_lines", "landing_files"]
+TABLES = ["book_texts", "text_lines", "landing_files", "edition_lines"]
 
 
 def data_dir() -> str:

@@ -134,3 +134,66 @@ def test_network_job_writes_what_it_reports(spark, scratch_dir):
     edges = spark.read.parquet(f"{scratch_dir}/out/influence_edges").collect()
     assert ("Writer 0", "Writer 1") in {tuple(row) for row in edges}
     assert not any("Writer 2" in tuple(row) for row in edges)
+
+
+def test_similarity_job_writes_vectors_and_report(spark, scratch_dir):
+    texts = {"a": "red red fox", "b": "red fox runs", "c": "green tea", "d": "red fox outside the sample"}
+    spark.createDataFrame(list(texts.items()), "file_name string, text string").write.parquet(f"{scratch_dir}/books")
+    jobs.similarity_job(spark, f"{scratch_dir}/books", f"{scratch_dir}/out", sample=3, target="a")
+    report = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out/similarity_report").orderBy("rank").collect()]
+    assert [(r[0], r[2], r[3], r[4]) for r in report] == [("a", 3, 1, "b"), ("a", 3, 2, "c")]
+    assert report[0][5] > 0 == report[1][5]
+    vectors = spark.read.parquet(f"{scratch_dir}/out/tfidf_features")
+    # the weights know the three books of the sample only
+    assert {r.file_name for r in vectors.select("file_name").distinct().collect()} == {"a", "b", "c"}
+
+
+def test_metadata_job_writes_all_reports(spark, scratch_dir):
+    header = "Title: {0}\nAuthor: Writer\nRelease Date: May, {1}\nLanguage: {2}\nCharacter set encoding: ASCII\n"
+    books = [("a", header.format("One", 1999, "English")), ("b", header.format("Two", 1999, "French")), ("c", None)]
+    spark.createDataFrame(books, "file_name string, text string").write.parquet(f"{scratch_dir}/books")
+    jobs.metadata_report_job(spark, f"{scratch_dir}/books", f"{scratch_dir}/out")
+    read = lambda name: {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out/{name}").collect()}
+    assert {r[:4] for r in read("metadata")} == {("a", "One", "Writer", 1999), ("b", "Two", "Writer", 1999), ("c", None, None, None)}
+    assert read("encoding_distribution") == {("ASCII", 2)} and ("Writer", 2) in {r[-2:] for r in read("top_authors")}
+    assert read("summary")
+    csv = lambda name: {tuple(r) for r in spark.read.option("header", True).csv(f"{scratch_dir}/out/{name}").collect()}
+    assert csv("books_per_year") == {("1999", "2")} and csv("language_distribution") == {("English", "1"), ("French", "1")}
+
+
+def test_bodies_are_stored_as_a_books_table(spark, scratch_dir):
+    books = [
+        ("both", "Title: T\n*** START OF IT ***\r\nbody one\r\n*** END OF IT ***\nnotice"),
+        ("no begin", "body two\n*** END OF IT"),
+        ("no end", "x\n*** BEGIN OF IT\nbody three\n"),
+        ("null", None),
+    ]
+    spark.createDataFrame(books, "file_name string, text string").write.parquet(f"{scratch_dir}/books")
+    report = jobs.store_bodies_job(spark, f"{scratch_dir}/books", f"{scratch_dir}/bodies")
+    assert (report.books, report.without_begin, report.without_end) == (4, 2, 2)
+    stored = spark.read.parquet(f"{scratch_dir}/bodies")
+    assert stored.columns == ["file_name", "text"]
+    assert dict(map(tuple, stored.collect())) == {"both": "body one\r\n", "no begin": "body two\n", "no end": "body three\n", "null": None}
+    # another job reads them like any corpus
+    jobs.similarity_job(spark, f"{scratch_dir}/bodies", f"{scratch_dir}/out", target="both")
+    assert spark.read.parquet(f"{scratch_dir}/out/similarity_report").count() == 3
+
+
+def test_counting_landed_files_run_by_run(spark, scratch_dir):
+    from quire.plans import landing
+    from quire.streaming.incremental_counts import current_totals
+    from tests.conftest import table_folder
+
+    folder = table_folder("odd")
+    assert jobs.count_landed_job(spark, folder, f"{scratch_dir}/state", 10) == 10
+    while jobs.count_landed_job(spark, folder, f"{scratch_dir}/state", 10):
+        pass
+    counts = {r.word: r["count"] for r in current_totals(spark, f"{scratch_dir}/state").collect()}
+    whole = landing.landed_books(spark, folder)
+    assert counts == {r.word: r["count"] for r in _clean_counts(whole)}
+
+
+def _clean_counts(books):
+    from quire.operators.terms import book_words
+
+    return book_words(books, "file_name").groupBy("word").count().collect()

@@ -63,3 +63,10 @@ def test_book_clusters_are_topical(spark):
     for r in rows:
         majority[r.cluster] = max(majority.get(r.cluster, 0), r["count"])
     assert sum(majority.values()) >= 0.9 * total
+
+
+def test_books_without_weights_have_no_cluster(spark):
+    # in a corpus of one book every word is in all books, so all weights are 0
+    vectors = learning.tfidf_vectors(spark.createDataFrame([("a", "red fox"), ("b", "red fox")], "file_name string, text string"))
+    model, clusters = learning.cluster_books(vectors)
+    assert model is None and {tuple(r) for r in clusters.collect()} == {("a", -1), ("b", -1)}

@@ -44,6 +44,15 @@ CASES = [
     (corpus.word_frequency_by_year, "word_frequency_by_year"),
     (corpus.word_first_year, "word_first_year"),
     (corpus.word_search, "word_search"),
+    (corpus.word_count_by_decade, "word_count_by_decade"),
+    (corpus.collocations, "collocations"),
+    (corpus.phrase_concordance, "phrase_concordance"),
+    (corpus.author_name_variants, "author_name_variants"),
+    (corpus.title_continuations, "title_continuations"),
+    (corpus.book_bodies, "book_bodies"),
+    (landing.edition_changes, "edition_changes"),
+    (landing.near_duplicate_editions, "near_duplicate_editions"),
+    (landing.landing_lag_report, "landing_lag_report"),
     (network.author_years, "author_years"),
     (network.influence_edges, "influence_edges"),
     (network.influence_edge_weights, "influence_edge_weights"),
