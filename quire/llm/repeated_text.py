@@ -18,6 +18,8 @@ from quire.sources.storage import materialize
 ship_by_value(__name__)
 
 _WORD = re.compile(r"\w+")
+#: Numbers of 64 bits in the filter that tells documents apart.
+FILTER_WORDS = 1 << 17
 #: Punctuation that goes with the word before it.
 _TAIL = re.compile(r"[^\w\s]*(?=\s|$)")
 
@@ -88,6 +90,21 @@ def _single_windows(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text_hash", "text", "stretches").mapInArrow(divide, "doc_id long, text_hash long, place int, windows int, run long")
 
 
+def _divided(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts by ``__id`` and ``__hash``: those that ``found`` may hold,
+    with few others, and those that it doesn't.
+
+    A bit for each possible value of a hash decides it.  All bits take some MB,
+    however many documents there are, so they can go to every executor, and the
+    texts of the second part are never moved."""
+    key = F.xxhash64("__id", "__hash")
+    word, bit = key.bitwiseAND(FILTER_WORDS - 1), F.shiftrightunsigned(key, 58).cast("int")
+    bits = found.select(word.alias("__word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")).groupBy("__word").agg(F.bit_or("bit").alias("__bits"))
+    marked = docs.withColumn("__word", word).join(F.broadcast(bits), "__word", "left")
+    may = F.coalesce(F.getbit("__bits", bit) == 1, F.lit(False))
+    return marked.where(may).drop("__word", "__bits"), marked.where(~may).drop("__word", "__bits")
+
+
 def _by_document(rows: DataFrame, values: Column, name: str) -> DataFrame:
     """``values`` of ``rows`` as a set per document, whose id is -1 for null."""
     return rows.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_set(values).alias(name))
@@ -102,8 +119,9 @@ def _repeats(named: DataFrame, size: int) -> DataFrame:
     shared = materialize(chunks.drop("chunk").join(groups.where("copies > 1").drop("copies"), "anchor"))
 
     # where all stretches with an anchor are equal they are compared whole, elsewhere run by run
-    stretches = _by_document(shared.where("mixed"), F.struct("place", "windows"), "stretches")
-    texts = named.withColumns({"__id": F.coalesce("doc_id", F.lit(-1)), "__hash": F.col("text_hash")}).join(stretches, ["__id", "__hash"])
+    stretches = materialize(_by_document(shared.where("mixed"), F.struct("place", "windows"), "stretches"))
+    some, _ = _divided(named.withColumns({"__id": F.coalesce("doc_id", F.lit(-1)), "__hash": F.col("text_hash")}), stretches)
+    texts = some.join(stretches, ["__id", "__hash"])
     whole = shared.where(~F.col("mixed")).select("doc_id", "text_hash", "place", "windows", F.col("anchor").alias("run"), "mixed")
     pieces = materialize(whole.unionByName(_single_windows(texts, size).withColumn("mixed", F.lit(True))))
     rank = F.struct("doc_id", "text_hash", "place")
@@ -134,9 +152,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     keyed = docs.drop("removed").withColumn("text", F.col("text").cast("string"))
     named = keyed.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    joined = keyed.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "__hash": F.xxhash64("text")}).join(
-        _repeats(named, min_words), ["__id", "__hash"], "left"
-    )
+    repeats = materialize(_repeats(named, min_words))
+    some, others = _divided(keyed.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "__hash": F.xxhash64("text")}), repeats)
+    joined = some.join(repeats, ["__id", "__hash"], "left").unionByName(others, allowMissingColumns=True)
     columns = keyed.columns
     rows = joined.select(*[F.col(f"`{c}`") for c in columns], "__spans")
     text_at, spans_at = columns.index("text"), len(columns)
