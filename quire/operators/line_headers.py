@@ -1,22 +1,15 @@
 """Header fields of books stored as lines, without assembling the books.
 
-A book's text is its non-empty lines in offset order joined by LF.  Every
-header pattern starts with a label and can only reach from the label's line
-to the next line holding a character other than white space (a value lies on
-one line; ``\\s*`` after the label may cross blank lines).  So each line that
-contains a label is given the text of itself and its successors up to that
-line, and the patterns are matched there, restricted to matches starting on
-the label line.  The first match of a book is the one on the earliest such
-line.
-
-Most label lines hold their value on the same line; only a line whose last
-label is followed by nothing but white space (or the book's last line) needs
-its successors.  Those few lines are counted, broadcast when the count is
-small (a join on the full lines otherwise), and their successors are found
-with an equi-join on ``(file_name, offset bucket)`` against the candidate's
-own and next bucket; only a candidate whose next non-blank line lies further
-away falls back to a search over its whole file.  No step gathers a book's
-lines in one place.
+A book's text is its non-empty lines in offset order joined by LF.  A header
+pattern starts with a label and reaches at most to the next line that holds a
+character other than white space: a value lies on one line, and only the white
+space before it may cross line ends.  So the patterns are matched on the few
+lines with a label, together with what follows where the label ends its line.
+The first match of a book is the one on the earliest such line.
+
+The text is scanned but never stored or moved: lines without a label drop out
+where they are read, and the labels that need a following line are sent to the
+lines, not the other way round.
 """
 
 from __future__ import annotations
@@ -25,7 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import header as H
+from quire.sources.storage import materialize
 
+#: Stretch of a file in which the line after a label is looked for first.
+STRETCH_BYTES = 1 << 20
+#: Labels up to which they are broadcast to the lines; more are joined by shuffling.
+BROADCAST_LABELS = 100_000
 # Labels whose presence makes a line a candidate for a header match.
 LABELS = ["Title:", "Author:", "Language:", "Character set encoding:", "Release Date:"]
 # A line holding only white space (Java's \s without LF, which lines never contain).
@@ -44,49 +42,33 @@ FIELD_PATTERNS = {
 }
 
 
-def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> DataFrame:
+def header_fields_from_lines(lines: DataFrame, books: DataFrame) -> DataFrame:
     """``file_name, title, author, year, language, encoding, release_date``
-    for every ``file_name`` of ``lines(file_name, byte_offset, text)``, equal
-    to matching the header patterns on the joined text."""
-    base = lines.select("file_name", "byte_offset", "text").withColumn(
-        "bucket", F.floor(F.col("byte_offset") / F.lit(bucket_bytes))
-    )
+    for every row of ``books(file_path, file_name, last_offset)``, equal to
+    matching the header patterns on the joined text of its file.
+
+    ``lines(file_path, byte_offset, text)`` holds non-empty lines, of these and
+    other files, and may repeat them; ``last_offset`` is that of a file's last."""
     has_label = F.lit(False)
     for label in LABELS:
         has_label = has_label | F.col("text").contains(label)
-    labelled = base.filter(has_label)
-    last = base.groupBy("file_name").agg(F.max("byte_offset").alias("last_offset"))
-    cands = labelled.join(last, "file_name").select(
-        "file_name",
-        F.col("byte_offset").alias("o"),
-        F.col("text").alias("line"),
-        F.col("bucket").alias("cb"),
-        "last_offset",
-        (F.col("text").rlike(DANGLING_LABEL) & (F.col("byte_offset") < F.col("last_offset"))).alias("dangling"),
-    )
-    # A value on the label's own line: the line (plus its LF) is the whole window.
-    local = cands.filter(~F.col("dangling")).select(
-        "file_name",
-        "o",
-        F.concat(
-            "line", F.when(F.col("o") < F.col("last_offset"), F.lit("\n")).otherwise(F.lit(""))
-        ).alias("s"),
+    labelled = lines.select("file_path", "byte_offset", "text").filter(has_label).distinct().join(books, "file_path")
+    found = materialize(
+        labelled.select(
+            "file_path",
+            "file_name",
+            "last_offset",
+            F.col("byte_offset").alias("o"),
+            F.col("text").alias("line"),
+            (F.col("text").rlike(DANGLING_LABEL) & (F.col("byte_offset") < F.col("last_offset"))).alias("dangling"),
+        )
     )
-    dangling = cands.filter(F.col("dangling")).select("file_name", "o", "line", "cb", "last_offset")
-    filled = base.filter(~F.col("text").rlike(BLANK_LINE))
-    located, following = _successors(dangling, base, filled, bucket_bytes)
-    spanning = located.join(following, ["file_name", "o"], "left").select(
-        "file_name",
-        "o",
-        F.concat(
-            F.col("line"),
-            F.coalesce(
-                F.array_join(F.transform("after", lambda s: F.concat(F.lit("\n"), s["text"])), ""), F.lit("")
-            ),
-            F.when(F.col("upto") < F.col("last_offset"), F.lit("\n")).otherwise(F.lit("")),
-        ).alias("s"),
-    )
-    windows = local.unionByName(spanning)
+    # a line end follows every line but the last
+    whole = F.concat("line", F.when(F.col("o") < F.col("last_offset"), "\n").otherwise(""))
+    windows = found.filter(~F.col("dangling")).select("file_name", "o", whole.alias("s"))
+    dangling = found.filter("dangling").drop("dangling")
+    if not dangling.isEmpty():
+        windows = windows.unionByName(_with_successors(dangling, lines))
 
     matched = windows.select(
         "file_name",
@@ -96,8 +78,7 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
     firsts = matched.groupBy("file_name").agg(
         *[F.min_by(F.col(f), F.when(F.col(f) != "", F.col("o"))).alias(f) for f in FIELD_PATTERNS]
     )
-    names = base.select("file_name").distinct()
-    out = names.join(firsts, "file_name", "left")
+    out = books.select("file_name").join(firsts, "file_name", "left")
     release = F.coalesce(F.nullif(F.col("release_date"), F.lit("")), F.lit(""))
     return out.select(
         "file_name",
@@ -110,43 +91,42 @@ def header_fields_from_lines(lines: DataFrame, bucket_bytes: int = 1 << 20) -> D
     )
 
 
-def _successors(dangling: DataFrame, base: DataFrame, filled: DataFrame, bucket_bytes: int):
-    """The lines after each dangling label: equi-joins on ``(file_name, offset bucket)``
-    against the candidate's own and next bucket, and a whole-file search only
-    for candidates whose next non-blank line lies further away."""
-    near = (
-        dangling.select("file_name", "o", F.explode(F.array(F.col("cb"), F.col("cb") + 1)).alias("bucket"))
-        .join(filled.select("file_name", "bucket", "byte_offset"), ["file_name", "bucket"])
-        .filter(F.col("byte_offset") > F.col("o"))
-        .groupBy("file_name", "o")
-        .agg(F.min("byte_offset").alias("next_filled"))
-    )
-    located = dangling.join(near, ["file_name", "o"], "left")
-    missing = located.filter(F.col("next_filled").isNull()).select("file_name", "o")
-    far = (
-        missing.join(filled.select("file_name", "byte_offset"), "file_name")
-        .filter(F.col("byte_offset") > F.col("o"))
-        .groupBy("file_name", "o")
-        .agg(F.min("byte_offset").alias("far_filled"))
-    )
-    located = located.join(far, ["file_name", "o"], "left").select(
-        "file_name",
-        "o",
-        "line",
-        "cb",
-        "last_offset",
-        F.coalesce("next_filled", "far_filled", "last_offset").alias("upto"),
-    )
-    spans = located.select(
-        "file_name",
-        "o",
-        "upto",
-        F.explode(F.sequence(F.col("cb"), F.floor(F.col("upto") / F.lit(bucket_bytes)))).alias("bucket"),
-    )
-    following = (
-        spans.join(base.select("file_name", "bucket", "byte_offset", "text"), ["file_name", "bucket"])
-        .filter((F.col("byte_offset") > F.col("o")) & (F.col("byte_offset") <= F.col("upto")))
-        .groupBy("file_name", "o")
-        .agg(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))).alias("after"))
-    )
-    return located.drop("cb"), following
+def _after(labels: DataFrame, lines: DataFrame, on: list[str]) -> DataFrame:
+    """The lines after each of ``labels`` that agree with it in ``on``."""
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    return lines.join(labels, on).filter(F.col("byte_offset") > F.col("o"))
+
+
+def _next_filled(after: DataFrame) -> DataFrame:
+    """``file_path, o, next``: the first line of ``after`` that isn't blank."""
+    filled = after.filter(~F.col("text").rlike(BLANK_LINE))
+    return filled.groupBy("file_path", "o").agg(F.min(F.struct("byte_offset", "text")).alias("next"))
+
+
+def _with_successors(dangling: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name, o, s``: each label line with the text that its value may lie in.
+
+    The next line that isn't blank is looked for in the same and the next stretch
+    of the file, and in all of it only for labels that have none there."""
+    key = ["file_path", "o"]
+    stretch = F.floor(F.col("byte_offset") / STRETCH_BYTES)
+    placed = lines.select("file_path", "byte_offset", "text", stretch.alias("stretch"))
+    own = F.floor(F.col("o") / STRETCH_BYTES)
+    near = _next_filled(_after(dangling.select(*key, F.explode(F.array(own, own + 1)).alias("stretch")), placed, ["file_path", "stretch"]))
+    known = materialize(dangling.join(near, key, "left"))
+    missing = known.filter("next IS NULL").select(*key)
+    if not missing.isEmpty():
+        far = _next_filled(_after(missing, placed, ["file_path"])).withColumnRenamed("next", "far")
+        known = materialize(known.join(far, key, "left").withColumn("next", F.coalesce("next", "far")).drop("far"))
+
+    # blank lines in between can't hold the value if a line end follows it
+    ended = F.coalesce(F.col("next.byte_offset") < F.col("last_offset"), F.lit(False))
+    windows = known.filter(ended).select("file_name", "o", F.concat("line", F.lit("\n"), "next.text", F.lit("\n")).alias("s"))
+    last = known.filter(~ended).select("file_name", "line", *key)
+    if last.isEmpty():
+        return windows
+    # the label's file ends with blank lines and at most one other, which all count
+    rest = _after(last.select(*key), placed, ["file_path"]).groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("byte_offset", "text"))).alias("rest"))
+    text = F.concat("line", F.lit("\n"), F.array_join(F.col("rest.text"), "\n"))
+    return windows.unionByName(last.join(rest, key).select("file_name", "o", text.alias("s")))

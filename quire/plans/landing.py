@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.paths import base_name, is_book_file
 from quire.operators import duplicates, editions, landing, line_headers, wordcount
 from quire.sources import landing as L
 from quire.sources.storage import materialize
@@ -47,8 +48,10 @@ def landed_book_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of each landed book's current edition.
 
     The patterns are matched on the lines themselves, so no edition becomes one row."""
-    lines = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
-    return line_headers.header_fields_from_lines(materialize(lines.select("file_name", "byte_offset", "text")))
+    lines = read_lines(spark, folder).filter((F.col("text") != "") & is_book_file(base_name("file_path")))
+    files = materialize(lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"), F.max("byte_offset").alias("last_offset")))
+    newest = L.current_editions(files.withColumn("has_text", F.lit(True))).select("file_path", "file_name")
+    return line_headers.header_fields_from_lines(lines, materialize(newest.join(files.select("file_path", "last_offset"), "file_path")))
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:

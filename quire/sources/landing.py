@@ -101,11 +101,10 @@ def assemble_text(lines: DataFrame, key: str, order: list[str], text_col: str =
     )
 
 
-def current_books(lines: DataFrame) -> DataFrame:
-    """Text of each base name's current edition: ``file_name, text,
-    source_path, modified_at``, non-empty lines in byte order joined by LF."""
-    cur = current_edition_lines(lines).filter(F.col("text") != "")
-    texts = cur.groupBy("file_name").agg(
+def edition_texts(lines: DataFrame) -> DataFrame:
+    """``file_name, text, source_path, modified_at`` from the distinct lines of one
+    edition per base name: non-empty lines in byte order joined by LF."""
+    return lines.filter(F.col("text") != "").groupBy("file_name").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("byte_offset", "text"))), lambda s: s["text"]),
             "\n",
@@ -113,4 +112,8 @@ def current_books(lines: DataFrame) -> DataFrame:
         F.first("file_path").alias("source_path"),
         F.first("modified_at").alias("modified_at"),
     )
-    return texts
+
+
+def current_books(lines: DataFrame) -> DataFrame:
+    """The text of each base name's current edition, as :func:`edition_texts` returns it."""
+    return edition_texts(current_edition_lines(lines))

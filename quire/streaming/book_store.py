@@ -1,32 +1,28 @@
 """A stored books table kept current as landed lines arrive.
 
-Two append-only logs under one root, both written per batch into their own
-``batch_id=<n>`` folder (a replayed batch overwrites its folder, so every
+Three append-only logs under one root, each written per batch into its own
+``batch_id=<n>`` folder (a replayed batch overwrites its folders, so every
 write is idempotent):
 
-* ``lines``: the distinct lines of book files seen in each batch, further
-  partitioned by a hash bucket of the base name;
-* ``books``: for every base name a batch touched, its current edition
-  recomputed from all stored lines of that name.
+* ``lines``: the distinct lines of book files seen in each batch;
+* ``files``: one summary row for each of these files;
+* ``books``: the text of each base name's current edition, for those that the
+  batch changed.
 
-The books table is the latest ``books`` row per base name.  Recomputing a
-touched name reads only the line buckets of the names in the batch.
+The summaries tell which edition is current, so no text is read to find out.  A
+batch can only make its own files current; only these are assembled, from the
+batches that hold lines of them.  An older edition that lands late costs its own
+lines and a summary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quire.sources import landing as L
-
-NAME_BUCKETS = 64
-
-
-def _bucket(name_col: str = "file_name"):
-    return F.pmod(F.xxhash64(F.col(name_col)), F.lit(NAME_BUCKETS)).cast("int")
+from quire.sources.storage import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,25 +39,29 @@ class BookStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines_path = f"{self.root}/lines"
+        self.files_path = f"{self.root}/files"
         self.books_path = f"{self.root}/books"
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
-        """Store a batch's book lines and upsert the books they touch."""
-        spark = self.spark
+        """Store a batch's book lines and upsert the books that they change."""
+        folder = f"batch_id={batch_id}"
         batch = L.book_lines(lines.select("file_path", "byte_offset", "text", "modified_at"))
-        batch = batch.withColumn("bucket", _bucket())
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.lines_path}/batch_id={batch_id}")
-        stored = spark.read.schema(batch.schema).parquet(f"{self.lines_path}/batch_id={batch_id}")
-        touched = stored.select("file_name", "bucket").distinct()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        # Partition pruning on bucket, then only the touched names.
-        logged = StructType([*batch.schema.fields, StructField("batch_id", IntegerType())])
-        history = spark.read.schema(logged).parquet(self.lines_path).filter(F.col("bucket").isin(buckets))
-        history = history.join(touched.select("file_name"), "file_name", "left_semi")
-        books = L.current_books(history.select("file_path", "byte_offset", "text", "modified_at"))
-        books.write.mode("overwrite").parquet(f"{self.books_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.lines_path}/{folder}")
+        stored = self.spark.read.schema(batch.schema).parquet(f"{self.lines_path}/{folder}")
+        summary = L.file_summary(stored.withColumn("filled", F.col("text") != ""))
+        L.with_base_name(summary).write.mode("overwrite").parquet(f"{self.files_path}/{folder}")
+
+        files = self.spark.read.parquet(self.files_path)
+        landed = files.filter(F.col("batch_id") == batch_id)
+        rivals = files.join(landed.select("file_name").distinct(), "file_name", "left_semi")
+        current = L.current_editions(rivals).select("file_path").join(landed, "file_path", "left_semi")
+        current = materialize(current)
+        # a file's lines may have come in several batches
+        batches = [r.batch_id for r in files.join(current, "file_path", "left_semi").select("batch_id").distinct().collect()]
+        if batches:
+            held = self.spark.read.parquet(self.lines_path).filter(F.col("batch_id").isin(batches)).drop("batch_id")
+            texts = L.edition_texts(L.distinct_lines(held.join(current, "file_path", "left_semi")))
+            texts.write.mode("overwrite").parquet(f"{self.books_path}/{folder}")
 
     def books(self) -> DataFrame:
         """``file_name, text, source_path, modified_at``: the current table."""
@@ -69,7 +69,6 @@ class BookStore:
             schema = "file_name string, text string, source_path string, modified_at timestamp"
             return self.spark.createDataFrame([], schema)
         log = self.spark.read.parquet(self.books_path)
-        latest = log.groupBy("file_name").agg(
-            F.max_by(F.struct("text", "source_path", "modified_at"), F.col("batch_id")).alias("v")
-        )
-        return latest.select("file_name", "v.text", "v.source_path", "v.modified_at")
+        # names and batches alone decide which text is the latest
+        latest = log.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+        return log.join(latest, ["file_name", "batch_id"], "left_semi").select("file_name", "text", "source_path", "modified_at")

@@ -52,3 +52,13 @@ def assert_same(df, folder: str, sql_name: str, digits: int = 6) -> None:
     if a != b:
         diff = [(x, y) for x, y in zip(a, b) if x != y][:5]
         raise AssertionError(f"{sql_name}: rows differ, first: {diff}")
+
+
+def as_landed(spark, books: dict[str, list[str]], gap: int = 10):
+    """``books`` as the lines of one file each, some of them twice, and their files."""
+    lines = [(name, i * gap, text) for name, texts in books.items() for i, text in enumerate(texts)]
+    files = [(name, name, (len(texts) - 1) * gap) for name, texts in books.items()]
+    return (
+        spark.createDataFrame(lines + lines[::3], "file_path string, byte_offset long, text string"),
+        spark.createDataFrame(files, "file_path string, file_name string, last_offset long"),
+    )

@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from quire.operators import network, similarity, wordcount
+from tests.compare import as_landed
 
 # Letters, digits, punctuation and every kind of white space the rules treat
 # differently, including vertical tab, no-break space and a combining accent.
@@ -95,11 +96,7 @@ books_as_lines = st.lists(
 def test_header_fields_from_lines_equal_whole_text_matching(spark, books):
     from quire.operators import line_headers, metadata
 
-    rows, texts = [], []
-    for b, lines in enumerate(books):
-        rows += [(f"b{b}", i * 40, t) for i, t in enumerate(lines)]
-        texts.append((f"b{b}", "\n".join(lines)))
-    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
-    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
-    whole = spark.createDataFrame(texts, "file_name string, text string")
+    named = {f"b{k}": lines for k, lines in enumerate(books)}
+    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(*as_landed(spark, named, 40)).collect()}
+    whole = spark.createDataFrame([(name, "\n".join(lines)) for name, lines in named.items()], "file_name string, text string")
     assert got == {r.file_name: tuple(r) for r in metadata.book_metadata(whole).collect()}

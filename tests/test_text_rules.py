@@ -8,7 +8,8 @@ import math
 import pytest
 
 from quire.functions.header import inline_year
-from quire.operators import metadata, network, similarity, terms, wordcount
+from quire.operators import line_headers, metadata, network, similarity, terms, wordcount
+from tests.compare import as_landed
 
 LINES = ["The cat, the HAT.", "don't stop well-known", "café 42 x2", "", "a\tb  a"]
 
@@ -172,28 +173,12 @@ LINE_BOOKS = {
 }
 
 
-def test_header_fields_from_lines_match_the_joined_text(spark):
-    from quire.operators.line_headers import header_fields_from_lines
-
-    rows = []
-    for name, lines in LINE_BOOKS.items():
-        gap = 5000 if name == "f" else 10
-        rows += [(name, i * gap, t) for i, t in enumerate(lines)]
-    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
-    got = {r.file_name: tuple(r) for r in header_fields_from_lines(df, bucket_bytes=64).collect()}
+@pytest.mark.parametrize("gap", [10, 5000])
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_header_fields_from_lines_match_the_joined_text(spark, monkeypatch, gap, broadcast):
+    monkeypatch.setattr(line_headers, "STRETCH_BYTES", 64)
+    monkeypatch.setattr(line_headers, "BROADCAST_LABELS", broadcast)
+    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(*as_landed(spark, LINE_BOOKS, gap)).collect()}
     books = spark.createDataFrame([(n, "\n".join(ls)) for n, ls in LINE_BOOKS.items()], "file_name string, text string")
     want = {r.file_name: tuple(r) for r in metadata.book_metadata(books).collect()}
     assert got == want
-
-
-def test_header_fields_from_lines_bucketed_path(spark):
-    from quire.operators import line_headers
-
-    rows = []
-    for name, lines in LINE_BOOKS.items():
-        gap = 5000 if name == "f" else 10
-        rows += [(name, i * gap, t) for i, t in enumerate(lines)]
-    df = spark.createDataFrame(rows, "file_name string, byte_offset long, text string")
-    got = {r.file_name: tuple(r) for r in line_headers.header_fields_from_lines(df, bucket_bytes=64).collect()}
-    books = spark.createDataFrame([(n, "\n".join(ls)) for n, ls in LINE_BOOKS.items()], "file_name string, text string")
-    assert got == {r.file_name: tuple(r) for r in metadata.book_metadata(books).collect()}
