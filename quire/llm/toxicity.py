@@ -136,9 +136,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, Col
     table = sample.select(F.col("text").cast("string"), F.col("doc_id").cast("long").alias("doc_id"), F.array(*flags).alias("labels")).mapInArrow(
         describe, "doc_id long, labels array<double>, slots array<int>"
     ).toArrow().sort_by("doc_id")
-    rows = [np.asarray(slots.values, np.int64) for slots in table["slots"]]
-    known = np.array(table["labels"].to_pylist(), np.float64).reshape(len(rows), len(categories))
-    return fit_chain(rows, known)
+    slots, known = table["slots"].combine_chunks(), np.array(table["labels"].to_pylist(), np.float64).reshape(len(table), len(categories))
+    # views of one array, so that the driver holds the sample's features once
+    rows = np.split(slots.flatten().to_numpy(), np.cumsum(slots.value_lengths().to_numpy())[:-1]) if len(table) else []
+    chain = fit_chain(rows, known)
+    del table, slots, rows
+    pa.default_memory_pool().release_unused()
+    return chain
 
 
 def score_toxicity(docs: DataFrame, chain: list[Link], threshold: float = 0.5) -> DataFrame:
