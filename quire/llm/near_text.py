@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.shipping import ship_by_value
 from quire.llm.graph import connected_components
 from quire.llm.pairs import confirm_pairs
+from quire.llm.places import meet
 from quire.llm.words import minhash, minhash_seeds, shingle_set
 from quire.sources.storage import materialize
 
@@ -20,12 +22,15 @@ ship_by_value(__name__)
 
 #: Sorted orders of the forest, values in a label, and bytes of a value.
 ORDERS, DEPTH, WIDTH = 16, 8, 4
-#: Values that neighbours share at least, and values by which a crowded region is split.
-SHALLOW, DEEP = 3, 6
-#: Neighbours taken on each side in every order.
-NEIGHBOURS = 4
-#: Rows of a region above which deeper labels split it.
-CROWD = 4096
+#: Values that the members of a region share at first.
+SHALLOW = 3
+#: Members outside a region's main group up to which it is compared as it is;
+#: the bound doubles with each split.
+OTHERS = 64
+#: Members that one task compares with those others.
+BLOCK = 4096
+#: Partitions of one region in which next neighbours are taken, in members.
+STRETCH = 4096
 
 
 def fingerprints(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -52,17 +57,10 @@ def fingerprints(docs: DataFrame, size: int = 5) -> DataFrame:
     return rows.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b, close)`` of ``classes(set_key, signature)`` that
-    are neighbours in some order of the forest.
-
-    In each order, labels that start with the same values form a region.  A
-    document is paired with the next ones in sorted order, which share the
-    longest prefixes; so depth adapts to how crowded a region is.  In a region
-    larger than that reach, each member is also paired with the member that is
-    at home in the largest regions over all orders: the text that most of the
-    others were copied from.  These pairs and those of next neighbours are
-    ``close``: most groups are connected by them."""
+def _forest(classes: DataFrame) -> DataFrame:
+    """``(id, region, label, size)`` of ``classes(set_key, signature)`` in every
+    order.  Labels that start with the same values form a region; those that stand
+    alone in theirs are left out."""
     label_bytes = DEPTH * WIDTH
     labels = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
@@ -72,33 +70,89 @@ def _candidates(classes: DataFrame) -> DataFrame:
         "id", F.xxhash64("at.order", F.substring("at.label", 1, SHALLOW * WIDTH)).alias("region"), "at.label"
     )
     sizes = forest.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(forest.join(sizes, "region"))
+    return materialize(forest.join(sizes, "region"))
 
-    deeper = F.when(F.col("size") > CROWD, F.substring("label", 1, DEEP * WIDTH))
-    shard = F.pmod(F.xxhash64("id"), F.lit(1) + F.floor(F.col("size") / (CROWD * 16)))
-    ordered = Window.partitionBy("region", deeper, shard).orderBy("label", "id")
-    following = F.array(*[F.lead("id", k).over(ordered) for k in range(1, NEIGHBOURS + 1)])
-    beside = shared.select("id", following.alias("next")).select("id", F.posexplode("next").alias("steps", "other"))
 
-    crowded = shared.where(F.col("size") > NEIGHBOURS + 1)
-    standing = shared.groupBy("id").agg(F.sum("size").alias("standing"))
-    centre = crowded.join(standing, "id").groupBy("region").agg(F.max(F.struct("standing", "id")).getField("id").alias("other"))
-    central = crowded.join(centre, "region").select("id", F.lit(0).alias("steps"), "other")
+def _neighbours(forest: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that connect most groups cheaply.
 
-    return (
-        beside.unionByName(central)
-        .where(F.col("id") != F.col("other"))
-        .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .agg((F.min("steps") == 0).alias("close"))
-    )
-
-
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` whose ends are not in one of ``groups(node, root)``."""
-    of_a = groups.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-    known = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return known.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    Each text is paired with the next one in sorted order, which shares the
+    longest prefix, and with its region's member that is at home in the largest
+    regions over all orders: the text that most of the others were copied from.
+    Large regions are sorted in several stretches."""
+    stretch = F.pmod(F.xxhash64("label"), F.lit(1) + F.floor(F.col("size") / STRETCH))
+    ordered = Window.partitionBy("region", stretch).orderBy("label", "id")
+    beside = forest.select("id", F.lead("id").over(ordered).alias("other")).where("other is not null")
+    standing = forest.groupBy("id").agg(F.sum("size").alias("standing"))
+    crowded = forest.where("size > 2")
+    centre = crowded.join(standing, "id").groupBy("region").agg(F.max(F.struct("standing", "id")).getField("id").alias("other"))
+    central = crowded.join(centre, "region").select("id", "other").where("id != other")
+    return beside.unionByName(central).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _regions(forest: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Regions ``(id, mark, region, main, size)`` in which all pairs from different
+    ``groups(node, root)`` can be compared; ``mark`` names the group of a member
+    and ``main`` the largest group of its region.
+
+    A region of one group needs no more comparing.  One with many members outside
+    its main group is split by further values of the signature, which the path to
+    the region picks.  Similar texts may differ in one value, so each member moves
+    on to two regions, by different values: a pair of similar texts then meets in
+    more than one of them on average, however deep the split goes."""
+    marks = groups.select(F.col("node").alias("id"), F.xxhash64("root").alias("mark"))
+    members = forest.select("id", "region").join(marks, "id", "left").select("id", "region", F.coalesce("mark", F.xxhash64("id")).alias("mark"))
+    ready, signatures, bound = [], None, OTHERS
+    while True:
+        members = materialize(members)
+        parts = members.groupBy("region", "mark").agg(F.count("*").alias("own"))
+        largest = parts.groupBy("region").agg(F.sum("own").alias("size"), F.max(F.struct("own", "mark")).alias("main"))
+        mixed = largest.where(F.col("size") > F.col("main.own"))
+        mixed = mixed.select("region", "size", F.col("main.mark").alias("main"), (F.col("size") - F.col("main.own") > bound).alias("crowded"))
+        met = materialize(members.join(mixed, "region"))
+        ready.append(met.where("not crowded").select("id", "mark", "region", "main", "size"))
+        crowded = met.where("crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, ready)
+        if signatures is None:
+            signatures = materialize(classes.select(F.col("set_key").alias("id"), "signature").join(crowded.select("id").distinct(), "id", "left_semi"))
+
+        def value(branch: int, turn: int) -> Column:
+            place = F.pmod(F.xxhash64("region", F.lit(branch), F.lit(turn)), F.lit(ORDERS * DEPTH)).cast("int")
+            return F.substring("signature", place * WIDTH + 1, F.lit(WIDTH))
+
+        deeper = F.array(*[F.xxhash64("region", F.lit(branch), value(branch, 0), value(branch, 1)) for branch in (0, 1)])
+        members = crowded.join(signatures, "id").select("id", "mark", F.explode(deeper).alias("region"))
+        bound *= 2
+
+
+def _across(regions: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` from different groups that meet in one of
+    ``regions`` and whose signatures agree about as often as those of texts of the
+    given ``similarity`` do; one in thirty thousand of these falls short of that."""
+    values = ORDERS * DEPTH
+    least = values * similarity - 4 * (values * similarity * (1 - similarity)) ** 0.5
+
+    def compare(own: pa.StructArray, arriving: Iterator[pa.StructArray]) -> Iterator[pa.RecordBatch]:
+        def read(rows: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+            signature = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint32).reshape(len(rows), values)
+            return rows.field("id"), rows.field("mark").to_numpy(), signature
+
+        ids, marks, signatures = read(own)
+        for rows in arriving:
+            others, other_marks, other_signatures = read(rows)
+            for row, signature in enumerate(signatures):
+                agree = (other_signatures == signature).sum(axis=1)
+                found = np.flatnonzero((agree >= least) & (other_marks != marks[row]))
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.full(len(found), row))), others.take(pa.array(found))], names=["id", "other"])
+
+    rows = regions.join(classes.select(F.col("set_key").alias("id"), "signature"), "id")
+    parts = F.floor(F.col("size") / BLOCK)
+    held = rows.where("mark != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts)))
+    asking = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts + 1))
+    sides = [side.select(F.xxhash64("region", "part").alias("place"), "id", "mark", "signature") for side in (held, asking)]
+    return meet(*sides, compare, "id binary, other binary").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5) -> DataFrame:
@@ -123,10 +177,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"), F.first("signature").alias("signature")
     )
     classes = materialize(classes)
-    pairs = materialize(_candidates(classes))
+    forest = _forest(classes)
 
     wanted = (
-        pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
+        forest.select(F.col("id").alias("set_key"))
         .distinct()
         .join(classes, "set_key")
         .select("set_key", F.coalesce("first.doc_id", F.lit(-1)).alias("named"), F.col("first.text_hash").alias("text_hash"))
@@ -145,9 +199,9 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
             out[k] = 100 * common >= similarity_percent * (len(a) + len(b) - common)
         return out
 
-    groups = connected_components(confirm_pairs(pairs.where("close").select("a", "b"), payloads, similar))
+    groups = connected_components(confirm_pairs(materialize(_neighbours(forest)), payloads, similar))
     # only what could still connect two groups is left to compare
-    rest = materialize(_apart(pairs.where("not close").select("a", "b"), groups))
+    rest = materialize(_across(_regions(forest, groups, classes), classes, similarity_percent / 100))
     found = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(confirm_pairs(rest, payloads, similar))
     groups = connected_components(found)
     linked = classes.select("set_key", F.col("first.doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")

@@ -12,7 +12,7 @@ import random
 import numpy as np
 import pytest
 
-from quire.llm import near_vectors
+from quire.llm import near_text, near_vectors
 from quire.llm.chat import read_back, training_windows
 from quire.llm.decontamination import align, contaminated
 from quire.llm.near_text import near_duplicates, without_near_duplicates
@@ -47,6 +47,22 @@ def test_near_duplicates_link_at_three_quarters(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_edits_are_found_among_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "OTHERS", 8)
+    passage, texts = prose(51, 100), []
+    for k in range(150):
+        own = prose(1000 + k, 100)
+        texts += [f"{passage} {own}", f"{passage} {own.rsplit(' ', 5 + k % 30)[0]} {prose(2000 + k, 5 + k % 30)}"]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    lowest = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                lowest[b] = min(lowest[b], lowest[a])
+    found = near_duplicates(spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], DOCS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(lowest))
+
+
 def test_later_copies_of_long_passages_go(spark):
     shared = prose(3, 60)
     rows = [(1, f"first.\n{shared}.\nend.", "a"), (2, f"second.\n{shared.upper()}!\nend.", "b"), (3, f"{prose(4, 20)}.\nend.", None), (9, None, None), (8, "", None)]
