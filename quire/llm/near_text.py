@@ -15,7 +15,7 @@ from quire.functions.shipping import ship_by_value
 from quire.llm.graph import connected_components
 from quire.llm.pairs import confirm_pairs
 from quire.llm.places import meet
-from quire.llm.words import minhash, minhash_seeds, shingle_set
+from quire.llm.words import bin_sketch, minhash, minhash_seeds, shingle_set
 from quire.sources.storage import materialize
 
 ship_by_value(__name__)
@@ -31,6 +31,8 @@ OTHERS = 64
 BLOCK = 4096
 #: Partitions of one region in which next neighbours are taken, in members.
 STRETCH = 4096
+#: Bytes of the sketch by which the members of a region are compared.
+BINS = 512
 
 
 def fingerprints(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -126,33 +128,73 @@ def _regions(forest: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFr
         bound *= 2
 
 
-def _across(regions: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``(a, b)`` from different groups that meet in one of
-    ``regions`` and whose signatures agree about as often as those of texts of the
-    given ``similarity`` do; one in thirty thousand of these falls short of that."""
-    values = ORDERS * DEPTH
-    least = values * similarity - 4 * (values * similarity * (1 - similarity)) ** 0.5
+def _sketches(payloads: DataFrame, size: int) -> DataFrame:
+    """``(id, n_shingles, sketch)`` of ``payloads(id, payload)``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, size) for text in batch.column(1).to_pylist()]
+            sketches = [bin_sketch(shingles, BINS).tobytes() for shingles in sets]
+            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "sketch"])
+
+    return payloads.select("id", "payload").mapInArrow(describe, "id binary, n_shingles long, sketch binary")
+
+
+def _alike(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of ``sketches`` may belong to sets of the given ``similarity`` to one set.
+
+    The least shingles of the filled ranges are a random draw, without return,
+    from the union of two sets.  Fewer of them are shared than this asks for in
+    one of thirty thousand pairs that are similar enough."""
+
+    def ones(flags: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(np.packbits(flags, axis=1).view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+    filled = ones((sketches | sketch) != 0)
+    shared = ones(sketches == sketch) - (BINS - filled)
+    union = (sizes + size) / (1 + similarity)
+    spread = np.sqrt(similarity * (1 - similarity) * filled * np.maximum(union - filled, 0) / np.maximum(union - 1, 1))
+    return shared >= similarity * filled - 4 * spread - 1
+
+
+def _across(regions: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` from different groups that meet in ``regions`` and
+    whose ``sketches(id, n_shingles, sketch)`` are :func:`_alike`.
+
+    A pair that meets in several regions is reported by the first of them."""
 
     def compare(own: pa.StructArray, arriving: Iterator[pa.StructArray]) -> Iterator[pa.RecordBatch]:
-        def read(rows: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-            signature = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint32).reshape(len(rows), values)
-            return rows.field("id"), rows.field("mark").to_numpy(), signature
+        def read(rows: pa.StructArray) -> tuple:
+            sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(rows), BINS)
+            return rows.field("id").to_pylist(), rows.field("mark").to_numpy(), rows.field("n_shingles").to_numpy(), sketch, rows.field("homes")
 
-        ids, marks, signatures = read(own)
+        region, main = own.field("region")[0].as_py(), own.field("main")[0].as_py()
+        ids, marks, sizes, known, homes = read(own)
+        own_homes = [set(home) for home in homes.to_pylist()]
         for rows in arriving:
-            others, other_marks, other_signatures = read(rows)
-            for row, signature in enumerate(signatures):
-                agree = (other_signatures == signature).sum(axis=1)
-                found = np.flatnonzero((agree >= least) & (other_marks != marks[row]))
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.full(len(found), row))), others.take(pa.array(found))], names=["id", "other"])
-
-    rows = regions.join(classes.select(F.col("set_key").alias("id"), "signature"), "id")
+            others, other_marks, other_sizes, other_known, other_homes = read(rows)
+            pairs = []
+            for row, name in enumerate(ids):
+                fits = np.minimum(other_sizes, sizes[row]) >= similarity * np.maximum(other_sizes, sizes[row])
+                near = np.flatnonzero(fits & (other_marks != marks[row]))
+                near = near[_alike(sizes[row], known[row], other_sizes[near], other_known[near], similarity)]
+                for k in near.tolist():
+                    # two members outside the main group meet twice, once from each side
+                    once = other_marks[k] == main or name < others[k]
+                    if once and region == min(own_homes[row].intersection(other_homes[k].as_py())):
+                        pairs.append((min(name, others[k]), max(name, others[k])))
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.binary()) for ends in zip(*pairs)], names=["a", "b"])
+
+    homes = regions.groupBy("id").agg(F.collect_set("region").alias("homes"))
+    rows = regions.join(homes.join(sketches, "id"), "id")
     parts = F.floor(F.col("size") / BLOCK)
     held = rows.where("mark != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts)))
     asking = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts + 1))
-    sides = [side.select(F.xxhash64("region", "part").alias("place"), "id", "mark", "signature") for side in (held, asking)]
-    return meet(*sides, compare, "id binary, other binary").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    columns = ["id", "mark", "n_shingles", "sketch", "homes"]
+    place = F.xxhash64("region", "part").alias("place")
+    return meet(held.select(place, "region", "main", *columns), asking.select(place, *columns), compare, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5) -> DataFrame:
@@ -201,7 +243,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, size: int = 5
 
     groups = connected_components(confirm_pairs(materialize(_neighbours(forest)), payloads, similar))
     # only what could still connect two groups is left to compare
-    rest = materialize(_across(_regions(forest, groups, classes), classes, similarity_percent / 100))
+    rest = materialize(_across(_regions(forest, groups, classes), _sketches(payloads, size), similarity_percent / 100))
     found = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(confirm_pairs(rest, payloads, similar))
     groups = connected_components(found)
     linked = classes.select("set_key", F.col("first.doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")

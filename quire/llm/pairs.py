@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.shipping import ship_by_value
@@ -14,30 +14,32 @@ from quire.sources.storage import materialize
 
 ship_by_value(__name__)
 
-#: Pairs of one meeting place beyond which it is split.
-MEETING_SIZE = 1024
+#: Ids of either end that meet in one place.
+MEETING_SIZE = 256
 
 
 def _meetings(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with the place ``(spot, part)`` where each is compared.
+    """``pairs`` with the number of the ``place`` where each is compared; ``a`` is
+    now the end with fewer pairs.
 
-    A pair meets at the best-connected neighbour of its smaller end, so the
-    pairs of a small group meet in one place and share their payloads.  Places
-    with many pairs are split by the other end of the pair."""
+    A pair meets at the best-connected neighbour of that end, so the pairs of a
+    group meet in one place and share their payloads.  Large places are split by
+    both ends, like a chessboard: where many ids are each paired with the same
+    many others, a payload goes to a row or column of squares, not to each pair."""
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degree = both.groupBy("b").agg(F.count("*").alias("degree"))
-    best = both.join(degree, "b").groupBy("a").agg(
-        F.max(F.struct("degree", F.col("b").alias("id"))).alias("around"), F.count("*").alias("own")
-    )
-    spot = F.greatest("around", F.struct(F.col("own").alias("degree"), F.col("a").alias("id")))
-    # read twice below, so stored: one row per id, where the join above has two per pair
-    settled = materialize(best.select("a", spot.getField("id").alias("spot"), "own"))
-    # the pairs of a place are at most the degrees of those that meet there
-    sizes = settled.groupBy("spot").agg(F.sum("own").alias("size"))
-    placed = pairs.join(settled.join(sizes, "spot").drop("own"), "a")
-    other = F.when(F.col("a") == F.col("spot"), F.col("b")).otherwise(F.col("a"))
-    part = F.pmod(F.xxhash64(other), F.lit(1) + F.floor(F.col("size") / MEETING_SIZE))
-    return placed.select("a", "b", "spot", part.alias("part"))
+    best = both.join(degree, "b").groupBy("a").agg(F.max(F.struct("degree", "b")).alias("around"), F.count("*").alias("own"))
+    # read three times below, so stored: one row per id, where the join above has two per pair
+    settled = materialize(best.select("a", "own", "around.degree", F.col("around.b").alias("spot")))
+    lesser = settled.where(F.struct("own", "a") < F.struct("degree", "spot")).drop("degree")
+    sizes = lesser.groupBy("spot").agg(F.count("*").alias("members"), F.max("own").alias("reach"))
+    ends = both.join(settled.select(F.col("a").alias("b"), F.col("own").alias("degree")), "b").join(lesser.join(sizes, "spot"), "a")
+
+    def square(end: str, ids: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(1) + F.floor(F.col(ids) / MEETING_SIZE))
+
+    place = F.xxhash64("spot", square("a", "members"), square("b", "reach"))
+    return ends.where(F.struct("own", "a") < F.struct("degree", "b")).select("a", "b", place.alias("place"))
 
 
 def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -48,15 +50,15 @@ def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list,
     positions of both ends of its pairs, and returns a boolean for each pair.
     """
     meet = materialize(_meetings(pairs))
-    needed = meet.select("spot", "part", F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = meet.select("place", F.explode(F.array("a", "b")).alias("id")).distinct()
     nothing = F.lit(None)
     payload_type = payloads.schema["payload"].dataType
     rows = (
         needed.join(payloads, "id")
-        .select("spot", "part", F.col("id").alias("a"), nothing.cast("binary").alias("b"), "payload")
-        .unionByName(meet.select("spot", "part", "a", "b", nothing.cast(payload_type).alias("payload")))
-        .repartition("spot", "part")
-        .sortWithinPartitions("spot", "part", F.col("b").isNotNull())
+        .select("place", F.col("id").alias("a"), nothing.cast("binary").alias("b"), "payload")
+        .unionByName(meet.select("place", "a", "b", nothing.cast(payload_type).alias("payload")))
+        .repartition("place")
+        .sortWithinPartitions("place", F.col("b").isNotNull())
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +76,13 @@ def confirm_pairs(pairs: DataFrame, payloads: DataFrame, linked: Callable[[list,
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in kept], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            payload = batch.column(4)
-            keys = zip(*(batch.column(k).to_pylist() for k in range(4)))
-            for row, (spot, part, a, b) in enumerate(keys):
-                if (spot, part) != place:
+            payload = batch.column(3)
+            keys = zip(*(batch.column(k).to_pylist() for k in range(3)))
+            for row, (spot, a, b) in enumerate(keys):
+                if spot != place:
                     if (found := settle()) is not None:
                         yield found
-                    place, index, held, ends = (spot, part), {}, [], []
+                    place, index, held, ends = spot, {}, [], []
                 if b is None:
                     index[a] = len(held)
                     held.append(payload[row].as_py())

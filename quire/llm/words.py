@@ -59,6 +59,16 @@ def minhash(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return low
 
 
+def bin_sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
+    """One byte of the least shingle in each of ``bins`` equal ranges of the hash
+    space, a power of two; 0 where a range is empty.  ``shingles`` are sorted."""
+    sketch = np.zeros(bins, np.uint8)
+    at = (shingles >> np.uint64(65 - bins.bit_length())).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    sketch[at[first]] = shingles[first] % np.uint64(251) + np.uint64(1)
+    return sketch
+
+
 def minhash_seeds(count: int, seed: int) -> np.ndarray:
     seeds = np.random.default_rng(seed).integers(0, 2**32, (count, 2), dtype=np.uint32)
     seeds[:, 1] |= 1
