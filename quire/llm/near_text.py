@@ -32,7 +32,7 @@ BLOCK = 4096
 #: Partitions of one region in which next neighbours are taken, in members.
 STRETCH = 4096
 #: Bytes of the sketch by which the members of a region are compared.
-BINS = 512
+BINS = 1024
 
 
 def fingerprints(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -155,7 +155,7 @@ def _alike(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarra
     shared = ones(sketches == sketch) - (BINS - filled)
     union = (sizes + size) / (1 + similarity)
     spread = np.sqrt(similarity * (1 - similarity) * filled * np.maximum(union - filled, 0) / np.maximum(union - 1, 1))
-    return shared >= similarity * filled - 4 * spread - 1
+    return shared >= similarity * filled - 4 * spread - 1e-6
 
 
 def _across(regions: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:

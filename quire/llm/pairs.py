@@ -28,12 +28,13 @@ def _meetings(pairs: DataFrame) -> DataFrame:
     many others, a payload goes to a row or column of squares, not to each pair."""
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degree = both.groupBy("b").agg(F.count("*").alias("degree"))
-    best = both.join(degree, "b").groupBy("a").agg(F.max(F.struct("degree", "b")).alias("around"), F.count("*").alias("own"))
-    # read three times below, so stored: one row per id, where the join above has two per pair
+    # both are read again below, so stored
+    known = materialize(both.join(degree, "b"))
+    best = known.groupBy("a").agg(F.max(F.struct("degree", "b")).alias("around"), F.count("*").alias("own"))
     settled = materialize(best.select("a", "own", "around.degree", F.col("around.b").alias("spot")))
     lesser = settled.where(F.struct("own", "a") < F.struct("degree", "spot")).drop("degree")
     sizes = lesser.groupBy("spot").agg(F.count("*").alias("members"), F.max("own").alias("reach"))
-    ends = both.join(settled.select(F.col("a").alias("b"), F.col("own").alias("degree")), "b").join(lesser.join(sizes, "spot"), "a")
+    ends = known.join(lesser.join(sizes, "spot"), "a")
 
     def square(end: str, ids: str) -> Column:
         return F.pmod(F.xxhash64(end), F.lit(1) + F.floor(F.col(ids) / MEETING_SIZE))

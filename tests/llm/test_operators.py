@@ -11,6 +11,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import near_text, near_vectors
 from quire.llm.chat import read_back, training_windows
@@ -18,11 +19,13 @@ from quire.llm.decontamination import align, contaminated
 from quire.llm.near_text import near_duplicates, without_near_duplicates
 from quire.llm.near_vectors import near_duplicate_vectors
 from quire.llm.packing import best_fit_runs, pack_documents
+from quire.llm.pairs import _meetings, confirm_pairs
 from quire.llm.quality import score_quality, train_quality
 from quire.llm.repeated_text import remove_repeats
 from quire.llm.toxicity import score_toxicity, train_toxicity
 from quire.llm.url_filter import filter_urls, html_aliases
 from quire.llm.warc import derivatives, plain_text
+from quire.llm.words import bin_sketch
 
 DOCS = "doc_id long, text string, removed string"
 
@@ -63,6 +66,34 @@ def test_edits_are_found_among_texts_that_share_a_passage(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(lowest))
 
 
+def test_sketches_keep_similar_sets_and_part_most_others():
+    rng = np.random.default_rng(5)
+    for union in (4, 40, 400, 4000, 40000):
+        lost, passed = 0, 0
+        for _ in range(200):
+            pool = rng.integers(0, 2**64, union, dtype=np.uint64)
+            for common, kind in ((-(-3 * union // 4), "similar"), (union // 2, "other")):
+                one, two = np.sort(pool[: common + (union - common) // 2]), np.sort(np.r_[pool[:common], pool[common + (union - common) // 2 :]])
+                sketches = [bin_sketch(x, near_text.BINS) for x in (one, two)]
+                alike = near_text._alike(len(one), sketches[0], np.array([len(two)]), sketches[1][None], 0.75)[0]
+                lost += kind == "similar" and not alike
+                passed += kind == "other" and alike
+        # some others may pass: what passes is confirmed on the full sets
+        assert lost == 0 and passed <= 4, union
+
+
+def test_many_pairs_between_two_sets_share_their_payloads(spark):
+    ids = [k.to_bytes(2, "big") for k in range(700)]
+    pairs = [(ids[a], ids[b]) for a in range(300) for b in range(300, 700) if (a + b) % 3]
+    payloads = spark.createDataFrame(list(zip(ids, range(700))), "id binary, payload long")
+    table = spark.createDataFrame(pairs, "a binary, b binary")
+    found = confirm_pairs(table, payloads, lambda held, left, right: (np.array(held)[left] + np.array(held)[right]) % 7 == 0).collect()
+    expected = sorted((a, b) for a, b in pairs if (int.from_bytes(a, "big") + int.from_bytes(b, "big")) % 7 == 0)
+    assert sorted((min(r["a"], r["b"]), max(r["a"], r["b"])) for r in found) == expected
+    places = _meetings(table).select("place", F.explode(F.array("a", "b")).alias("id")).distinct().count()
+    assert places < 4 * len(ids)
+
+
 def test_later_copies_of_long_passages_go(spark):
     shared = prose(3, 60)
     rows = [(1, f"first.\n{shared}.\nend.", "a"), (2, f"second.\n{shared.upper()}!\nend.", "b"), (3, f"{prose(4, 20)}.\nend.", None), (9, None, None), (8, "", None)]
