@@ -105,32 +105,61 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("author", F.col("label").alias("component"), "component_size")
 
 
+def _reached(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``author`` of all vertices at the end of a path of ``edges(src, dst)`` from ``start(author)``."""
+    found = frontier = None
+    while True:
+        ends = edges.join((start if frontier is None else frontier).withColumnRenamed("author", "src"), "src", "left_semi")
+        ends = ends.select(F.col("dst").alias("author")).distinct()
+        frontier = materialize(ends if found is None else ends.join(found, "author", "left_anti"))
+        if frontier.isEmpty():
+            return frontier if found is None else found
+        found = frontier if found is None else materialize(found.unionByName(frontier))
+
+
 def reach_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``author, reach``: number of other authors reachable by a directed path.
 
     A row of ``vertices(author, size)`` stands for ``size`` authors with the same
     edges; an edge to itself, or a path back, leads to its other authors.
 
-    Semi-naive transitive closure: each round extends only the pairs found in
-    the previous round by one edge and keeps the new ones."""
-    e = materialize(edges.select(F.col("influencer").alias("src"), F.col("influenced").alias("dst")).distinct())
-    known = frontier = e
+    Most authors of a network usually reach each other.  What the best linked
+    vertex reaches and what reaches it are found by following the edges once each
+    way; whoever reaches it reaches all that it does.  Only paths beside these are
+    listed as pairs, by semi-naive transitive closure: each round extends the
+    pairs found in the previous round by one edge and keeps the new ones."""
+    e = materialize(edges.select(F.col("influencer").alias("src"), F.col("influenced").alias("dst")))
+    ends = [e.groupBy(F.col(end).alias("author")).agg(F.count("*").alias(end)) for end in ("src", "dst")]
+    hub = materialize(ends[0].join(ends[1], "author").orderBy(F.desc(F.col("src") * F.col("dst")), "author").limit(1).select("author"))
+    after = _reached(e, hub)
+    # the hub counts among those that reach it, so that it gets the same authors
+    before = materialize(_reached(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), hub).unionByName(hub).distinct())
+
+    marked = (
+        e.join(before.select(F.col("author").alias("src"), F.lit(True).alias("leads")), "src", "left")
+        .join(after.select(F.col("author").alias("dst"), F.lit(True).alias("led")), "dst", "left")
+        .select("src", "dst", F.coalesce("leads", F.lit(False)).alias("leads"), F.coalesce("led", F.lit(False)).alias("led"))
+    )
+    beside = materialize(marked.where("not (leads and led)").distinct())
+    known = frontier = beside
     while True:
         step = (
-            frontier.select("src", F.col("dst").alias("mid"))
-            .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
-            .select("src", "dst")
+            frontier.select("src", "leads", F.col("dst").alias("mid"))
+            .join(beside.select(F.col("src").alias("mid"), "dst", "led"), "mid")
+            .where("not (leads and led)")
+            .select("src", "dst", "leads", "led")
             .distinct()
         )
         fresh = materialize(step.join(known, ["src", "dst"], "left_anti"))
-        if fresh.limit(1).count() == 0:
+        if fresh.isEmpty():
             break
         known = materialize(known.unionByName(fresh))
         frontier = fresh
+    sizes = vertices.select(F.col("author").alias("dst"), "size")
     itself = F.max((F.col("src") == F.col("dst")).cast("int"))
-    counts = (
-        known.join(vertices.select(F.col("author").alias("dst"), "size"), "dst")
-        .groupBy(F.col("src").alias("author"))
-        .agg((F.sum("size") - itself).alias("reach"))
-    )
-    return vertices.join(counts, "author", "left").select("author", F.coalesce("reach", F.lit(0).cast("bigint")).alias("reach"))
+    listed = known.join(sizes, "dst").groupBy(F.col("src").alias("author")).agg((F.sum("size") - itself).alias("listed"))
+    total = after.join(vertices, "author").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("total"))
+    through = before.join(after.withColumn("itself", F.lit(1)), "author", "left").crossJoin(F.broadcast(total))
+    through = through.select("author", (F.col("total") - F.coalesce("itself", F.lit(0))).alias("through"))
+    reach = F.coalesce("listed", F.lit(0)) + F.coalesce("through", F.lit(0))
+    return vertices.join(listed, "author", "left").join(through, "author", "left").select("author", reach.cast("bigint").alias("reach"))

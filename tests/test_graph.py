@@ -108,3 +108,22 @@ def test_authors_of_equal_years(spark, scratch_dir):
     assert reach == {"A": 0, "B": 0, "C": 2, "D": 2, "E": 0, "F": 1, "G": 1, "H": 0, "I": 0}
     ranks = {r.author: r.rank for r in plans.author_pagerank(spark, scratch_dir).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks["C"] == ranks["D"] < ranks["E"]
+
+
+def test_reach_lists_no_pairs_of_vertices_that_reach_each_other(spark, monkeypatch):
+    """A hub linked both ways with every leaf; one vertex leads in, two lead out, two are apart."""
+    leaves = [f"leaf{i}" for i in range(60)]
+    links = [("hub", leaf) for leaf in leaves] + [(leaf, "hub") for leaf in leaves]
+    links += [("in", "leaf0"), ("in", "side"), ("side", "out"), ("leaf1", "out"), ("out", "end"), ("x", "y")]
+    v = spark.createDataFrame([(a, 2 if a == "end" else 1) for a in {a for link in links for a in link}], "author string, size long")
+    e = spark.createDataFrame(links, "influencer string, influenced string")
+    stored = []
+
+    def counted(df):
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "materialize", lambda df, keep=graph.materialize: counted(keep(df)))
+    reach = {r.author: r.reach for r in graph.reach_counts(v, e).collect()}
+    assert reach == {leaf: 63 for leaf in leaves} | {"hub": 63, "in": 65, "side": 3, "out": 2, "end": 0, "x": 1, "y": 0}
+    assert max(stored) <= len(links)
