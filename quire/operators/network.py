@@ -6,18 +6,20 @@ exists when some dated book of ``b`` came out 1 to ``window`` years after a
 dated book of ``a`` and ``a != b``.
 
 The band condition ``0 < year_b - year_a <= window`` has no equality key, and
-Spark would plan it as a nested-loop join.  We reduce both sides to distinct
-``(author, year)`` pairs (so a prolific author costs one row per year, not per
-book), expand the later side to the ``window`` years before it, and equi-join
-on year.  AQE broadcasts the distinct pairs when their measured size is small
-and otherwise splits skewed year partitions of a sort-merge join.
+Spark would plan it as a nested-loop join.  We keep one row per author with all
+its years, expand the later side to the years before it that are near enough,
+and equi-join on year.  Two authors often meet in several years, and nearly all
+authors of a period are linked, so the links are far more than the authors.  No
+table of them is ever grouped or sorted: a link is kept only where its earliest
+meeting is, which both rows tell by themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import header as H
@@ -47,10 +49,6 @@ def author_years(books: DataFrame) -> DataFrame:
     return dated_only(author_year_fields(books))
 
 
-def _author_year_counts(dated: DataFrame) -> DataFrame:
-    return dated.groupBy("author", "year").agg(F.count("*").alias("books"))
-
-
 def _check_window(window: int) -> None:
     if window < 1:
         raise ValueError(f"window must be at least 1 year, got {window}")
@@ -66,9 +64,27 @@ def join_salts(author_year_rows: int, rows_per_salt: int = ROWS_PER_SALT) -> int
     return max(1, -(-author_year_rows // rows_per_salt))
 
 
+# Tasks of the band join per salt.  Its output is far larger than its input, so
+# the input's size must not decide how many tasks share the work.
+TASKS_PER_SALT = 32
+
+
+def _careers(dated: DataFrame) -> DataFrame:
+    """``author, career, years``: each author's years in order, in ``career`` with
+    the number of books of each."""
+    counts = dated.groupBy("author", "year").agg(F.count("*").alias("books"))
+    careers = counts.groupBy("author").agg(F.array_sort(F.collect_list(F.struct("year", "books"))).alias("career"))
+    return careers.withColumn("years", F.col("career.year"))
+
+
 def influence_pairs(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
-    """Every matching ``(author, year)`` pair of the band join, with the book
-    counts behind each side: ``influencer, influenced, gap, book_pairs``.
+    """Every edge once, with the years and book counts of both authors:
+    ``influencer, influenced, career_a, career_b``, and ``first, ahead, gaps``: for
+    each year from ``first`` on, the influenced author's books of the ``window``
+    years after it and the gap to the next one (NULL where the two meet in several spans).
+
+    The years before an influenced author's books form *spans* without gaps.  An
+    influencer may have several years in them; the first one makes the edge.
 
     The join key is the year, which has few values.  With ``salts > 1`` the
     earlier side is split by a hash of the author into ``salts`` parts and
@@ -76,49 +92,88 @@ def influence_pairs(dated: DataFrame, window: int = 10, salts: int = 1) -> DataF
     spreads over ``salts`` tasks at the cost of ``salts`` copies of the
     (small, distinct) later side."""
     _check_window(window)
-    ay = _author_year_counts(dated)
-    later = ay.select(
+    careers = materialize(_careers(dated))
+
+    def apart(i: Column, j: Column) -> Column:
+        """Whether more than ``window`` years lie between two neighbouring years, or one is missing."""
+        return F.coalesce(F.get("years", j) - F.get("years", i) > window, F.lit(True))
+
+    starts = F.filter("years", lambda y, i: apart(i - 1, i))
+    ends = F.filter("years", lambda y, i: apart(i, i + 1))
+    spans = F.zip_with(starts, ends, lambda a, b: F.struct((a - window).alias("first"), (b - 1).alias("last")))
+    spanned = careers.select("author", "career", spans.alias("spans")).select("*", F.posexplode("spans").alias("nth", "span"))
+    before = F.flatten(F.transform(F.slice("spans", F.lit(1), F.col("nth")), lambda s: F.sequence(s["first"], s["last"])))
+    # counted once per span, before it is repeated for each of its years
+    near = F.transform(F.sequence("span.first", "span.last"), lambda y: F.filter("career", lambda b: (b["year"] > y) & (b["year"] <= y + window)))
+    counted = F.transform(near, lambda books: F.aggregate(books, F.lit(0).cast("bigint"), lambda n, b: n + b["books"]))
+    to_next = F.zip_with(near, F.sequence("span.first", "span.last"), lambda books, y: F.get(books, F.lit(0))["year"] - y)
+    later = spanned.select(
         F.col("author").alias("influenced"),
-        F.col("books").alias("books_b"),
-        F.explode(
-            F.arrays_zip(
-                F.sequence(F.col("year") - F.lit(window), F.col("year") - F.lit(1)).alias("year"),
-                F.sequence(F.lit(window), F.lit(1), F.lit(-1)).alias("gap"),
-            )
-        ).alias("e"),
-    ).select("influenced", "books_b", F.col("e.year").alias("year"), F.col("e.gap").alias("gap"))
-    earlier = ay.select(
+        F.col("career").alias("career_b"),
+        F.col("span.first").alias("first"),
+        F.col("span.last").alias("last"),
+        F.get("spans", F.col("nth") - 1)["last"].alias("span_before"),
+        F.get("spans", F.col("nth") + 1)["first"].alias("span_after"),
+        before.alias("before"),
+        counted.alias("ahead"),
+        to_next.alias("gaps"),
+    )
+    later = later.withColumn("year", F.explode(F.sequence("first", "last"))).drop("last")
+    later = later.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    earlier = careers.select("author", "career", "years", F.posexplode("years").alias("nth", "year")).select(
         F.col("author").alias("influencer"),
+        F.col("career").alias("career_a"),
+        "years",
+        F.get("years", F.lit(0)).alias("since"),
+        F.element_at("years", -1).alias("until"),
         "year",
-        F.col("books").alias("books_a"),
+        F.get("years", F.col("nth") - 1).alias("previous"),
         F.pmod(F.xxhash64("author"), F.lit(salts)).cast("int").alias("salt"),
     )
-    if salts > 1:
-        later = later.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    else:
-        later = later.withColumn("salt", F.lit(0))
-    joined = earlier.join(later, ["year", "salt"]).filter(F.col("influencer") != F.col("influenced"))
-    return joined.select(
+    first_in_span = F.col("previous").isNull() | (F.col("previous") < F.col("first"))
+    none_before = F.coalesce(F.col("since") > F.col("span_before"), F.lit(True))
+    none_after = F.coalesce(F.col("until") < F.col("span_after"), F.lit(True))
+    first_span = none_before | ~F.arrays_overlap("years", "before")
+    joined = earlier.join(later.repartition(TASKS_PER_SALT * salts, "year", "salt"), ["year", "salt"])
+    return joined.where((F.col("influencer") != F.col("influenced")) & first_in_span & first_span).select(
         "influencer",
         "influenced",
-        F.col("gap").cast("int").alias("gap"),
-        (F.col("books_a") * F.col("books_b")).alias("book_pairs"),
+        "career_a",
+        "career_b",
+        "first",
+        F.when(none_before & none_after, F.col("ahead")).alias("ahead"),
+        F.when(none_before & none_after, F.col("gaps")).alias("gaps"),
     )
 
 
 def influence_edges(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Distinct directed edges ``influencer, influenced``."""
-    return influence_pairs(dated, window, salts).select("influencer", "influenced").distinct()
+    return influence_pairs(dated, window, salts).select("influencer", "influenced")
 
 
 def influence_edge_weights(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Edges with the number of book pairs behind them and the smallest gap:
     ``influencer, influenced, book_pairs, min_gap``."""
-    return (
-        influence_pairs(dated, window, salts)
-        .groupBy("influencer", "influenced")
-        .agg(F.sum("book_pairs").cast("bigint").alias("book_pairs"), F.min("gap").alias("min_gap"))
+
+    none = F.lit(0).cast("bigint")
+
+    def following(a: Column) -> Column:
+        return F.filter("career_b", lambda b: (b["year"] > a["year"]) & (b["year"] - a["year"] <= window))
+
+    def total(books: Callable[[Column], Column]) -> Column:
+        return F.aggregate("career_a", none, lambda n, a: n + a["books"] * books(a))
+
+    def smallest(gap: Callable[[Column], Column]) -> Column:
+        return F.array_min(F.transform("career_a", gap))
+
+    one_span = F.col("ahead").isNotNull()
+    pairs = F.when(one_span, total(lambda a: F.coalesce(F.get("ahead", a["year"] - F.col("first")), none))).otherwise(
+        total(lambda a: F.aggregate(following(a), none, lambda n, b: n + b["books"]))
+    )
+    gap = F.when(one_span, smallest(lambda a: F.get("gaps", a["year"] - F.col("first")))).otherwise(
+        smallest(lambda a: F.get(following(a), F.lit(0))["year"] - a["year"])
     )
+    return influence_pairs(dated, window, salts).select("influencer", "influenced", pairs.alias("book_pairs"), gap.alias("min_gap"))
 
 
 def distinct_authors(dated: DataFrame) -> DataFrame:
@@ -227,12 +282,10 @@ def network_summary(dated: DataFrame, metrics: DataFrame, window: int = 10, k: i
     return counts.unionByName(win).unionByName(n_edges).unionByName(top_out).unionByName(top_in)
 
 
-def mutual_influence_pairs(edges: DataFrame) -> DataFrame:
+def mutual_influence_pairs(dated: DataFrame, window: int = 10, salts: int = 1) -> DataFrame:
     """Unordered author pairs with edges both ways: ``author_a < author_b``."""
-    fwd = edges.filter(F.col("influencer") < F.col("influenced")).select(
-        F.col("influencer").alias("author_a"), F.col("influenced").alias("author_b")
-    )
-    back = edges.filter(F.col("influencer") > F.col("influenced")).select(
-        F.col("influenced").alias("author_a"), F.col("influencer").alias("author_b")
+    edges = influence_pairs(dated, window, salts).where("influencer < influenced")
+    back = F.exists(
+        "career_b", lambda b: F.exists("career_a", lambda a: (a["year"] > b["year"]) & (a["year"] - b["year"] <= window))
     )
-    return fwd.join(back, ["author_a", "author_b"], "left_semi")
+    return edges.where(back).select(F.col("influencer").alias("author_a"), F.col("influenced").alias("author_b"))

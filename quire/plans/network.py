@@ -62,7 +62,8 @@ def network_summary(spark: SparkSession, folder: str, window: int = WINDOW, k: i
 
 
 def mutual_influence_pairs(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
-    return network.mutual_influence_pairs(influence_edges(spark, folder, window))
+    dated = dated_books(spark, folder)
+    return network.mutual_influence_pairs(dated, window, salts_for(dated))
 
 
 def author_pagerank(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:

@@ -58,6 +58,15 @@ def test_band_join_is_an_equi_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [network.influence_edges], ids=lambda f: f.__name__
+)
+def test_links_between_authors_are_not_grouped(spark, query):
+    """They are far more than the authors, so a task could not hold its share."""
+    plan = plan_of(query(spark, table_folder("sf0.01")))
+    assert "Join" in plan and "Aggregate" not in plan
+
+
 def test_spread_only_repartitions_small_scans(spark):
     books = spark.read.parquet(f"{table_folder('sf0.01')}/book_texts.parquet")
     target = spark.sparkContext.defaultParallelism
