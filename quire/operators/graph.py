@@ -71,10 +71,10 @@ def pagerank(
 
 
 def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge as ``src, dst``."""
+    """Both directions of every edge as ``src, dst``; twice for a pair linked both ways."""
     fwd = edges.select(F.col("influencer").alias("src"), F.col("influenced").alias("dst"))
     back = edges.select(F.col("influenced").alias("src"), F.col("influencer").alias("dst"))
-    return fwd.unionByName(back).distinct()
+    return fwd.unionByName(back)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
