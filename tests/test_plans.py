@@ -59,7 +59,7 @@ def test_band_join_is_an_equi_join(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [network.influence_edges, network.influence_edge_weights], ids=lambda f: f.__name__
+    "query", [network.influence_edges, network.influence_edge_weights, network.mutual_influence_pairs], ids=lambda f: f.__name__
 )
 def test_links_between_authors_are_not_grouped(spark, query):
     """They are far more than the authors, so a task could not hold its share."""
