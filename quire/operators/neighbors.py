@@ -1,14 +1,14 @@
 """Exact k-nearest neighbours by cosine similarity, for every item.
 
 Items are unit-normalized sparse vectors (at most ``num_features`` entries
-each).  Both sides are cut into blocks of at most ``block_size`` items; every
-(left block, right block) pair is one ``applyInPandas`` group that densifies
-its two blocks and scores them with one matrix product, keeping only each
-left item's ``k`` best right items.  A group therefore holds two bounded
-blocks and emits at most ``block_size * k`` rows: no task ever sees all
-pairs, and the final ranking merges ``k`` candidates per block per item.
-The work is quadratic in the number of items by nature; it is spread over
-``(n_left / block_size) * (n_right / block_size)`` tasks.
+each).  Both sides are cut into a few blocks, and every (left block, right
+block) pair is one ``applyInPandas`` group.  Each item travels once to every
+block of the other side, so what is shuffled grows with the number of items and
+not with its square: the number of blocks stays the same until they would hold
+more than ``block_size`` items.  A group densifies and multiplies small parts of
+its blocks in turn and keeps only each left item's ``k`` best right items; the
+final ranking merges ``k`` candidates per block per item.  The comparisons are
+quadratic in the number of items by nature; they are spread over all groups.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from quire.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+
 def unit_vectors(weights: DataFrame, items: DataFrame, key: str = "file_name") -> DataFrame:
     """``key, idx, val``: each item's weights divided by its norm, as sparse
     arrays; items of ``items`` without weights get empty arrays."""
@@ -45,81 +46,138 @@ def _dense(rows: pd.DataFrame, width: int) -> np.ndarray:
     return m
 
 
+# Blocks of one side, as long as none gets too large.
+BLOCKS = 8
+
+# Fewer items than this are not worth another block.
+LEAST_ITEMS = 256
+
+# Items of each side that are multiplied at once.
+PART = 1024
+
+# Partitions per group, so that groups seldom share a task.
+TASKS_PER_GROUP = 4
+
+
+def block_count(items: int, block_size: int) -> int:
+    """How many blocks ``items`` are cut into."""
+    return max(1, min(BLOCKS, -(-items // LEAST_ITEMS)), -(-items // block_size))
+
+
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[i : i + PART] for i in range(0, len(rows), PART)]
+
+
+def _top_k(sims: np.ndarray, raw: np.ndarray, left: np.ndarray, right: np.ndarray, k: int) -> np.ndarray:
+    """Left row, right row, rounded and full similarity of the ``k`` best columns
+    of every row of ``sims``, the first of equal ones; ``left`` and ``right`` number its rows and columns."""
+    take = min(k, sims.shape[1])
+    order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+    best = np.take_along_axis(sims, order, axis=1)
+    keep = np.isfinite(best)
+    full = np.take_along_axis(raw, order, axis=1)
+    return np.stack([np.repeat(left, take).reshape(-1, take)[keep], right[order[keep]], best[keep], full[keep]])
+
+
+def _merged(found: list[np.ndarray], left: pd.DataFrame, right: pd.DataFrame, k: int, round_output: bool) -> pd.DataFrame:
+    """The ``k`` best of all that was ``found`` for each left row; ``right`` is sorted by key."""
+    if not found:
+        return pd.DataFrame({"key": [], "neighbor": [], "similarity": []})
+    lrow, rrow, sims, full = np.concatenate(found, axis=1)
+    order = np.lexsort((rrow, -sims, lrow))
+    place = np.arange(len(order)) - np.searchsorted(lrow[order], lrow[order])
+    order = order[place < k]
+    values = sims if round_output else full
+    return pd.DataFrame(
+        {
+            "key": left["key"].to_numpy()[lrow[order].astype(np.int64)],
+            "neighbor": right["key"].to_numpy()[rrow[order].astype(np.int64)],
+            "similarity": np.clip(values[order], 0.0, 1.0),
+        }
+    )
+
+
+def _to_compare(left: pd.DataFrame, right: pd.DataFrame):
+    """Row numbers of both sides that are compared: all, or those of each group
+    with the left rows that name it in ``groups``."""
+    if right["group"].isna().all():
+        yield np.arange(len(left)), np.arange(len(right))
+        return
+    named = left["groups"].map(len).to_numpy()
+    rows, groups = np.repeat(np.arange(len(left)), named), np.concatenate(left["groups"].to_numpy())
+    for group, members in right.reset_index(drop=True).groupby("group").indices.items():
+        yield rows[groups == group], members
+
+
 def _block_scorer(k: int, width: int, exclude_same_key: bool, round_output: bool):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
+        # sorted, so that the first of equal columns has the smallest key
         right = pdf[pdf["side"] == 1].sort_values("key", kind="stable")
+        found = []
         if left.empty or right.empty:
-            return pd.DataFrame({"key": [], "neighbor": [], "similarity": []})
-        raw = _dense(left, width) @ _dense(right, width).T
-        sims = np.round(raw, 6)
-        rkeys = right["key"].to_numpy()
-        lkeys = left["key"].to_numpy()
-        if exclude_same_key:
-            sims[lkeys[:, None] == rkeys[None, :]] = -np.inf
-        # Right items are sorted by key, so a stable sort on the negated score
-        # breaks ties by key ascending.
-        take = min(k, sims.shape[1])
-        order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-        best = np.take_along_axis(sims, order, axis=1)
-        keep = np.isfinite(best)
-        rows = np.repeat(np.arange(len(lkeys)), take).reshape(len(lkeys), take)
-        values = best if round_output else np.take_along_axis(raw, order, axis=1)
-        return pd.DataFrame(
-            {
-                "key": lkeys[rows[keep]],
-                "neighbor": rkeys[order[keep]],
-                "similarity": np.clip(values[keep], 0.0, 1.0),
-            }
-        )
+            return _merged(found, left, right, k, round_output)
+        lkeys, rkeys = left["key"].to_numpy(), right["key"].to_numpy()
+        for lrows, rrows in _to_compare(left, right):
+            for r in _parts(rrows):
+                columns = _dense(right.iloc[r], width).T
+                for l in _parts(lrows):
+                    raw = _dense(left.iloc[l], width) @ columns
+                    sims = np.round(raw, 6)
+                    if exclude_same_key:
+                        sims[lkeys[l][:, None] == rkeys[r][None, :]] = -np.inf
+                    found.append(_top_k(sims, raw, l, r, k))
+        return _merged(found, left, right, k, round_output)
 
     return score
 
 
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("key").orderBy(F.desc(F.round("similarity", 6)), F.col("neighbor"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("key", F.col("rank").cast("int").alias("rank"), "neighbor", "similarity")
+
+
 def top_k_neighbors(
     left: DataFrame,
     right: DataFrame,
     k: int,
     width: int,
     exclude_same_key: bool = True,
-    block_size: int = 1024,
-    group: str | None = None,
+    block_size: int = 16384,
+    grouped: bool = False,
     round_output: bool = True,
 ) -> DataFrame:
     """``key, rank, neighbor, similarity``: each left item's ``k`` right items
     with the highest cosine (ranked on values rounded to 6 decimals), ties by
     neighbor.
 
-    ``left`` and ``right`` are unit vectors from :func:`unit_vectors`.  With
-    ``group``, only items of the same group are compared; each group is cut
-    into its own blocks, sized from the group's item counts (one row per
-    group, so the size table is as small as the number of groups)."""
-    if group is None:
-        left, right, group = left.withColumn("__g", F.lit(0)), right.withColumn("__g", F.lit(0)), "__g"
-    lsz = left.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("lb"))
-    rsz = right.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("rb"))
-    sizes = lsz.join(rsz, group)
-    lrows = left.join(sizes, group).select(
-        group, "key", "idx", "val", F.lit(0).alias("side"),
-        F.pmod(F.xxhash64("key"), F.col("lb")).alias("lblock"),
-        F.explode(F.sequence(F.lit(0), F.col("rb") - 1)).alias("rblock"),
+    ``left`` and ``right`` are unit vectors from :func:`unit_vectors`.  When
+    ``grouped``, a left item is only compared with right items whose ``group``
+    is among its ``groups``.  Blocks don't follow the groups, so an item is copied
+    no more often for being compared with many, and a large group is shared."""
+    lb, rb = block_count(left.count(), block_size), block_count(right.count(), block_size)
+    groups, group = (F.col("groups"), F.col("group")) if grouped else (F.lit(None), F.lit(None))
+    lrows = left.select(
+        "key", "idx", "val", F.lit(0).alias("side"), groups.cast("array<int>").alias("groups"), F.lit(None).cast("int").alias("group"),
+        F.pmod(F.xxhash64("key"), F.lit(lb)).cast("int").alias("lblock"),
+        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rblock"),
     )
-    rrows = right.join(sizes, group).select(
-        group, "key", "idx", "val", F.lit(1).alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("lb") - 1)).alias("lblock"),
-        F.pmod(F.xxhash64("key"), F.col("rb")).alias("rblock"),
+    rrows = right.select(
+        "key", "idx", "val", F.lit(1).alias("side"), F.lit(None).cast("array<int>").alias("groups"), group.cast("int").alias("group"),
+        F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("lblock"),
+        F.pmod(F.xxhash64("key"), F.lit(rb)).cast("int").alias("rblock"),
     )
-    scored = lrows.unionByName(rrows).groupBy(group, "lblock", "rblock").applyInPandas(
+    blocks = lrows.unionByName(rrows).repartition(TASKS_PER_GROUP * lb * rb, "lblock", "rblock")
+    scored = blocks.groupBy("lblock", "rblock").applyInPandas(
         _block_scorer(k, width, exclude_same_key, round_output), "key string, neighbor string, similarity double"
     )
-    w = Window.partitionBy("key").orderBy(F.desc(F.round("similarity", 6)), F.col("neighbor"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("key", F.col("rank").cast("int").alias("rank"), "neighbor", "similarity")
+    return _ranked(scored, k)
 
 
 def nearest_centroids(vectors: DataFrame, centers: np.ndarray, n_probe: int) -> DataFrame:
-    """``key, idx, val, group``: one row per item and each of its ``n_probe``
-    nearest centroids by cosine.  ``centers`` (clusters x features) travels
+    """``key, idx, val, groups``: each item with its ``n_probe`` nearest
+    centroids by cosine.  ``centers`` (clusters x features) travels
     with the task code; its size is set by the number of clusters."""
     norms = np.linalg.norm(centers, axis=1, keepdims=True)
     unit = centers / np.where(norms == 0, 1.0, norms)
@@ -128,31 +186,13 @@ def nearest_centroids(vectors: DataFrame, centers: np.ndarray, n_probe: int) ->
 
     def assign(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            scores = _dense(pdf, width) @ unit.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :probe]
-            reps = np.repeat(np.arange(len(pdf)), probe)
-            out = pdf.iloc[reps].reset_index(drop=True)
-            out["group"] = best.reshape(-1).astype("int32")
-            yield out
-
-    return vectors.mapInPandas(assign, "key string, idx array<int>, val array<double>, group int")
-
+            for rows in _parts(np.arange(len(pdf))):
+                out = pdf.iloc[rows].reset_index(drop=True)
+                scores = _dense(out, width) @ unit.T
+                out["groups"] = list(np.argsort(-scores, axis=1, kind="stable")[:, :probe].astype("int32"))
+                yield out
 
-def _top_k_rows(sims: np.ndarray, raw: np.ndarray, lkeys, rkeys, k: int, round_output: bool) -> pd.DataFrame:
-    """Top ``k`` columns of every row of ``sims`` (columns sorted by key)."""
-    take = min(k, sims.shape[1])
-    if take == 0 or sims.shape[0] == 0:
-        return pd.DataFrame({"key": [], "neighbor": [], "similarity": []})
-    order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-    best = np.take_along_axis(sims, order, axis=1)
-    keep = np.isfinite(best)
-    rows = np.repeat(np.arange(len(lkeys)), take).reshape(len(lkeys), take)
-    values = best if round_output else np.take_along_axis(raw, order, axis=1)
-    return pd.DataFrame(
-        {"key": lkeys[rows[keep]], "neighbor": rkeys[order[keep]], "similarity": np.clip(values[keep], 0.0, 1.0)}
-    )
+    return vectors.mapInPandas(assign, "key string, idx array<int>, val array<double>, groups array<int>")
 
 
 def _pair_scorer(k: int, width: int):
@@ -160,42 +200,41 @@ def _pair_scorer(k: int, width: int):
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         low = pdf[pdf["blk"] == lo].sort_values("key", kind="stable")
         high = low if lo == hi else pdf[pdf["blk"] == hi].sort_values("key", kind="stable")
-        lkeys, hkeys = low["key"].to_numpy(), high["key"].to_numpy()
-        raw = _dense(low, width) @ _dense(high, width).T
-        sims = np.round(raw, 6)
-        if lo == hi:
-            np.fill_diagonal(sims, -np.inf)
-            return _top_k_rows(sims, raw, lkeys, hkeys, k, True)
-        # One product serves both directions of the block pair.
-        return pd.concat(
-            [_top_k_rows(sims, raw, lkeys, hkeys, k, True), _top_k_rows(sims.T.copy(), raw.T, hkeys, lkeys, k, True)],
-            ignore_index=True,
-        )
+        forth, back = [], []
+        for i, l in enumerate(_parts(np.arange(len(low)))):
+            rows = _dense(low.iloc[l], width)
+            for j, h in enumerate(_parts(np.arange(len(high)))):
+                if lo == hi and j < i:
+                    continue
+                raw = rows @ _dense(high.iloc[h], width).T
+                sims = np.round(raw, 6)
+                if lo == hi and i == j:
+                    np.fill_diagonal(sims, -np.inf)
+                    forth.append(_top_k(sims, raw, l, h, k))
+                    continue
+                # One product serves both directions.
+                forth.append(_top_k(sims, raw, l, h, k))
+                (forth if lo == hi else back).append(_top_k(sims.T, raw.T, h, l, k))
+        return pd.concat([_merged(forth, low, high, k, True), _merged(back, high, low, k, True)], ignore_index=True)
 
     return score
 
 
-def top_k_within(items: DataFrame, k: int, width: int, block_size: int = 1024) -> DataFrame:
+def top_k_within(items: DataFrame, k: int, width: int, block_size: int = 16384) -> DataFrame:
     """``key, rank, neighbor, similarity``: each item's ``k`` most similar
     other items of the same set (keys unique), ties by neighbor.
 
     Cosine is symmetric, so each unordered pair of blocks is scored once:
-    every item travels to the ``ceil(n / block_size)`` groups that pair its
-    block with each block, and the group emits the top ``k`` in both
-    directions of its one matrix product."""
-    # Block count as a scalar subquery: no job runs before the query does.
-    n_blocks = F.greatest(items.select(F.ceil(F.count("*") / F.lit(block_size))).scalar(), F.lit(1))
+    every item travels to the groups that pair its block with each block, and
+    the group emits the top ``k`` in both directions of its matrix products."""
+    n_blocks = block_count(items.count(), block_size)
     spread_rows = items.select(
-        "key", "idx", "val", F.pmod(F.xxhash64("key"), n_blocks).cast("int").alias("blk")
-    ).select(
-        "key", "idx", "val", "blk", F.explode(F.sequence(F.lit(0), n_blocks.cast("int") - F.lit(1))).alias("other")
-    )
+        "key", "idx", "val", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int").alias("blk")
+    ).select("key", "idx", "val", "blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"))
     pairs = spread_rows.select(
         "key", "idx", "val", "blk", F.least("blk", "other").alias("lo"), F.greatest("blk", "other").alias("hi")
-    )
+    ).repartition(TASKS_PER_GROUP * n_blocks * (n_blocks + 1) // 2, "lo", "hi")
     scored = pairs.groupBy("lo", "hi").applyInPandas(
         _pair_scorer(k, width), "key string, neighbor string, similarity double"
     )
-    w = Window.partitionBy("key").orderBy(F.desc("similarity"), F.col("neighbor"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("key", F.col("rank").cast("int").alias("rank"), "neighbor", "similarity")
+    return _ranked(scored, k)

@@ -186,18 +186,18 @@ def approx_similar_books(
     # smallest names (a bounded side) with empty vectors: all ties at 0.0.
     empty_idx, empty_val = F.array().cast("array<int>"), F.array().cast("array<double>")
     zero = all_vectors.join(vectors.select("file_name"), "file_name", "left_anti").select(
-        F.col("file_name").alias("key"), empty_idx.alias("idx"), empty_val.alias("val"), F.lit(-1).alias("group")
+        F.col("file_name").alias("key"), empty_idx.alias("idx"), empty_val.alias("val"), F.array(F.lit(-1)).alias("groups")
     )
     first_names = all_vectors.select(F.col("file_name").alias("key")).orderBy("key").limit(k + 1).select(
         "key", empty_idx.alias("idx"), empty_val.alias("val"), F.lit(-1).alias("group")
     )
     ranked = N.top_k_neighbors(
-        queries.unionByName(zero),
+        materialize(queries.unionByName(zero)),
         arrays.unionByName(first_names),
         k,
         S.NUM_FEATURES,
         exclude_same_key=True,
-        group="group",
+        grouped=True,
         round_output=False,
     )
     return ranked.select(F.col("key").alias("file_name"), "neighbor", "similarity")

@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators import neighbors as N
 from quire.operators import similarity as S
@@ -55,6 +57,29 @@ def test_many_blocks_give_the_same_answer(spark, corpus):
         assert dict(got) == expected_all(w, 5)
 
 
+def vectors_of(spark, folder):
+    books = spark.read.parquet(f"{folder}/book_texts.parquet")
+    tf = S.hashed_term_counts(books)
+    return N.unit_vectors(S.tfidf_features(tf, S.idf_weights(tf, books)), books)
+
+
+def neighbors_of(ranked):
+    got = defaultdict(list)
+    for r in ranked.orderBy("key", "rank").collect():
+        got[r.key].append((r.neighbor, r.similarity))
+    return dict(got)
+
+
+def test_items_travel_once_for_all_their_groups(spark, corpus):
+    folder, _, w = corpus
+    vec = vectors_of(spark, folder)
+    centers = np.eye(4, S.NUM_FEATURES)
+    near = N.nearest_centroids(vec, centers, 4)
+    assert near.count() == len(w)
+    grouped = vec.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(4)).cast("int"))
+    assert neighbors_of(N.top_k_neighbors(near, grouped, 5, S.NUM_FEATURES, block_size=10, grouped=True)) == expected_all(w, 5)
+
+
 def test_author_similarity(spark, corpus):
     folder, rows, w = corpus
     authors = {}
