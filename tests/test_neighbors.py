@@ -70,6 +70,21 @@ def neighbors_of(ranked):
     return dict(got)
 
 
+def test_more_items_are_not_copied_more_often():
+    # an item is copied to each block of the other side
+    assert N.block_count(2_800, 16_384) == N.block_count(28_000, 16_384) == N.block_count(100_000, 16_384) == 8
+    assert N.block_count(1_000_000, 16_384) == 62, "blocks stay small enough for a task"
+
+
+def test_parts_of_blocks_give_the_same_answer(spark, corpus, monkeypatch):
+    folder, _, w = corpus
+    monkeypatch.setattr(N, "PART", 3)
+    vec = vectors_of(spark, folder)
+    for block_size in (10, 100):
+        assert neighbors_of(N.top_k_within(vec, 5, S.NUM_FEATURES, block_size)) == expected_all(w, 5)
+        assert neighbors_of(N.top_k_neighbors(vec, vec, 5, S.NUM_FEATURES, block_size=block_size)) == expected_all(w, 5)
+
+
 def test_items_travel_once_for_all_their_groups(spark, corpus):
     folder, _, w = corpus
     vec = vectors_of(spark, folder)
