@@ -46,14 +46,13 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
 def _prefixes(sets: DataFrame, holding: DataFrame, min_overlap: float) -> DataFrame:
     """``key, size, member, rest`` for the prefix of each set, ``rest`` being the
     number of members after it in the common order."""
-    members = sets.select("key", "size", F.explode("members").alias("member"))
-    ranked = members.join(holding, "member", "left").withColumn(
-        "place", F.row_number().over(Window.partitionBy("key").orderBy(F.coalesce("sets", F.lit(0)), "member"))
-    )
+    held = sets.select("key", "size", F.explode("members").alias("member")).join(holding, "member")
+    # members that no set of the other table has come first and only take up places, so they need no sorting
+    of_set = Window.partitionBy("key")
+    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("sets", "member"))
     # a little less than the bound, so that rounding never shortens a prefix
     needed = F.ceil(F.col("size") * min_overlap - 1e-9)
-    # members that no set of the other table has only take up places
-    prefix = ranked.where((F.col("place") <= F.col("size") - needed + 1) & F.col("sets").isNotNull())
+    prefix = held.withColumn("place", place).where(F.col("place") <= F.col("size") - needed + 1)
     return prefix.select("key", "size", "member", (F.col("size") - F.col("place")).alias("rest"))
 
 
@@ -68,7 +67,8 @@ def best_set_matches(left: DataFrame, right: DataFrame, min_overlap: float) -> D
     are left can't give the overlap, then confirmed on the whole sets."""
     if not 0 < min_overlap <= 1:
         raise ValueError(f"min_overlap must be above 0 and at most 1, got {min_overlap}")
-    left = materialize(left)
+    # stored, so that the members are made once and not again for each filter on them
+    left, right = materialize(left), materialize(right)
     ours, theirs = materialize(_distinct_sets(left)), materialize(_distinct_sets(right))
     counts = [s.select(F.explode("members").alias("member")).groupBy("member").agg(F.count("*").alias("sets")) for s in (ours, theirs)]
     # both sides have to be sorted by the same numbers; a member of one side only never makes a pair

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators.editions import edition_changes, near_duplicate_editions
 from quire.operators.landing import landing_lag_report
@@ -50,6 +51,20 @@ def test_best_set_matches_of_nothing(spark):
         best_set_matches(none, none, 0)
 
 
+def test_sets_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<bigint>")
+    def members(n):
+        made.add(1)
+        return [n, n + 1]
+
+    sets = spark.range(20).select(F.format_string("%02d", "id").alias("name"), members("id").alias("members"))
+    found = best_set_matches(sets, sets, 0.5).collect()
+    assert all(r["name"] == r["match"] and r["jaccard"] == 1 for r in found)
+    assert made.value == 40, "20 of each side"
+
+
 def test_editions_find_the_book_that_they_revise(spark):
     pick = random.Random(2)
     prose = lambda count: [pick.choice(["oak", "elm", "Ash", "fir", "yew", "box", "bay", "fig", "don't", "—"]) for _ in range(count)]
