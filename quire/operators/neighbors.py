@@ -38,17 +38,25 @@ def unit_vectors(weights: DataFrame, items: DataFrame, key: str = "file_name") -
     )
 
 
-def _dense(rows: pd.DataFrame, width: int) -> np.ndarray:
+def _dense(rows: pd.DataFrame, width: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """``rows`` as a matrix; counts become unit vectors by ``weights``."""
     m = np.zeros((len(rows), width))
     for i, (idx, val) in enumerate(zip(rows["idx"], rows["val"])):
         if len(idx):
             m[i, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
-    return m
+    if weights is None:
+        return m
+    m *= weights
+    norms = np.linalg.norm(m, axis=1, keepdims=True)
+    return np.divide(m, norms, out=m, where=norms > 0)
 
 
 # Blocks of one side, as long as none gets too large.
 BLOCKS = 8
 
+# Most items of a block.
+BLOCK_SIZE = 32768
+
 # Fewer items than this are not worth another block.
 LEAST_ITEMS = 256
 
@@ -64,6 +72,11 @@ def block_count(items: int, block_size: int) -> int:
     return max(1, min(BLOCKS, -(-items // LEAST_ITEMS)), -(-items // block_size))
 
 
+def _short(width: int):
+    """``idx`` in the smallest type that holds every component's number."""
+    return F.col("idx").cast("array<smallint>" if width <= 1 << 15 else "array<int>").alias("idx")
+
+
 def _parts(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[i : i + PART] for i in range(0, len(rows), PART)]
 
@@ -109,7 +122,7 @@ def _to_compare(left: pd.DataFrame, right: pd.DataFrame):
         yield rows[groups == group], members
 
 
-def _block_scorer(k: int, width: int, exclude_same_key: bool, round_output: bool):
+def _block_scorer(k: int, width: int, exclude_same_key: bool, round_output: bool, weights: np.ndarray | None):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         # sorted, so that the first of equal columns has the smallest key
@@ -120,9 +133,9 @@ def _block_scorer(k: int, width: int, exclude_same_key: bool, round_output: bool
         lkeys, rkeys = left["key"].to_numpy(), right["key"].to_numpy()
         for lrows, rrows in _to_compare(left, right):
             for r in _parts(rrows):
-                columns = _dense(right.iloc[r], width).T
+                columns = _dense(right.iloc[r], width, weights).T
                 for l in _parts(lrows):
-                    raw = _dense(left.iloc[l], width) @ columns
+                    raw = _dense(left.iloc[l], width, weights) @ columns
                     sims = np.round(raw, 6)
                     if exclude_same_key:
                         sims[lkeys[l][:, None] == rkeys[r][None, :]] = -np.inf
@@ -144,33 +157,36 @@ def top_k_neighbors(
     k: int,
     width: int,
     exclude_same_key: bool = True,
-    block_size: int = 16384,
+    block_size: int = BLOCK_SIZE,
     grouped: bool = False,
     round_output: bool = True,
+    weights: np.ndarray | None = None,
 ) -> DataFrame:
     """``key, rank, neighbor, similarity``: each left item's ``k`` right items
     with the highest cosine (ranked on values rounded to 6 decimals), ties by
     neighbor.
 
-    ``left`` and ``right`` are unit vectors from :func:`unit_vectors`.  When
+    ``left`` and ``right`` are unit vectors from :func:`unit_vectors` or, with
+    ``weights`` for each of the ``width`` components, vectors of counts, which take
+    less room on their way and are weighted where they are compared.  When
     ``grouped``, a left item is only compared with right items whose ``group``
     is among its ``groups``.  Blocks don't follow the groups, so an item is copied
     no more often for being compared with many, and a large group is shared."""
     lb, rb = block_count(left.count(), block_size), block_count(right.count(), block_size)
     groups, group = (F.col("groups"), F.col("group")) if grouped else (F.lit(None), F.lit(None))
     lrows = left.select(
-        "key", "idx", "val", F.lit(0).alias("side"), groups.cast("array<int>").alias("groups"), F.lit(None).cast("int").alias("group"),
+        "key", _short(width), "val", F.lit(0).alias("side"), groups.cast("array<int>").alias("groups"), F.lit(None).cast("int").alias("group"),
         F.pmod(F.xxhash64("key"), F.lit(lb)).cast("int").alias("lblock"),
         F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rblock"),
     )
     rrows = right.select(
-        "key", "idx", "val", F.lit(1).alias("side"), F.lit(None).cast("array<int>").alias("groups"), group.cast("int").alias("group"),
+        "key", _short(width), "val", F.lit(1).alias("side"), F.lit(None).cast("array<int>").alias("groups"), group.cast("int").alias("group"),
         F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("lblock"),
         F.pmod(F.xxhash64("key"), F.lit(rb)).cast("int").alias("rblock"),
     )
     blocks = lrows.unionByName(rrows).repartition(TASKS_PER_GROUP * lb * rb, "lblock", "rblock")
     scored = blocks.groupBy("lblock", "rblock").applyInPandas(
-        _block_scorer(k, width, exclude_same_key, round_output), "key string, neighbor string, similarity double"
+        _block_scorer(k, width, exclude_same_key, round_output, weights), "key string, neighbor string, similarity double"
     )
     return _ranked(scored, k)
 
@@ -195,18 +211,18 @@ def nearest_centroids(vectors: DataFrame, centers: np.ndarray, n_probe: int) ->
     return vectors.mapInPandas(assign, "key string, idx array<int>, val array<double>, groups array<int>")
 
 
-def _pair_scorer(k: int, width: int):
+def _pair_scorer(k: int, width: int, weights: np.ndarray | None):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         low = pdf[pdf["blk"] == lo].sort_values("key", kind="stable")
         high = low if lo == hi else pdf[pdf["blk"] == hi].sort_values("key", kind="stable")
         forth, back = [], []
         for i, l in enumerate(_parts(np.arange(len(low)))):
-            rows = _dense(low.iloc[l], width)
+            rows = _dense(low.iloc[l], width, weights)
             for j, h in enumerate(_parts(np.arange(len(high)))):
                 if lo == hi and j < i:
                     continue
-                raw = rows @ _dense(high.iloc[h], width).T
+                raw = rows @ _dense(high.iloc[h], width, weights).T
                 sims = np.round(raw, 6)
                 if lo == hi and i == j:
                     np.fill_diagonal(sims, -np.inf)
@@ -220,21 +236,24 @@ def _pair_scorer(k: int, width: int):
     return score
 
 
-def top_k_within(items: DataFrame, k: int, width: int, block_size: int = 16384) -> DataFrame:
+def top_k_within(
+    items: DataFrame, k: int, width: int, block_size: int = BLOCK_SIZE, weights: np.ndarray | None = None
+) -> DataFrame:
     """``key, rank, neighbor, similarity``: each item's ``k`` most similar
-    other items of the same set (keys unique), ties by neighbor.
+    other items of the same set (keys unique), ties by neighbor.  ``weights`` as
+    for :func:`top_k_neighbors`.
 
     Cosine is symmetric, so each unordered pair of blocks is scored once:
     every item travels to the groups that pair its block with each block, and
     the group emits the top ``k`` in both directions of its matrix products."""
     n_blocks = block_count(items.count(), block_size)
     spread_rows = items.select(
-        "key", "idx", "val", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int").alias("blk")
+        "key", _short(width), "val", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int").alias("blk")
     ).select("key", "idx", "val", "blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"))
     pairs = spread_rows.select(
         "key", "idx", "val", "blk", F.least("blk", "other").alias("lo"), F.greatest("blk", "other").alias("hi")
     ).repartition(TASKS_PER_GROUP * n_blocks * (n_blocks + 1) // 2, "lo", "hi")
     scored = pairs.groupBy("lo", "hi").applyInPandas(
-        _pair_scorer(k, width), "key string, neighbor string, similarity double"
+        _pair_scorer(k, width, weights), "key string, neighbor string, similarity double"
     )
     return _ranked(scored, k)

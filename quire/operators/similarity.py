@@ -13,11 +13,12 @@ to every book on bucket.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import JAVA_SPACE, english_stop_words, similarity_text, split_java_space, with_similarity_tokens
+from quire.functions.text import JAVA_SPACE, english_stop_words, similarity_text, with_similarity_tokens
 
 NUM_FEATURES = 2000
 
@@ -34,47 +35,101 @@ def token_rows(books: DataFrame) -> DataFrame:
     ).select("file_name", F.col("position").cast("int").alias("position"), "token")
 
 
+def _hashed(tokens: DataFrame, num_features: int, *columns: str) -> DataFrame:
+    """``columns`` of ``tokens`` with ``idx, val``: the hash buckets of each row's ``tokens`` and their counts."""
+    hashed = HashingTF(inputCol="tokens", outputCol="__tf", numFeatures=num_features).transform(tokens)
+    sparse = hashed.select(*columns, F.unwrap_udt("__tf").alias("__v"))
+    return sparse.select(
+        *columns,
+        F.col("__v.indices").alias("idx"),
+        F.transform("__v.values", lambda n: n.cast("int")).alias("val"),
+    )
+
+
+def count_vectors(books: DataFrame, *columns: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``file_name, idx, val`` and ``columns`` of ``books``: token counts per hash
+    bucket, made and kept in the book's own row."""
+    return _hashed(with_similarity_tokens(books, "text", "tokens"), num_features, "file_name", *columns)
+
+
+def vector_entries(vectors: DataFrame, *keys: str) -> DataFrame:
+    """``keys, bucket, tf``: one row per non-empty bucket of each count vector."""
+    return vectors.select(*keys, F.explode(F.arrays_zip("idx", "val")).alias("e")).select(
+        *keys, F.col("e.idx").alias("bucket"), F.col("e.val").cast("bigint").alias("tf")
+    )
+
+
 def hashed_term_counts(books: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``file_name, bucket, tf``: token count per hash bucket, one row per
     non-empty bucket of each book."""
-    tokens = similarity_tokens(books)
-    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(tokens)
-    sparse = hashed.select("file_name", F.unwrap_udt("tf").alias("v"))
-    return sparse.select(
-        "file_name", F.explode(F.arrays_zip(F.col("v.indices").alias("b"), F.col("v.values").alias("c"))).alias("e")
-    ).select("file_name", F.col("e.b").alias("bucket"), F.col("e.c").cast("bigint").alias("tf"))
+    return vector_entries(count_vectors(books, num_features=num_features), "file_name")
 
 
-def line_term_counts(
+def summed_vectors(entries: DataFrame, *keys: str) -> DataFrame:
+    """``keys, idx, val``: the sum of the ``bucket, tf`` rows of each key as one vector."""
+    summed = entries.groupBy(*keys, "bucket").agg(F.sum("tf").cast("int").alias("tf"))
+    packed = summed.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "tf")).alias("__e"))
+    return packed.select(*keys, F.col("__e.bucket").alias("idx"), F.col("__e.tf").alias("val"))
+
+
+# Lines of a text whose offsets lie in the same span of this length are counted
+# together, so that a very long text is shared among tasks.
+SPAN = 1 << 20
+
+
+def line_count_vectors(
     lines: DataFrame, key: str = "file_name", order: str = "byte_offset", num_features: int = NUM_FEATURES
 ) -> DataFrame:
-    """``key, bucket, tf`` of the text made by joining each key's lines with
-    LF in ``order``, computed line by line so no text is ever assembled.
+    """``key, idx, val``: token counts of the text made by joining each key's
+    lines with LF in ``order``, computed line by line so no text is ever
+    assembled.  Lines equal in ``key`` and ``order`` are copies and count once.
 
     Splitting the joined text at every white-space character gives each
     line's tokens in turn, every line keeping its trailing empty tokens,
     except that the text's own trailing empty tokens are dropped: those after
-    the last line holding a letter, and that line's trailing ones.  The
-    offset of that last line is a per-key partial aggregate."""
-    cleaned = lines.select(key, order, similarity_text("text").alias("s"))
-    last = cleaned.filter(F.col("s").rlike("[a-z]")).groupBy(key).agg(F.max(order).alias("__last"))
-    kept = cleaned.join(last, key).filter(F.col(order) <= F.col("__last"))
-    words = kept.select(
+    the last line holding a letter, and that line's trailing ones.
+
+    A line is hashed where it is read, and only its counts travel: once to its
+    span, where copies are dropped and the span is summed to one vector.  The
+    spans' vectors then meet by key.  Empty tokens after a span's last word are
+    summed apart, since they only count if a later span has a word."""
+    cleaned = lines.select(key, order, similarity_text("text").alias("__s"))
+    cleaned = cleaned.withColumn("__kept", F.regexp_replace("__s", JAVA_SPACE + "+$", ""))
+    filled = F.col("__kept") != ""
+    words = cleaned.select(
         key,
-        F.when(F.col(order) < F.col("__last"), F.split("s", JAVA_SPACE, -1))
-        .otherwise(split_java_space(F.col("s")))
-        .alias("__words"),
-    )
-    remover = StopWordsRemover(
-        inputCol="__words", outputCol="tokens", stopWords=english_stop_words(), caseSensitive=False
+        order,
+        filled.alias("__filled"),
+        F.when(filled, F.split("__kept", JAVA_SPACE, -1)).otherwise(F.array().cast("array<string>")).alias("__words"),
+        # a line without words has one empty token more than white space
+        (F.length("__s") - F.length("__kept") + F.when(filled, 0).otherwise(1)).alias("__empty"),
     )
-    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(
-        remover.transform(words)
-    )
-    per_line = hashed.select(key, F.unwrap_udt("tf").alias("v")).select(
-        key, F.explode(F.arrays_zip(F.col("v.indices").alias("b"), F.col("v.values").alias("c"))).alias("e")
+    remover = StopWordsRemover(inputCol="__words", outputCol="tokens", stopWords=english_stop_words(), caseSensitive=False)
+    span = F.floor(F.col(order) / SPAN).alias("__span")
+    counted = _hashed(remover.transform(words), num_features, key, order, "__filled", "__empty").select("*", span)
+    once = counted.repartition(key, "__span").distinct()
+    last = F.max(F.when(F.col("__filled"), F.col(order))).over(Window.partitionBy(key, "__span"))
+    empty, trailing = F.lit(HashingTF(numFeatures=num_features).indexOf("")), F.lit(-1)
+    inner = F.when(F.col(order) < F.col("__last"), empty).otherwise(trailing)
+    entries = once.withColumn("__last", last).select(
+        key,
+        "__span",
+        "__last",
+        F.explode(F.concat(F.arrays_zip("idx", "val"), F.array(F.struct(inner.alias("idx"), F.col("__empty").alias("val"))))).alias("__e"),
+    ).select(key, "__span", "__last", F.col("__e.idx").alias("bucket"), F.col("__e.val").alias("tf"))
+    by_span = summed_vectors(entries, key, "__span", "__last").repartition(key)
+    more = F.col("__span") < F.max(F.when(F.col("__last").isNotNull(), F.col("__span"))).over(Window.partitionBy(key))
+    whole = vector_entries(by_span.withColumn("__more", more), key, "__more").filter(
+        (F.col("tf") > 0) & ((F.col("bucket") != trailing) | F.col("__more"))
     )
-    return per_line.groupBy(key, F.col("e.b").alias("bucket")).agg(F.sum("e.c").cast("bigint").alias("tf"))
+    return summed_vectors(whole.withColumn("bucket", F.when(F.col("bucket") == trailing, empty).otherwise(F.col("bucket"))), key)
+
+
+def line_term_counts(
+    lines: DataFrame, key: str = "file_name", order: str = "byte_offset", num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """``key, bucket, tf`` of :func:`line_count_vectors`."""
+    return vector_entries(line_count_vectors(lines, key, order, num_features), key)
 
 
 def idf_weights(term_counts: DataFrame, books: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -92,6 +147,11 @@ def idf_weights(term_counts: DataFrame, books: DataFrame, num_features: int = NU
     return full.select("bucket", "doc_freq", F.log((m + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"))
 
 
+def bucket_weights(idf: DataFrame) -> np.ndarray:
+    """The ``idf`` of every bucket in turn: at most ``num_features`` numbers."""
+    return np.array([r.idf for r in idf.select("bucket", "idf").orderBy("bucket").collect()])
+
+
 def tfidf_features(term_counts: DataFrame, idf: DataFrame, keep_zero: bool = False) -> DataFrame:
     """``file_name, bucket, weight = tf * idf``; zero weights dropped unless
     ``keep_zero``.  The IDF table has at most ``num_features`` rows."""

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 
 from quire.functions import header as H
+from quire.functions.paths import base_name, is_book_file
 from quire.operators import learning
 from quire.operators import neighbors as N
 from quire.operators import similarity as S
@@ -132,23 +133,31 @@ def landed_book_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
     IDF is fitted once on the stored corpus, saved, and read back to weight
     both sides; landed books never change it.  Landed term counts come from
-    the current editions' lines (:func:`quire.operators.similarity.line_term_counts`)."""
+    the editions' lines (:func:`quire.operators.similarity.line_count_vectors`)."""
     from quire.sources import landing as L
     from quire.sources.tables import read_lines
 
     stored = read_books(spark, folder)
-    tf_stored = materialize(S.hashed_term_counts(stored))
+    right = materialize(S.count_vectors(stored))
     path = work_dir(spark, "stored-idf")
-    S.idf_weights(tf_stored, stored).write.parquet(path)
+    S.idf_weights(S.vector_entries(right), right).write.parquet(path)
     idf = spark.read.parquet(path)
-    # Landed books are counted line by line from their current editions, so a
-    # very large edition is never assembled into one row.
-    current = L.current_edition_lines(read_lines(spark, folder)).filter(F.col("text") != "")
-    current = materialize(current.select("file_name", "byte_offset", "text"))
-    landed = current.select("file_name").distinct()
-    left = N.unit_vectors(S.tfidf_features(S.line_term_counts(current), idf), landed)
-    right = N.unit_vectors(S.tfidf_features(tf_stored, idf), stored)
-    ranked = N.top_k_neighbors(materialize(left), materialize(right), k, S.NUM_FEATURES, exclude_same_key=False)
+    # Every landed file is counted where its lines are read, so that choosing the
+    # current editions moves one vector per file and no lines.
+    lines = read_lines(spark, folder)
+    books = lines.filter(is_book_file(base_name(F.col("file_path"))))
+    counts = S.line_count_vectors(books.select("file_path", "byte_offset", "text").filter(F.col("text") != ""), "file_path")
+    left = L.current_edition_files(lines).join(counts, "file_path", "left").select(
+        F.col("file_name").alias("key"), *(F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("idx", "val"))
+    )
+    ranked = N.top_k_neighbors(
+        materialize(left),
+        right.withColumnRenamed("file_name", "key"),
+        k,
+        S.NUM_FEATURES,
+        exclude_same_key=False,
+        weights=S.bucket_weights(idf),
+    )
     return ranked.select(
         F.col("key").alias("file_name"), "rank", F.col("neighbor").alias("stored_file_name"), "similarity"
     )

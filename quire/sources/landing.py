@@ -79,6 +79,12 @@ def current_editions(files: DataFrame) -> DataFrame:
     )
 
 
+def current_edition_files(lines: DataFrame) -> DataFrame:
+    """:func:`current_editions` of ``lines``, copies included: they don't change
+    which edition is current, so no line has to travel."""
+    return current_editions(file_summary(lines.select("file_path", "modified_at", (F.col("text") != "").alias("filled"))))
+
+
 def current_edition_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of each base name's current edition, tagged with
     ``file_name``: ``file_name, file_path, byte_offset, text, modified_at``."""

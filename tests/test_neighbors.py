@@ -74,6 +74,7 @@ def test_more_items_are_not_copied_more_often():
     # an item is copied to each block of the other side
     assert N.block_count(2_800, 16_384) == N.block_count(28_000, 16_384) == N.block_count(100_000, 16_384) == 8
     assert N.block_count(1_000_000, 16_384) == 62, "blocks stay small enough for a task"
+    assert N.block_count(200_000, N.BLOCK_SIZE) == 8
 
 
 def test_parts_of_blocks_give_the_same_answer(spark, corpus, monkeypatch):

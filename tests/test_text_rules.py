@@ -4,6 +4,7 @@ network and TF-IDF, on small rows built here (including odd ones)."""
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -157,6 +158,30 @@ def test_line_term_counts_equal_counts_of_the_joined_text(spark):
     assert got == want
 
 
+def test_line_counts_over_several_spans_with_copies(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SPAN", 10)
+    lines = [
+        ("a", 0, "Cat, dog."), ("a", 10, "..."), ("a", 20, "the"), ("a", 31, "- -"),
+        ("b", 0, "fish -"), ("b", 12, "... ..."), ("b", 25, "bird."), ("b", 27, "?"), ("c", 3, "..."),
+    ]
+    df = spark.createDataFrame(lines + lines[:3], "file_name string, byte_offset long, text string")
+    counts = similarity.line_term_counts(df)
+    got = {(r.file_name, r.bucket): r.tf for r in counts.collect()}
+    joined = [(n, "\n".join(t for m, _, t in lines if m == n)) for n in "abc"]
+    books = spark.createDataFrame(joined, "file_name string, text string")
+    assert got == {(r.file_name, r.bucket): r.tf for r in similarity.hashed_term_counts(books).collect()}
+
+
+def test_lines_are_counted_before_they_travel(spark):
+    df = spark.createDataFrame([("a", 0, "Cat, dog.")], "file_name string, byte_offset long, text string")
+    plan = similarity.line_term_counts(df)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(moved) == 2, "lines meet by span and the spans' vectors by key"
+    assert not [m for m in moved if re.search(r"\b(text|__s|s|__words|tokens)#", m)]
+
+
 LINE_BOOKS = {
     # label with its value on the next line, after blank lines
     "a": ["x", "Title:", "   ", "\t", "Sea Tales", "Author: Ann", "Release Date: May 1999 [EBook #1]", "end"],
