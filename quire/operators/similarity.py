@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import JAVA_SPACE, english_stop_words, similarity_text, with_similarity_tokens
@@ -72,6 +72,11 @@ def summed_vectors(entries: DataFrame, *keys: str) -> DataFrame:
     return packed.select(*keys, F.col("__e.bucket").alias("idx"), F.col("__e.tf").alias("val"))
 
 
+def or_empty(*arrays: str) -> list[Column]:
+    """The number ``arrays``, empty where they are missing."""
+    return [F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in arrays]
+
+
 # Lines of a text whose offsets lie in the same span of this length are counted
 # together, so that a very long text is shared among tasks.
 SPAN = 1 << 20

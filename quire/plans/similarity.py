@@ -102,28 +102,25 @@ def tfidf_similarity(
 def similar_books_all(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Every book's ``k`` nearest other books: ``file_name, rank, neighbor,
     similarity``.  Books with a zero vector get neighbours at 0.0."""
-    books = read_books(spark, folder)
-    tf = materialize(S.hashed_term_counts(books))
-    weights = S.tfidf_features(tf, S.idf_weights(tf, books))
-    vectors = materialize(N.unit_vectors(weights, books))
-    ranked = N.top_k_within(vectors, k, S.NUM_FEATURES)
+    vectors = materialize(S.count_vectors(read_books(spark, folder)))
+    idf = S.bucket_weights(S.idf_weights(S.vector_entries(vectors), vectors))
+    ranked = N.top_k_within(vectors.withColumnRenamed("file_name", "key"), k, S.NUM_FEATURES, weights=idf)
     return ranked.select(F.col("key").alias("file_name"), "rank", "neighbor", "similarity")
 
 
 def author_similarity(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """For each author, the ``k`` other authors whose summed book vectors are
     most similar: ``author, rank, other_author, similarity``."""
-    books = read_books(spark, folder)
-    tf = materialize(S.hashed_term_counts(books))
-    weights = S.tfidf_features(tf, S.idf_weights(tf, books))
-    authors = books.select("file_name", H.author("text").alias("author")).filter(F.col("author").isNotNull())
-    summed = (
-        weights.join(authors, "file_name")
-        .groupBy("author", "bucket")
-        .agg(F.sum("weight").alias("weight"))
+    books = read_books(spark, folder).withColumn("author", H.author("text"))
+    vectors = materialize(S.count_vectors(books, "author"))
+    idf = S.bucket_weights(S.idf_weights(S.vector_entries(vectors), vectors))
+    # An author's summed book vectors are the weights of the summed counts.
+    named = vectors.filter(F.col("author").isNotNull())
+    summed = S.summed_vectors(S.vector_entries(named.repartition("author"), "author"), "author")
+    authors = named.select("author").distinct().join(summed, "author", "left").select(
+        F.col("author").alias("key"), *S.or_empty("idx", "val")
     )
-    vectors = materialize(N.unit_vectors(summed, authors, key="author"))
-    ranked = N.top_k_within(vectors, k, S.NUM_FEATURES)
+    ranked = N.top_k_within(materialize(authors), k, S.NUM_FEATURES, weights=idf)
     return ranked.select(F.col("key").alias("author"), "rank", F.col("neighbor").alias("other_author"), "similarity")
 
 
@@ -148,7 +145,7 @@ def landed_book_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataF
     books = lines.filter(is_book_file(base_name(F.col("file_path"))))
     counts = S.line_count_vectors(books.select("file_path", "byte_offset", "text").filter(F.col("text") != ""), "file_path")
     left = L.current_edition_files(lines).join(counts, "file_path", "left").select(
-        F.col("file_name").alias("key"), *(F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("idx", "val"))
+        F.col("file_name").alias("key"), *S.or_empty("idx", "val")
     )
     ranked = N.top_k_neighbors(
         materialize(left),

@@ -77,6 +77,16 @@ def test_more_items_are_not_copied_more_often():
     assert N.block_count(200_000, N.BLOCK_SIZE) == 8
 
 
+def test_books_are_compared_by_vectors_made_in_their_own_rows(spark, corpus, monkeypatch):
+    folder, _, w = corpus
+    seen = []
+    stored = plans.materialize
+    monkeypatch.setattr(plans, "materialize", lambda df: seen.append(df) or stored(df))
+    monkeypatch.setattr(plans, "read_books", lambda spark, folder: spark.read.parquet(f"{folder}/book_texts.parquet"))
+    assert neighbors_of(plans.similar_books_all(spark, folder).withColumnRenamed("file_name", "key")) == expected_all(w, 5)
+    assert seen and not [df for df in seen if "Exchange" in df._jdf.queryExecution().executedPlan().toString()]
+
+
 def test_parts_of_blocks_give_the_same_answer(spark, corpus, monkeypatch):
     folder, _, w = corpus
     monkeypatch.setattr(N, "PART", 3)
